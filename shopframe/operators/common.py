@@ -19,12 +19,13 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank") ->
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, with_total: str | None = None) -> DataFrame:
     """1-based rank of every row in ``order`` without a single-task window.
 
     Rows are range-partitioned on the sort key, numbered within their
     partition, and shifted by the row counts of all earlier partitions (a
     table with one row per partition).  ``order`` must be a total order.
+    ``with_total`` names an optional column holding the number of rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,12 +34,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
+    offset_cols = [
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
+        .alias("_offset")]
+    if with_total:
+        offset_cols.append(F.sum("_n").over(Window.partitionBy()).cast("long").alias(with_total))
+    # One row per partition: a broadcast whose size is bounded by the partition count.
+    offsets = sizes.select(*offset_cols)
     return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
+            .withColumn(rank_col, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long"))
             .drop("_part", "_local", "_offset"))
 
 
@@ -60,3 +65,43 @@ def page_bounds(page: int, size: int) -> tuple[int, int]:
     page = max(int(page or 1), 1)
     size = max(int(size), 1)
     return (page - 1) * size + 1, page * size
+
+
+def paginate(df: DataFrame, order: list[Column], page: int, size: int,
+             rank_col: str = "rank", total_col: str = "total") -> DataFrame:
+    """Rows of one page of ``df`` in ``order``, with the match count on every row.
+
+    Ranks come from ``global_rank``; the match count is the sum of the
+    per-partition row counts it already computes, so no extra pass and no
+    single-task window is needed.
+    """
+    lo, hi = page_bounds(page, size)
+    ranked = global_rank(df, order, rank_col, with_total=total_col)
+    return ranked.filter((F.col(rank_col) >= lo) & (F.col(rank_col) <= hi))
+
+
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
+                bucket_desc: bool, rank_col: str = "rank") -> DataFrame:
+    """1-based rank of rows within each key, safe for a key holding a large share of rows.
+
+    A plain ``Window.partitionBy(key)`` sends every row of a hot key (the
+    wholesale buyer, say) to one task.  Here rows are ranked within
+    ``(key, bucket)`` chunks -- ``bucket`` must be monotone in ``order``, a
+    calendar day for a time order -- and each chunk's rank is shifted by the
+    row counts of the key's earlier chunks, taken from a pre-aggregated
+    count table with one row per chunk.
+    """
+    b = df.withColumn("_bucket", bucket)
+    local = b.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    border = F.col("_bucket").desc() if bucket_desc else F.col("_bucket").asc()
+    before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [local[k].eqNullSafe(offsets[k]) for k in keys] + \
+        [local["_bucket"].eqNullSafe(offsets["_bucket"])]
+    joined = local.join(offsets, cond).select(
+        *[local[c] for c in local.columns], offsets["_offset"])
+    return (joined.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("long"))
+            .drop("_bucket", "_local", "_offset"))
