@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.sqltext import fold_sql, leading_int_sql, norm_sql
 from shopframe.functions.text import (
     contains_literal, fold, fold_trim, leading_int, norm, variant_list)
-from shopframe.operators.common import page_bounds, paginate
+from shopframe.operators.common import paginate
 
 
 def _coupon_terms(coupons: DataFrame) -> DataFrame:
