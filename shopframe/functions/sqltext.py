@@ -29,3 +29,10 @@ def status_code_sql(x: str) -> str:
 def leading_int_sql(x: str) -> str:
     return (f"coalesce(try_cast(nullif(regexp_extract(trim({x}), '^[0-9]+', 0), '') "
             f"AS BIGINT), 0)")
+
+
+def variant_list_sql(x: str) -> str:
+    parsed = (f"(CASE WHEN json_valid({x}) AND json_type({x}) = 'ARRAY' "
+              f"THEN from_json({x}, '[\"VARCHAR\"]') ELSE string_split({x}, ',') END)")
+    return (f"coalesce(list_filter(list_transform({parsed}, v -> trim(v)), "
+            f"v -> v IS NOT NULL AND v <> ''), [])")

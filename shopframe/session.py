@@ -18,22 +18,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, from the session's settings."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    path = current.get() if current.isDefined() else sc.getConf().get(CHECKPOINT_CONF, None)
     if not path:
         raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+    if not current.isDefined():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's shared folder, or ``fallback`` when none is configured."""
-    if not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, fallback)
+    sc = spark.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined() and not sc.getConf().get(CHECKPOINT_CONF, None):
+        sc.setCheckpointDir(fallback)
     return shared_dir(spark)
 
 
