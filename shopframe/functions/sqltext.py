@@ -34,5 +34,5 @@ def leading_int_sql(x: str) -> str:
 def variant_list_sql(x: str) -> str:
     parsed = (f"(CASE WHEN json_valid({x}) AND json_type({x}) = 'ARRAY' "
               f"THEN from_json({x}, '[\"VARCHAR\"]') ELSE string_split({x}, ',') END)")
-    return (f"coalesce(list_filter(list_transform({parsed}, v -> trim(v)), "
-            f"v -> v IS NOT NULL AND v <> ''), [])")
+    return (f"coalesce(list_filter(list_transform({parsed}, lambda v: trim(v)), "
+            f"lambda v: v IS NOT NULL AND v <> ''), [])")
