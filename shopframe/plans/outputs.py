@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopframe.session import job_dir
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -22,7 +22,7 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    return _fs_exists(spark, f"{path}/_SUCCESS")
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def run_folder(spark: SparkSession, job: str, run_id: str | None) -> str:
