@@ -231,3 +231,16 @@ SELECT user_id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
        CAST(days * 300000 + overtime * 50000 AS DECIMAL(18,2)) AS total_pay
 FROM g
 """
+
+ATTENDANCE_EXPORT_SQL = _PUNCH_DAYS + """
+SELECT strftime(work_date, '%Y-%m-%d') AS date, user_id, strftime(check_in, '%H:%M:%S') AS check_in,
+       coalesce(strftime(check_out, '%H:%M:%S'), '') AS check_out, status
+FROM att WHERE work_date >= DATE '2025-06-01' AND work_date < DATE '2025-07-01'
+"""
+
+PAYROLL_CLOSE_SQL = (MONTHLY_PAYROLL_SQL
+                     .replace("  WHERE a.work_date >= DATE '2025-06-01' AND a.work_date < DATE '2025-07-01'),",
+                              "  ),")
+                     .replace("SELECT user_id, 2025 AS year, 6 AS month,",
+                              "SELECT user_id, year(work_date) AS year, month(work_date) AS month,")
+                     .replace("  FROM m GROUP BY 1)", "  FROM m GROUP BY 1, 2, 3)"))
