@@ -17,7 +17,8 @@ from shopframe.functions.sqltext import leading_int_sql, variant_list_sql
 from shopframe.functions.text import leading_int, variant_list
 from shopframe.operators.common import global_rank
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def product_export_rows(products: DataFrame) -> DataFrame:
