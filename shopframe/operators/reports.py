@@ -18,7 +18,11 @@ from shopframe.functions.text import fold_trim, is_cancelled, is_delivered, lead
 from shopframe.functions.time import in_range, midnight, ntz, parse_as_of, period_key
 from shopframe.operators.common import global_rank, single_row, top_n
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+
+def _zero():
+    """Decimal zero for money sums over no rows."""
+    return F.lit(0).cast("decimal(28,2)")
+
 
 # Spending tiers of the customer report (labels as the shop shows them).
 TIER_NEW, TIER_LOYAL, TIER_VIP = "Khách mới", "Khách trung thành", "Khách VIP"
@@ -78,7 +82,7 @@ def dashboard_kpis(orders: DataFrame, products: DataFrame, customers: DataFrame,
     is_today = (F.col("created_at") >= midnight(today)) & (F.col("created_at") < midnight(tomorrow))
     o = orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.coalesce(F.sum(F.when(is_today, F.col("final_total"))), ZERO)
+        F.coalesce(F.sum(F.when(is_today, F.col("final_total"))), _zero())
         .cast("decimal(28,2)").alias("revenue_today"))
     p = products.agg(F.count_if(norm("status") == "active").alias("active_products"))
     since = midnight(today - dt.timedelta(days=7))
@@ -90,7 +94,7 @@ def daily_revenue(orders: DataFrame, start=None, end=None) -> DataFrame:
     """Revenue per day; a NULL sum is 0; days without orders are absent."""
     return (orders.filter(in_range("created_at", start, end))
             .groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.coalesce(F.sum("final_total"), ZERO).cast("decimal(28,2)").alias("revenue")))
+            .agg(F.coalesce(F.sum("final_total"), _zero()).cast("decimal(28,2)").alias("revenue")))
 
 
 def recent_orders(orders: DataFrame, n: int = 10) -> DataFrame:
@@ -149,8 +153,8 @@ def current_period_metrics(orders: DataFrame, as_of=None) -> DataFrame:
     month = (ts >= midnight(month_start)) & (ts < midnight(month_end))
     week = (ts >= midnight(week_start)) & (ts < midnight(week_end))
     return (orders.filter((ts >= midnight(lo)) & (ts < midnight(hi))).agg(
-        F.coalesce(F.sum(F.when(day, F.col("total"))), ZERO).cast("decimal(28,2)").alias("revenue_today"),
-        F.coalesce(F.sum(F.when(month, F.col("total"))), ZERO).cast("decimal(28,2)").alias("revenue_month"),
+        F.coalesce(F.sum(F.when(day, F.col("total"))), _zero()).cast("decimal(28,2)").alias("revenue_today"),
+        F.coalesce(F.sum(F.when(month, F.col("total"))), _zero()).cast("decimal(28,2)").alias("revenue_month"),
         F.count_if(day).alias("orders_today"),
         F.count_if(week).alias("orders_week")))
 
@@ -188,7 +192,7 @@ def operations_summary(orders: DataFrame, products: DataFrame, as_of=None,
     day = (ts >= midnight(today)) & (ts < midnight(today + dt.timedelta(days=1)))
     code = status_code("status")
     o = orders.agg(
-        F.coalesce(F.sum(F.when(day & (code == status), F.col("total"))), ZERO)
+        F.coalesce(F.sum(F.when(day & (code == status), F.col("total"))), _zero())
         .cast("decimal(28,2)").alias("revenue_today"),
         F.count_if(code == "pending").alias("pending_orders"))
     p = products.agg(F.count_if(leading_int("quantity") < 5).alias("low_stock_products"))
@@ -210,9 +214,9 @@ def daily_sales_facts(orders: DataFrame, lines: DataFrame, start=None, end_exclu
                       F.when(buyer != "", buyer).alias("buyer"))
     return (o.join(units, "order_id", "left").groupBy("day").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("final_total"), ZERO).cast("decimal(28,2)").alias("revenue"),
-        F.coalesce(F.sum("total"), ZERO).cast("decimal(28,2)").alias("gross"),
-        F.coalesce(F.sum(F.when(F.col("code") == "delivered", F.col("total"))), ZERO)
+        F.coalesce(F.sum("final_total"), _zero()).cast("decimal(28,2)").alias("revenue"),
+        F.coalesce(F.sum("total"), _zero()).cast("decimal(28,2)").alias("gross"),
+        F.coalesce(F.sum(F.when(F.col("code") == "delivered", F.col("total"))), _zero())
         .cast("decimal(28,2)").alias("delivered_gross"),
         F.count_if(F.col("code") == "cancelled").alias("cancelled_orders"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
@@ -244,7 +248,7 @@ def customer_value_summary(orders: DataFrame, customers: DataFrame) -> DataFrame
     key = norm("customer_email")
     per_buyer = (orders.filter(key != "").groupBy(key.alias("buyer_key")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("total"), ZERO).cast("decimal(28,2)").alias("spend"),
+        F.coalesce(F.sum("total"), _zero()).cast("decimal(28,2)").alias("spend"),
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at")))
     accounts = (customers.groupBy(norm("email").alias("buyer_key"))
@@ -278,8 +282,8 @@ def coupon_performance(orders: DataFrame, coupons: DataFrame) -> DataFrame:
     cancelled = is_cancelled("status")
     used = orders.filter(F.col("coupon_id") != 0).groupBy("coupon_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("discount"), ZERO).cast("decimal(28,2)").alias("discount_total"),
-        F.coalesce(F.sum(F.when(~cancelled, F.col("final_total"))), ZERO)
+        F.coalesce(F.sum("discount"), _zero()).cast("decimal(28,2)").alias("discount_total"),
+        F.coalesce(F.sum(F.when(~cancelled, F.col("final_total"))), _zero())
         .cast("decimal(28,2)").alias("revenue"),
         F.count_if(cancelled).alias("cancelled_orders"))
     codes = coupons.groupBy(F.col("id").alias("coupon_id")).agg(F.min("code").alias("code"))
