@@ -64,10 +64,12 @@ def attendance_from_punches(punches: DataFrame) -> DataFrame:
 
 
 def rejected_checkouts(punches: DataFrame) -> DataFrame:
-    """Check-outs on a day without any check-in of the same employee."""
+    """Check-outs with no check-in of the same employee earlier that shop day."""
     p = shop_punches(punches)
-    ins = p.filter(F.col("kind") == "in").select("user_id", "work_date").distinct()
-    return p.filter(F.col("kind") == "out").join(ins, ["user_id", "work_date"], "left_anti")
+    first_in = (p.filter(F.col("kind") == "in").groupBy("user_id", "work_date")
+                .agg(F.min("at").alias("_first_in")))
+    outs = p.filter(F.col("kind") == "out").join(first_in, ["user_id", "work_date"], "left")
+    return outs.filter(F.col("_first_in").isNull() | (F.col("at") <= F.col("_first_in"))).drop("_first_in")
 
 
 def attendance_by_day(attendance: DataFrame, day=None, user_ids=None, page: int = 1,
