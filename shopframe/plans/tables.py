@@ -32,7 +32,7 @@ def refresh_daily_sales_facts(spark: SparkSession, base: str, table: str, start=
     t = Tables(spark, base)
     fresh = R.daily_sales_facts(t.shop_orders, t.order_lines, start, end_exclusive)
     fresh = fresh.withColumn("month", F.date_format("day", "yyyy-MM"))
-    if (start is not None or end_exclusive is not None) and path_exists(spark, f"{table}/_SUCCESS"):
+    if (start is not None or end_exclusive is not None) and path_exists(spark, table):
         months = fresh.select("month").distinct()
         rerun = F.lit(True)
         if start is not None:
