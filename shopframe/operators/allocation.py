@@ -29,6 +29,7 @@ Plan:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,19 +89,29 @@ _TAIL_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
 
 
 def _finish_sequentially(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay the remaining undecided orders in arrival order (one bounded task)."""
-    pdf = pdf.sort_values(["created_at", "order_id"], kind="stable")
+    """Replay the remaining undecided orders in arrival order (one bounded task).
+
+    Works on plain arrays: rows sorted by arrival, one pass, with the stock
+    taken by orders accepted in this pass added to each line's ``lo``.
+    """
+    order = np.lexsort((pdf["order_id"].to_numpy(), pdf["created_at"].to_numpy()))
+    oid = pdf["order_id"].to_numpy()[order]
+    pid = pdf["product_id"].to_numpy()[order].tolist()
+    need = (pdf["lo"].to_numpy() + pdf["qty"].to_numpy())[order].tolist()
+    stock = pdf["stock"].to_numpy()[order].tolist()
+    qty = pdf["qty"].to_numpy()[order].tolist()
+    starts = np.flatnonzero(np.r_[True, oid[1:] != oid[:-1]]).tolist() + [len(oid)]
     extra: dict[int, int] = {}
-    out = []
-    for oid, grp in pdf.groupby(["created_at", "order_id"], sort=False):
-        order_id = oid[1]
-        fits = all(row.lo + extra.get(row.product_id, 0) + row.qty <= row.stock
-                   for row in grp.itertuples(index=False))
+    ids, verdicts = [], []
+    for a, b in zip(starts[:-1], starts[1:]):
+        fits = all(need[i] + extra.get(pid[i], 0) <= stock[i] for i in range(a, b))
         if fits:
-            for row in grp.itertuples(index=False):
-                extra[row.product_id] = extra.get(row.product_id, 0) + row.qty
-        out.append((order_id, fits))
-    return pd.DataFrame(out, columns=["order_id", "accepted"])
+            for i in range(a, b):
+                extra[pid[i]] = extra.get(pid[i], 0) + qty[i]
+        ids.append(int(oid[a]))
+        verdicts.append(fits)
+    return pd.DataFrame({"order_id": pd.Series(ids, dtype="int64"),
+                         "accepted": pd.Series(verdicts, dtype="bool")})
 
 
 def allocate(orders: DataFrame, lines: DataFrame, products: DataFrame,

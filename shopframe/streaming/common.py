@@ -60,3 +60,70 @@ def latest_per_key(log: DataFrame, keys: list[str], order: list[str] | None = No
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return (log.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .drop("_r", "batch_id"))
+
+
+class KeyedStateLog:
+    """Per-key state kept as a change log of micro-batch folders, for ``foreachBatch`` jobs.
+
+    Batch ``n`` writes the new state of the keys it touched to
+    ``<path>/log/batch_id=n`` (overwritten on retry).  The state before batch
+    ``n`` is the latest row per key among the newest compacted snapshot and
+    the batches after it, all with ``batch_id < n``, so a replayed batch sees
+    exactly what it saw the first time.  Every ``compact_every`` batches the
+    log up to that point is folded into a snapshot, which bounds how much
+    history a batch has to read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 20):
+        self.spark, self.path, self.keys, self.compact_every = spark, path.rstrip("/"), keys, compact_every
+
+    def _fs(self, p: str):
+        jvm = self.spark.sparkContext._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        return hp, hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, p: str) -> bool:
+        hp, fs = self._fs(p)
+        return fs.exists(hp)
+
+    def _snapshot_before(self, batch_id: int) -> int | None:
+        """Newest complete snapshot usable by ``batch_id`` (it covers batches below its bound)."""
+        hp, fs = self._fs(f"{self.path}/snapshot")
+        if not fs.exists(hp):
+            return None
+        bounds = []
+        for status in fs.listStatus(hp):
+            name = status.getPath().getName()
+            if name.startswith("upto="):
+                bound = int(name.split("=", 1)[1])
+                if bound <= batch_id and self._exists(f"{self.path}/snapshot/{name}/_SUCCESS"):
+                    bounds.append(bound)
+        return max(bounds) if bounds else None
+
+    def state_before(self, batch_id: int) -> DataFrame | None:
+        """Current state of every key before ``batch_id`` (None when there is none yet)."""
+        snap = self._snapshot_before(batch_id)
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(f"{self.path}/snapshot/upto={snap}")
+                         .withColumn("batch_id", F.lit(snap - 1)))
+        if self._exists(f"{self.path}/log"):
+            log = self.spark.read.parquet(f"{self.path}/log").filter(F.col("batch_id") < batch_id)
+            if snap is not None:
+                log = log.filter(F.col("batch_id") >= snap)
+            parts.append(log)
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_per_key(rows, self.keys)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{self.path}/log/batch_id={batch_id}")
+        nxt = batch_id + 1
+        if nxt % self.compact_every == 0:
+            current = self.state_before(nxt)
+            if current is not None:
+                current.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={nxt}")
+
+    def current(self) -> DataFrame | None:
+        return self.state_before(1 << 62)

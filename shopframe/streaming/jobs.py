@@ -17,12 +17,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopframe.functions.text import leading_int_or_null, norm, status_code
 from shopframe.functions.time import shop_clock
+from shopframe.operators import changes as M
 from shopframe.operators import messaging as msg
 from shopframe.operators import notifications as N
 from shopframe.plans.outputs import path_exists
 from shopframe.sources.tables import read_table
 from shopframe.streaming.common import (
-    batch_writer, latest_per_key, read_log, run_until_caught_up, stream_table)
+    KeyedStateLog, batch_writer, latest_per_key, read_log, run_until_caught_up, stream_table)
 
 # How long resent copies of an event may trail the original (they carry the
 # same arrival time, so any positive delay keeps them within the watermark).
@@ -193,41 +194,57 @@ def presence_intervals(messages: DataFrame) -> DataFrame:
 
 # --- attendance answers ---------------------------------------------------------------
 
-_PUNCH_OUT = T.StructType([T.StructField("punch_id", T.LongType()),
-                           T.StructField("user_id", T.LongType()),
-                           T.StructField("work_date", T.DateType()),
-                           T.StructField("outcome", T.StringType())])
-_PUNCH_STATE = T.StructType([T.StructField("checked_in", T.BooleanType()),
-                             T.StructField("checked_out", T.BooleanType())])
-
-
-def _answer_punches(key, pdfs, state):
-    """Per employee-day: answer each punch in arrival order from the day's state."""
-    user_id, work_date = key
-    rows = pd.concat(list(pdfs)).sort_values(["received_at", "punch_id"])
-    checked_in, checked_out = state.get if state.exists else (False, False)
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.kind == "in":
-            outcome = "already_checked_in" if checked_in else "checked_in"
-            checked_in = True
-        elif r.kind == "out":
-            if not checked_in:
-                outcome = "rejected"
-            elif not checked_out:
-                outcome, checked_out = "checked_out", True
-            else:
-                outcome = "already_checked_out"
-        else:
-            outcome = "rejected"
-        out.append((int(r.punch_id), int(user_id), work_date, outcome))
-    state.update((checked_in, checked_out))
-    yield pd.DataFrame(out, columns=["punch_id", "user_id", "work_date", "outcome"])
-
-
 def punch_keys(punches: DataFrame) -> DataFrame:
     return punches.select("punch_id", "user_id", norm("kind").alias("kind"), "received_at",
-                          F.to_date(shop_clock("ts")).alias("work_date"))
+                          shop_clock("ts").alias("at")).withColumn("work_date", F.to_date("at"))
+
+
+def answer_punch_batch(batch: DataFrame, prior: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(outcome per punch, new state per employee-day) for one batch of distinct punches.
+
+    ``prior`` holds each employee-day's state before the batch: whether it has
+    checked in and out, and the shop times of those punches.  Punches are
+    answered in arrival order with window functions per employee-day.
+    """
+    from pyspark.sql import Window
+
+    keys = ["user_id", "work_date"]
+    p = punch_keys(batch)
+    if prior is None:
+        p = (p.withColumn("p_in", F.lit(False)).withColumn("p_out", F.lit(False))
+             .withColumn("p_in_at", F.lit(None).cast("timestamp_ntz"))
+             .withColumn("p_out_at", F.lit(None).cast("timestamp_ntz")))
+    else:
+        touched = prior.join(p.select(*keys).distinct(), keys, "left_semi").select(
+            *keys, F.col("checked_in").alias("p_in"), F.col("checked_out").alias("p_out"),
+            F.col("check_in").alias("p_in_at"), F.col("check_out").alias("p_out_at"))
+        p = p.join(touched, keys, "left").fillna(False, ["p_in", "p_out"])
+    day = Window.partitionBy(*keys)
+    pos = F.struct("received_at", "punch_id")
+    first_in = F.min(F.when(F.col("kind") == "in", pos)).over(day)
+    p = p.withColumn("_pos", pos).withColumn("_first_in", first_in)
+    valid_out = (F.col("kind") == "out") & (
+        F.col("p_in") | (F.col("_first_in").isNotNull() & (F.col("_pos") > F.col("_first_in"))))
+    p = p.withColumn("_valid_out", valid_out)
+    p = p.withColumn("_first_out", F.min(F.when(F.col("_valid_out"), F.col("_pos"))).over(day))
+    outcome = (F.when(F.col("kind") == "in",
+                      F.when(~F.col("p_in") & (F.col("_pos") == F.col("_first_in")), "checked_in")
+                      .otherwise("already_checked_in"))
+               .when(~F.col("_valid_out"), "rejected")
+               .when(~F.col("p_out") & (F.col("_pos") == F.col("_first_out")), "checked_out")
+               .otherwise("already_checked_out"))
+    answered = p.withColumn("outcome", outcome)
+    outcomes = answered.select("punch_id", "user_id", "work_date", "outcome")
+    state = answered.groupBy(*keys).agg(
+        F.first("p_in").alias("p_in"), F.first("p_out").alias("p_out"),
+        F.first("p_in_at").alias("p_in_at"), F.first("p_out_at").alias("p_out_at"),
+        F.max_by("at", F.when(F.col("outcome") == "checked_in", F.col("_pos"))).alias("_in_at"),
+        F.max_by("at", F.when(F.col("outcome") == "checked_out", F.col("_pos"))).alias("_out_at"))
+    state = state.select(
+        *keys, (F.col("p_in") | F.col("_in_at").isNotNull()).alias("checked_in"),
+        (F.col("p_out") | F.col("_out_at").isNotNull()).alias("checked_out"),
+        F.coalesce("p_in_at", "_in_at").alias("check_in"), F.coalesce("p_out_at", "_out_at").alias("check_out"))
+    return outcomes, state
 
 
 def attendance_stream(spark: SparkSession, base: str, out: str,
@@ -236,16 +253,25 @@ def attendance_stream(spark: SparkSession, base: str, out: str,
 
     Resent punches carry the same arrival time as the original and are
     dropped within the watermark; late punches (old ``ts``, new arrival) are
-    never dropped, since the watermark follows arrival time.  Outcomes are
-    appended once per punch; the attendance table is the batch view of the
-    same punches.
+    never dropped, since the watermark follows arrival time.  Each micro-batch
+    reads the employee-days' state as of the previous batch, answers its
+    punches with window functions, appends the answers (the employees' feed)
+    and writes the new state, which is also the attendance table as the
+    stream sees it (check-in and check-out times per employee-day).
     """
+    state = KeyedStateLog(spark, f"{out}/attendance", ["user_id", "work_date"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        outcomes, new_state = answer_punch_batch(batch, state.state_before(batch_id))
+        outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch_id={batch_id}")
+        state.write(new_state, batch_id)
+        batch.unpersist()
+
     punches = (stream_table(spark, base, "punches", max_files_per_trigger)
                .withWatermark("received_at", RESEND_DELAY)
                .dropDuplicatesWithinWatermark(["punch_id"]))
-    answers = punch_keys(punches).groupBy("user_id", "work_date").applyInPandasWithState(
-        _answer_punches, _PUNCH_OUT, _PUNCH_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(answers, batch_writer(f"{out}/outcomes"), f"{out}/checkpoint", "append")
+    run_until_caught_up(punches, handle, f"{out}/checkpoint")
     return read_log(spark, f"{out}/outcomes").drop("batch_id")
 
 
@@ -353,34 +379,32 @@ def route_messages(spark: SparkSession, base: str, out: str,
 
 # --- order update log -------------------------------------------------------------
 
-_ORDER_OUT = T.StructType([T.StructField("order_id", T.LongType()),
-                           T.StructField("status", T.StringType()),
-                           T.StructField("updates", T.LongType()),
-                           T.StructField("restocks", T.LongType()),
-                           T.StructField("last_update_id", T.LongType())])
-_ORDER_STATE = T.StructType([T.StructField("status", T.StringType()),
-                             T.StructField("updates", T.LongType()),
-                             T.StructField("restocks", T.LongType()),
-                             T.StructField("last_update_id", T.LongType())])
-
-
-def _apply_order_updates(key, pdfs, state):
-    """Per order: apply its updates in (received_at, update_id) order to the saved state."""
-    (order_id,) = key
-    rows = pd.concat(list(pdfs)).sort_values(["received_at", "update_id"])
-    if state.exists:
-        status, updates, restocks, last_id = state.get
+def apply_update_batch(updates: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """New state of each order touched by one batch of valid updates.
+
+    ``updates`` has order_id, update_id, received_at, code and ``start`` (the
+    order's own status code); ``prior`` the state before the batch.  The
+    batch is replayed per order with ``lag`` seeded from the prior status.
+    """
+    from pyspark.sql import Window
+
+    if prior is None:
+        seeded = updates.withColumn("p_status", F.lit(None).cast("string")) \
+            .withColumn("p_updates", F.lit(0).cast("long")).withColumn("p_restocks", F.lit(0).cast("long"))
     else:
-        status, updates, restocks, last_id = rows.iloc[0]["start"], 0, 0, None
-    for r in rows.itertuples(index=False):
-        if r.code == "cancelled" and status != "cancelled":
-            restocks += 1
-        status = r.code
-        updates += 1
-        last_id = int(r.update_id)
-    state.update((status, int(updates), int(restocks), last_id))
-    yield pd.DataFrame([(int(order_id), status, int(updates), int(restocks), last_id)],
-                       columns=["order_id", "status", "updates", "restocks", "last_update_id"])
+        touched = prior.join(updates.select("order_id").distinct(), "order_id", "left_semi").select(
+            "order_id", F.col("status").alias("p_status"), F.col("updates").alias("p_updates"),
+            F.col("restocks").alias("p_restocks"))
+        seeded = updates.join(touched, "order_id", "left").fillna(0, ["p_updates", "p_restocks"])
+    w = Window.partitionBy("order_id").orderBy("received_at", "update_id")
+    prev = F.coalesce(F.lag("code").over(w), F.col("p_status"), F.col("start"))
+    replay = seeded.withColumn("_restock", (F.col("code") == M.CANCELLED) & (prev != M.CANCELLED))
+    last = F.struct("received_at", "update_id")
+    return replay.groupBy("order_id").agg(
+        F.max_by("code", last).alias("status"),
+        (F.first("p_updates") + F.count(F.lit(1))).cast("long").alias("updates"),
+        (F.first("p_restocks") + F.count_if("_restock")).cast("long").alias("restocks"),
+        F.max_by("update_id", last).alias("last_update_id"))
 
 
 def order_update_processing(spark: SparkSession, base: str, out: str,
@@ -389,8 +413,10 @@ def order_update_processing(spark: SparkSession, base: str, out: str,
 
     Updates stream in arrival order; resent ones are dropped within the
     watermark; malformed or unknown references go to a quarantine table.
-    Keyed state per order holds its current status, so any transition is
-    allowed and only moves *into* cancelled count as restocks.
+    Each micro-batch reads the touched orders' state as of the previous
+    batch, replays its updates per order with window functions and writes
+    the new state; any transition is allowed and only moves *into* cancelled
+    count as restocks.
     """
     orders = read_table(spark, base, "shop_orders")
     lines = read_table(spark, base, "order_lines")
@@ -401,21 +427,25 @@ def order_update_processing(spark: SparkSession, base: str, out: str,
     channel = norm("channel")
     code = (F.when(channel == "momo", F.when(F.col("result_code") == 0, "processing").otherwise("failed"))
             .otherwise(status_code("status")))
-    tagged = updates.withColumn("order_id", leading_int_or_null("order_ref")).withColumn("code", code)
-    joined = tagged.join(known, "order_id", "left")
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("start").isNull()).drop("start", "code").withColumn(
-            "reason", F.when(F.col("order_id").isNull(), "malformed_ref").otherwise("unknown_order")
-        ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-
-    run_until_caught_up(joined, split, f"{out}/checkpoint_quarantine")
-    good = joined.filter(F.col("start").isNotNull()).select(
-        "order_id", "update_id", "received_at", "code", "start")
-    states = good.groupBy("order_id").applyInPandasWithState(
-        _apply_order_updates, _ORDER_OUT, _ORDER_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(states, batch_writer(f"{out}/log"), f"{out}/checkpoint", "update")
-    current = latest_per_key(read_log(spark, f"{out}/log"), ["order_id"])
+    tagged = (updates.withColumn("order_id", leading_int_or_null("order_ref")).withColumn("code", code)
+              .join(known, "order_id", "left"))
+    state = KeyedStateLog(spark, f"{out}/orders", ["order_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        (batch.filter(F.col("start").isNull()).drop("start", "code")
+         .withColumn("reason", F.when(F.col("order_id").isNull(), "malformed_ref").otherwise("unknown_order"))
+         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        good = batch.filter(F.col("start").isNotNull()).select(
+            "order_id", "update_id", "received_at", "code", "start")
+        state.write(apply_update_batch(good, state.state_before(batch_id)), batch_id)
+        batch.unpersist()
+
+    run_until_caught_up(tagged, handle, f"{out}/checkpoint")
+    current = state.current()
+    if current is None:
+        current = spark.createDataFrame([], "order_id long, status string, updates long, restocks long, "
+                                            "last_update_id long")
     units = (lines.filter(F.col("quantity") >= 1).groupBy("order_id")
              .agg(F.sum("quantity").cast("long").alias("_units")))
     result = known.join(current, "order_id", "left").join(units, "order_id", "left")
