@@ -86,8 +86,12 @@ class KeyedStateLog:
         hp, fs = self._fs(p)
         return fs.exists(hp)
 
-    def _snapshot_before(self, batch_id: int) -> int | None:
-        """Newest complete snapshot usable by ``batch_id`` (it covers batches below its bound)."""
+    def _snapshot_before(self, batch_id: int, strict: bool = False) -> int | None:
+        """Newest complete snapshot usable by ``batch_id`` (it covers batches below its bound).
+
+        ``strict`` skips a snapshot whose bound is ``batch_id`` itself, for
+        rebuilding that snapshot when its last batch is replayed.
+        """
         hp, fs = self._fs(f"{self.path}/snapshot")
         if not fs.exists(hp):
             return None
@@ -96,13 +100,13 @@ class KeyedStateLog:
             name = status.getPath().getName()
             if name.startswith("upto="):
                 bound = int(name.split("=", 1)[1])
-                if bound <= batch_id and self._exists(f"{self.path}/snapshot/{name}/_SUCCESS"):
+                if (bound < batch_id or (bound == batch_id and not strict)) and self._exists(f"{self.path}/snapshot/{name}/_SUCCESS"):
                     bounds.append(bound)
         return max(bounds) if bounds else None
 
-    def state_before(self, batch_id: int) -> DataFrame | None:
+    def state_before(self, batch_id: int, strict: bool = False) -> DataFrame | None:
         """Current state of every key before ``batch_id`` (None when there is none yet)."""
-        snap = self._snapshot_before(batch_id)
+        snap = self._snapshot_before(batch_id, strict)
         parts = []
         if snap is not None:
             parts.append(self.spark.read.parquet(f"{self.path}/snapshot/upto={snap}")
@@ -121,7 +125,7 @@ class KeyedStateLog:
         changed.write.mode("overwrite").parquet(f"{self.path}/log/batch_id={batch_id}")
         nxt = batch_id + 1
         if nxt % self.compact_every == 0:
-            current = self.state_before(nxt)
+            current = self.state_before(nxt, strict=True)
             if current is not None:
                 current.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={nxt}")
 
