@@ -118,7 +118,10 @@ def mentioned_products(messages: DataFrame, products: DataFrame, k: int = GRAM)
     m = messages.select(F.col("id").alias("message_id"), fold("content").alias("_text"))
     msg_grams = m.select("message_id", "_text", F.explode(F.array_distinct(F.flatten(F.array(
         *[F.coalesce(_grams(F.col("_text"), n), F.array()) for n in lengths])))).alias("_g"))
-    cands = msg_grams.join(keyed, "_g").filter(contains_literal(F.col("_text"), F.col("_name")))
+    # Exploded rows are not reflected in size estimates; keep the planner from
+    # broadcasting the message grams and build the hash table on the catalog side.
+    cands = (msg_grams.join(keyed.hint("shuffle_hash"), "_g")
+             .filter(contains_literal(F.col("_text"), F.col("_name"))))
     best = cands.groupBy("message_id").agg(F.min("product_id").alias("product_id"))
     if empty is not None:
         with_empty = m.select("message_id", empty.select("product_id").scalar().alias("_e"))

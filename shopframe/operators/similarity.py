@@ -37,15 +37,17 @@ MAX_DISTANCE = 15
 
 def hash_image(luminance, width: int, height: int) -> int:
     """Average hash of one image (row-major luminance of ``height`` x ``width``)."""
-    img = np.asarray(luminance, dtype=np.float64).reshape(int(height), int(width))
-    rows = np.array_split(np.arange(img.shape[0]), GRID)
-    cols = np.array_split(np.arange(img.shape[1]), GRID)
-    means = np.array([img[np.ix_(r, c)].mean() if len(r) and len(c) else 0.0
-                      for r in rows for c in cols])
-    bits = means > np.median(means)
-    value = 0
-    for b in bits:
-        value = (value << 1) | int(b)
+    h, w = int(height), int(width)
+    img = np.asarray(luminance, dtype=np.float64).reshape(h, w)
+    if h % GRID == 0 and w % GRID == 0:
+        means = img.reshape(GRID, h // GRID, GRID, w // GRID).mean(axis=(1, 3)).ravel()
+    else:
+        rows = np.array_split(np.arange(h), GRID)
+        cols = np.array_split(np.arange(w), GRID)
+        means = np.array([img[np.ix_(r, c)].mean() if len(r) and len(c) else 0.0
+                          for r in rows for c in cols])
+    bits = (means > np.median(means)).astype(np.uint64)
+    value = int((bits << np.arange(63, -1, -1, dtype=np.uint64)).sum())
     return value - (1 << 64) if value >= (1 << 63) else value
 
 
@@ -82,20 +84,24 @@ def nearest_product_image(queries: DataFrame, catalog: DataFrame,
     product is close enough.
     """
     radius = max_distance // BANDS
-    masks = F.array(*[F.lit(m) for m in probe_masks(radius)])
+    masks = F.lit(probe_masks(radius)).cast("array<bigint>")
     q_bands = queries.select("query_id", F.col("fingerprint").alias("q_fp"),
                              F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
                                                           _band(F.col("fingerprint"), b).alias("value"))
                                                  for b in range(BANDS)])).alias("qb"))
-    probes = q_bands.select("query_id", "q_fp", F.col("qb.band").alias("band"),
-                            F.explode(F.transform(masks, lambda m: F.col("qb.value").bitwiseXOR(m)))
-                            .alias("value"))
+    probes = (q_bands.select("query_id", "q_fp", F.col("qb.band").alias("band"),
+                             F.col("qb.value").alias("_v"), F.explode(masks).alias("_mask"))
+              .select("query_id", "q_fp", "band", F.col("_v").bitwiseXOR(F.col("_mask")).alias("value")))
     p_bands = catalog.select("product_id", F.col("fingerprint").alias("p_fp"),
                              F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
                                                           _band(F.col("fingerprint"), b).alias("value"))
                                                  for b in range(BANDS)])).alias("pb")) \
         .select("product_id", "p_fp", F.col("pb.band").alias("band"), F.col("pb.value").alias("value"))
-    pairs = (probes.join(p_bands, ["band", "value"]).select("query_id", "q_fp", "product_id", "p_fp")
+    # Row estimates do not grow through explode, so the planner would broadcast the
+    # probe side (about 2,800 rows per query).  Both sides grow with the data:
+    # shuffle both and build the hash table on the product bands.
+    pairs = (probes.join(p_bands.hint("shuffle_hash"), ["band", "value"])
+             .select("query_id", "q_fp", "product_id", "p_fp")
              .dropDuplicates(["query_id", "product_id"]))
     scored = pairs.withColumn("distance", F.bit_count(F.col("q_fp").bitwiseXOR(F.col("p_fp"))).cast("int"))
     best = (scored.filter(F.col("distance") <= max_distance).groupBy("query_id")
