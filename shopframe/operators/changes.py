@@ -53,9 +53,14 @@ def replay_status(orders: DataFrame, applied: DataFrame) -> DataFrame:
     start = orders.select(F.col("id").alias("order_id"), status_code("status").alias("_start"))
     w = Window.partitionBy("order_id").orderBy("received_at", "update_id")
     a = applied.join(start, "order_id")
-    a = a.withColumn("prev_code", F.coalesce(F.lag("code").over(w), F.col("_start")))
-    return a.withColumn("restock", (F.col("code") == CANCELLED) & (F.col("prev_code") != CANCELLED)) \
-        .drop("_start")
+    first = F.row_number().over(w) == 1
+    a = a.withColumn("prev_code", F.when(first, F.col("_start")).otherwise(F.lag("code").over(w)))
+    return a.withColumn("restock", is_move_into_cancelled(F.col("code"), F.col("prev_code"))).drop("_start")
+
+
+def is_move_into_cancelled(code, prev):
+    """A move into cancelled from any other code (a missing code counts as other)."""
+    return F.coalesce(code == CANCELLED, F.lit(False)) & ~prev.eqNullSafe(F.lit(CANCELLED))
 
 
 def restock_units(lines: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def order_update_outcomes(orders: DataFrame, lines: DataFrame, updates: DataFram
     out = o.join(per_order, "order_id", "left").join(units, "order_id", "left")
     restocks = F.coalesce("restocks", F.lit(0)).cast("long")
     return out.select(
-        "order_id", F.coalesce("_last_code", "_start").alias("status"),
+        "order_id", F.when(F.col("updates") > 0, F.col("_last_code")).otherwise(F.col("_start")).alias("status"),
         F.coalesce("updates", F.lit(0)).cast("long").alias("updates"),
         restocks.alias("restocks"),
         (restocks * F.coalesce("_units", F.lit(0))).cast("long").alias("units_restocked"),
@@ -275,11 +280,12 @@ a AS (
          {status_code_sql('o.status')} AS start
   FROM u JOIN shop_orders o ON o.id = u.order_id),
 r AS (
-  SELECT *, coalesce(lag(code) OVER (PARTITION BY order_id ORDER BY received_at, update_id), start) AS prev
-  FROM a),
-e AS (SELECT order_id, count(*) FILTER (WHERE code = 'cancelled' AND prev <> 'cancelled') AS restocks,
+  SELECT *, CASE WHEN row_number() OVER w = 1 THEN start ELSE lag(code) OVER w END AS prev
+  FROM a WINDOW w AS (PARTITION BY order_id ORDER BY received_at, update_id)),
+e AS (SELECT order_id,
+             count(*) FILTER (WHERE code = 'cancelled' AND prev IS DISTINCT FROM 'cancelled') AS restocks,
              count(*) AS updates,
-             arg_max(code, (received_at, update_id)) AS last_code,
+             arg_max_null(code, (received_at, update_id)) AS last_code,
              arg_max(update_id, (received_at, update_id)) AS last_update_id
       FROM r GROUP BY 1)
 """
@@ -293,7 +299,8 @@ GROUP BY 1 HAVING sum(l.q * e.restocks) > 0
 """
 
 ORDER_UPDATE_PROCESSING_SQL = _REPLAY.replace("__WHERE__", "") + f"""
-SELECT o.id AS order_id, coalesce(e.last_code, {status_code_sql('o.status')}) AS status,
+SELECT o.id AS order_id,
+       CASE WHEN e.updates > 0 THEN e.last_code ELSE {status_code_sql('o.status')} END AS status,
        coalesce(e.updates, 0) AS updates, CAST(coalesce(e.restocks, 0) AS BIGINT) AS restocks,
        CAST(coalesce(e.restocks, 0) * coalesce(q.units, 0) AS BIGINT) AS units_restocked,
        e.last_update_id

@@ -95,7 +95,8 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
     local = b.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    border = F.col("_bucket").desc() if bucket_desc else F.col("_bucket").asc()
+    # Rows without a bucket (no time) come last either way, as in the row order.
+    border = F.col("_bucket").desc_nulls_last() if bucket_desc else F.col("_bucket").asc_nulls_last()
     before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

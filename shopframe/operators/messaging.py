@@ -51,7 +51,7 @@ def conversation_threads(messages: DataFrame, user_ids: list[str] | None = None)
     t = thread_of(messages)
     if user_ids is not None:
         t = t.filter(F.col("thread_user").isin(*[str(u).strip().lower() for u in user_ids]))
-    ranked = rank_within(t, ["thread_user"], [F.col("created_at").asc(), F.col("id").asc()],
+    ranked = rank_within(t, ["thread_user"], [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
                          F.to_date("created_at"), bucket_desc=False, rank_col="seq")
     return ranked.select("thread_user", "seq", F.col("id").alias("message_id"), "sender",
                          "receiver", "content", "created_at")
@@ -224,7 +224,7 @@ WITH t AS (
     WHEN {norm_sql('receiver')} = 'admin' AND {norm_sql('sender')} NOT IN ('admin','bot')
       THEN {norm_sql('sender')} END AS thread_user
   FROM chat_messages)
-SELECT thread_user, row_number() OVER (PARTITION BY thread_user ORDER BY created_at, id) AS seq,
+SELECT thread_user, row_number() OVER (PARTITION BY thread_user ORDER BY created_at NULLS LAST, id) AS seq,
        id AS message_id, sender, receiver, content, created_at
 FROM t WHERE thread_user IS NOT NULL
 """
@@ -255,3 +255,43 @@ SELECT m.id, CASE WHEN {norm_sql('m.receiver')} = 'admin' AND m.created_at <= a.
                   ELSE m.is_read END AS is_read
 FROM chat_messages m LEFT JOIN a ON a.u = {norm_sql('m.sender')}
 """
+
+_REPLY_PARTS = f"""
+q AS (
+  SELECT id, created_at, {fold_sql('content')} AS t FROM chat_messages
+  WHERE {norm_sql('receiver')} = 'admin' AND {norm_sql('sender')} NOT IN ('admin','bot')),
+r AS (
+  SELECT q.id AS message_id, rr.id AS rule_id, rr.reply FROM q JOIN reply_rules rr
+    ON rr.keyword IS NOT NULL AND strpos(q.t, {fold_sql('rr.keyword')}) > 0
+  QUALIFY row_number() OVER (PARTITION BY q.id ORDER BY octet_length(encode(rr.keyword)) DESC, rr.id) = 1),
+p AS (
+  SELECT q.id AS message_id, min(pr.id) AS product_id FROM q JOIN products pr
+    ON {norm_sql('pr.status')} = 'active' AND strpos(q.t, {fold_sql('pr.name')}) > 0
+  GROUP BY 1),
+a AS (
+  SELECT q.id AS message_id, q.created_at, r.rule_id, r.reply,
+         CASE WHEN r.rule_id IS NULL THEN p.product_id END AS product_id
+  FROM q LEFT JOIN r ON r.message_id = q.id LEFT JOIN p ON p.message_id = q.id)
+"""
+
+AUTO_REPLY_SQL = "WITH" + _REPLY_PARTS + """
+SELECT a.message_id,
+  CASE WHEN a.rule_id IS NOT NULL THEN 'rule' WHEN a.product_id IS NOT NULL THEN 'product' ELSE 'fallback' END AS source,
+  a.rule_id, a.product_id,
+  CASE WHEN a.rule_id IS NOT NULL THEN a.reply
+       WHEN a.product_id IS NOT NULL THEN 'Bạn có thể tham khảo sản phẩm ' || pr.name || ': /products/'
+            || coalesce(pr.slug, '') || ' (ảnh: ' || coalesce(pr.image, '') || ')'
+       ELSE 'Xin lỗi, tôi chưa hiểu câu hỏi của bạn!' END AS reply
+FROM a LEFT JOIN products pr ON pr.id = a.product_id
+"""
+
+ROUTE_MESSAGES_SQL = "WITH" + _REPLY_PARTS + f"""
+SELECT a.message_id, CASE WHEN online THEN 'admin_alert' ELSE 'bot_reply' END AS action,
+  CASE WHEN online THEN NULL WHEN a.rule_id IS NOT NULL THEN 'rule'
+       WHEN a.product_id IS NOT NULL THEN 'product' ELSE 'fallback' END AS source,
+  CASE WHEN online THEN NULL ELSE a.rule_id END AS rule_id,
+  CASE WHEN online THEN NULL ELSE a.product_id END AS product_id
+FROM (SELECT a.*, EXISTS (SELECT 1 FROM chat_messages m WHERE {norm_sql('m.sender')} = 'admin'
+        AND m.created_at <= a.created_at AND a.created_at <= m.created_at + INTERVAL 15 MINUTE) AS online
+      FROM a) a
+"""

@@ -57,7 +57,8 @@ def import_reply_rules(spark: SparkSession, location: str) -> DataFrame:
     file order (file path, then position in the file).  A folder with no
     data rows is an error.
     """
-    raw = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
+    # An unquoted empty field reads as NULL and a quoted one ("") as '', as Spark writes them.
+    raw = (spark.read.options(**CSV_OPTIONS)
            .schema("chatbot_replies string, keyword string, reply string").csv(location))
     rows = raw.select(
         F.when(F.trim(F.coalesce("chatbot_replies", F.lit(""))) != "", F.col("chatbot_replies"))

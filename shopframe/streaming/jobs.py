@@ -135,7 +135,7 @@ _PRESENCE_STATE = T.StructType([T.StructField("online_from", T.TimestampNTZType(
 def connection_events(messages: DataFrame) -> DataFrame:
     """Stand-in socket events: each message opens socket 'm<id>' for 10 minutes."""
     sender = norm("sender")
-    return messages.filter(sender != "bot").select(
+    return messages.filter((sender != "bot") & F.col("created_at").isNotNull()).select(
         sender.alias("user"), F.concat(F.lit("m"), F.col("id").cast("string")).alias("socket_id"),
         F.col("created_at").alias("opened_at"),
         (F.col("created_at") + F.expr(f"INTERVAL {SESSION_MINUTES} MINUTES")).alias("closed_at"))
@@ -345,30 +345,35 @@ def route_batch(batch: DataFrame, earlier_admin: DataFrame, rules: DataFrame,
 
 def route_messages(spark: SparkSession, base: str, out: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Store every message; answer questions to an offline admin, alert an online one."""
+    """Store every message; answer questions to an offline admin, alert an online one.
+
+    Admin presence only looks 15 minutes back, so each batch carries forward
+    just the admin message times of its last 15 minutes (a few rows) for the
+    next batch, instead of re-reading the stored message history.
+    """
     rules = read_table(spark, base, "reply_rules")
     products = read_table(spark, base, "products")
-    stored = f"{out}/messages"
+    window = F.expr(f"INTERVAL {ADMIN_ONLINE_MINUTES} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        start = batch.agg(F.min("created_at")).first()[0]
-        earlier = spark.createDataFrame([], "at timestamp_ntz")
-        if start is not None and path_exists(spark, stored):
-            prior = spark.read.parquet(stored).filter(F.col("batch_id") < batch_id)
-            earlier = prior.filter(
-                (norm("sender") == msg.ADMIN)
-                & (F.col("created_at") >= F.lit(start) - F.expr(f"INTERVAL {ADMIN_ONLINE_MINUTES} MINUTES"))
-            ).select(F.col("created_at").alias("at"))
+        previous = f"{out}/admin_recent/batch_id={batch_id - 1}"
+        earlier = (spark.read.parquet(previous) if batch_id > 0 and path_exists(spark, previous)
+                   else spark.createDataFrame([], "at timestamp_ntz"))
+        mine = batch.filter(norm("sender") == msg.ADMIN).select(F.col("created_at").alias("at"))
+        admin_times = mine.unionByName(earlier)
         decisions = route_batch(batch, earlier, rules, products).persist()
         bot = decisions.filter(F.col("action") == "bot_reply").join(
             batch.select(F.col("id").alias("message_id"), F.col("sender").alias("_to"), "created_at"),
             "message_id").select(F.lit("bot").alias("sender"), F.col("_to").alias("receiver"),
                                  F.col("reply").alias("content"), F.col("message_id").alias("reply_to"),
                                  "created_at")
-        batch.write.mode("overwrite").parquet(f"{stored}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/messages/batch_id={batch_id}")
         bot.write.mode("overwrite").parquet(f"{out}/bot_replies/batch_id={batch_id}")
         decisions.drop("reply").write.mode("overwrite").parquet(f"{out}/decisions/batch_id={batch_id}")
+        latest = batch.agg(F.max("created_at")).first()[0]
+        recent = admin_times if latest is None else admin_times.filter(F.col("at") >= F.lit(latest) - window)
+        recent.write.mode("overwrite").parquet(f"{out}/admin_recent/batch_id={batch_id}")
         decisions.unpersist()
         batch.unpersist()
 
@@ -397,8 +402,10 @@ def apply_update_batch(updates: DataFrame, prior: DataFrame | None) -> DataFrame
             F.col("restocks").alias("p_restocks"))
         seeded = updates.join(touched, "order_id", "left").fillna(0, ["p_updates", "p_restocks"])
     w = Window.partitionBy("order_id").orderBy("received_at", "update_id")
-    prev = F.coalesce(F.lag("code").over(w), F.col("p_status"), F.col("start"))
-    replay = seeded.withColumn("_restock", (F.col("code") == M.CANCELLED) & (prev != M.CANCELLED))
+    # Before its first update an order has its own status; a status may itself be missing.
+    seed = F.when(F.col("p_updates") > 0, F.col("p_status")).otherwise(F.col("start"))
+    prev = F.when(F.row_number().over(w) == 1, seed).otherwise(F.lag("code").over(w))
+    replay = seeded.withColumn("_restock", M.is_move_into_cancelled(F.col("code"), prev))
     last = F.struct("received_at", "update_id")
     return replay.groupBy("order_id").agg(
         F.max_by("code", last).alias("status"),
@@ -451,7 +458,7 @@ def order_update_processing(spark: SparkSession, base: str, out: str,
     result = known.join(current, "order_id", "left").join(units, "order_id", "left")
     restocks = F.coalesce("restocks", F.lit(0)).cast("long")
     return result.select(
-        "order_id", F.coalesce("status", "start").alias("status"),
+        "order_id", F.when(F.col("updates") > 0, F.col("status")).otherwise(F.col("start")).alias("status"),
         F.coalesce("updates", F.lit(0)).cast("long").alias("updates"), restocks.alias("restocks"),
         (restocks * F.coalesce("_units", F.lit(0))).cast("long").alias("units_restocked"),
         "last_update_id")
@@ -480,7 +487,7 @@ WHERE lower(trim(channel)) = 'admin' AND regexp_extract(trim(order_ref), '^[0-9]
 PRESENCE_TRACKING_SQL = """
 WITH e AS (
   SELECT lower(trim(sender)) AS u, created_at AS a, created_at + INTERVAL 10 MINUTE AS b
-  FROM chat_messages WHERE lower(trim(sender)) <> 'bot'),
+  FROM chat_messages WHERE lower(trim(sender)) <> 'bot' AND created_at IS NOT NULL),
 f AS (
   SELECT *, CASE WHEN a <= max(b) OVER (PARTITION BY u ORDER BY a, b
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS s
