@@ -50,6 +50,27 @@ def _tag(df: DataFrame, table: str, check: str, column: str) -> DataFrame:
                      F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
 
 
+def _row_checks(name: str, df: DataFrame) -> DataFrame | None:
+    """NULL and domain checks of one table, tagged in a single pass over it."""
+    tags = []
+    for c in REQUIRED.get(name, ()):
+        tags.append(("null_required", c, F.col(c).isNull()))
+    for (table, col), allowed in DOMAINS.items():
+        if table == name:
+            v = norm(col)
+            tags.append(("bad_domain", col, v.isNotNull() & ~v.isin(*allowed)))
+    if name == "reviews":
+        tags.append(("bad_domain", "rating", F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)))
+    if not tags:
+        return None
+    hit = F.explode(F.array(*[F.when(cond, F.struct(F.lit(check).alias("check"), F.lit(col).alias("column_name")))
+                              for check, col, cond in tags])).alias("_t")
+    rows = df.select(hit, F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
+    return rows.filter(F.col("_t").isNotNull()).select(
+        F.lit(name).alias("table_name"), F.col("_t.check").alias("check"),
+        F.col("_t.column_name").alias("column_name"), "row")
+
+
 def violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violating row of every check."""
     parts = []
@@ -59,21 +80,15 @@ def violations(tables: dict[str, DataFrame]) -> DataFrame:
         counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         dup = df.join(counts.select(key), key, "left_semi")
         parts.append(_tag(dup, name, "duplicate_key", key))
-    for name, cols in REQUIRED.items():
-        for c in cols:
-            parts.append(_tag(tables[name].filter(F.col(c).isNull()), name, "null_required", c))
+        checked = _row_checks(name, df)
+        if checked is not None:
+            parts.append(checked)
     for child, col, parent in REFERENCES:
         c = tables[child]
         ids = tables[parent].select(F.col("id").alias("_pid")).distinct()
         live = c.filter(F.col(col).isNotNull() & (F.col(col) != 0))
         orphans = live.join(ids, live[col] == ids["_pid"], "left_anti")
         parts.append(_tag(orphans, child, "orphan", col))
-    for (name, col), allowed in DOMAINS.items():
-        v = norm(col)
-        parts.append(_tag(tables[name].filter(v.isNotNull() & ~v.isin(*allowed)), name, "bad_domain", col))
-    r = tables["reviews"]
-    parts.append(_tag(r.filter(r["rating"].isNotNull() & ~r["rating"].between(1, 5)),
-                      "reviews", "bad_domain", "rating"))
     return reduce(DataFrame.unionByName, parts)
 
 
