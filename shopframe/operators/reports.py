@@ -291,6 +291,25 @@ def coupon_performance(orders: DataFrame, coupons: DataFrame) -> DataFrame:
             .select("coupon_id", "code", "orders", "discount_total", "revenue", "cancelled_orders"))
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Buyers by the month of their first order, and what each cohort bought in later months.
+
+    A buyer is a non-empty e-mail (trimmed, lower-cased).  One row per cohort
+    month and month offset with orders: distinct active buyers, orders and
+    revenue (sum of final totals, 0 when none).  The per-buyer first month is
+    a pre-aggregated table joined back by key; no window spans a buyer.
+    """
+    key = norm("customer_email")
+    o = orders.filter(key != "").select(key.alias("buyer"), F.trunc(F.to_date("created_at"), "month").alias("m"),
+                                       "final_total")
+    first = o.groupBy("buyer").agg(F.min("m").alias("cohort_m"))
+    j = o.join(first, "buyer")
+    offset = (F.year("m") * 12 + F.month("m") - F.year("cohort_m") * 12 - F.month("cohort_m")).cast("int")
+    return (j.groupBy(F.date_format("cohort_m", "yyyy-MM").alias("cohort"), offset.alias("months_since"))
+            .agg(F.count_distinct("buyer").alias("buyers"), F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("final_total"), _zero()).cast("decimal(28,2)").alias("revenue")))
+
+
 # Reference SQL (DuckDB) for the reports, with the parameters the entry
 # points use by default.
 
@@ -458,3 +477,15 @@ WITH u AS (
 SELECT u.coupon_id, c.code, u.orders, u.discount_total, u.revenue, u.cancelled_orders
 FROM u LEFT JOIN (SELECT id, min(code) AS code FROM coupons GROUP BY 1) c ON c.id = u.coupon_id
 """
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH o AS (
+  SELECT {norm_sql('customer_email')} AS buyer, date_trunc('month', created_at) AS m, final_total
+  FROM shop_orders WHERE {norm_sql('customer_email')} <> ''),
+f AS (SELECT buyer, min(m) AS cohort_m FROM o GROUP BY 1)
+SELECT strftime(f.cohort_m, '%Y-%m') AS cohort,
+       CAST((year(o.m) * 12 + month(o.m)) - (year(f.cohort_m) * 12 + month(f.cohort_m)) AS INTEGER) AS months_since,
+       count(DISTINCT o.buyer) AS buyers, count(*) AS orders,
+       CAST(coalesce(sum(o.final_total), 0) AS DECIMAL(28,2)) AS revenue
+FROM o JOIN f USING (buyer) GROUP BY 1, 2
+"""

@@ -98,3 +98,7 @@ def order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def coupon_performance(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return R.coupon_performance(t.shop_orders, t.coupons)
+
+
+def customer_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    return R.customer_cohorts(Tables(spark, base).shop_orders)

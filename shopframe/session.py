@@ -9,6 +9,7 @@ unit tests on a laptop -- set it themselves before calling a job.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     path = current.get() if current.isDefined() else sc.getConf().get(CHECKPOINT_CONF, None)
+    if not path and sc.master.startswith("local"):
+        # One machine runs every task, so a folder of its own is shared by all of them.
+        path = tempfile.mkdtemp(prefix="shopframe-work-")
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
