@@ -5,7 +5,7 @@ table of changes with a total order, and compute the next snapshot (and the
 rejected changes) for all keys at once.  Sequential rules become window
 functions over small per-key groups (one order's status updates, one
 coupon's attempts) or rank arithmetic; nothing is replayed row by row on
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations
