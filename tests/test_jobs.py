@@ -108,3 +108,18 @@ def test_no_cartesian_products_or_python_in_relational_jobs(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_checkout_writes_its_outputs_and_resumes(spark, sf001):
+    from shopframe.plans import changes
+    from shopframe.plans.outputs import is_complete, run_folder
+
+    first = {tuple(r) for r in changes.checkout_orders(spark, sf001, run_id="resume-check").collect()}
+    out = run_folder(spark, "checkout_orders", "resume-check")
+    for step in ("customers", "decisions", "accepted_orders", "accepted_lines", "rejected_orders",
+                 "closing_stock", "notifications", "outcomes"):
+        assert is_complete(spark, f"{out}/{step}"), step
+    again = {tuple(r) for r in changes.checkout_orders(spark, sf001, run_id="resume-check").collect()}
+    assert again == first
+    closing = spark.read.parquet(f"{out}/closing_stock")
+    assert closing.filter("closing_stock < 0").count() == 0
