@@ -48,10 +48,18 @@ def coupon_listing(coupons: DataFrame, status=None, code=None, discount_type=Non
                         F.ceil(F.col("total") / F.lit(size)).cast("long").alias("pages"))
 
 
+def lookup(df: DataFrame, keys: DataFrame, on: str = "id", columns: list[str] | None = None,
+           order: list | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value is in the key table, once each (a semi join)."""
+    found = df.join(keys.select(on).distinct(), on, "left_semi")
+    if columns:
+        found = found.select(*columns)
+    return found.orderBy(*order) if order else found
+
+
 def customer_lookup(customers: DataFrame, keys: DataFrame) -> DataFrame:
     """Customer rows for a table of ids (column ``id``); repeated keys give one row."""
-    return (customers.join(keys.select("id").distinct(), "id", "left_semi")
-            .select("id", "full_name", "email", "phone", "status"))
+    return lookup(customers, keys, "id", ["id", "full_name", "email", "phone", "status"])
 
 
 def category_products(categories: DataFrame, products: DataFrame, coupons: DataFrame,

@@ -356,3 +356,87 @@ DELETE_ORDERS_CASCADE_SQL = f"""
 SELECT l.id, l.order_id, l.product_id, l.quantity, l.price, l.size, l.color FROM order_lines l
 WHERE l.order_id NOT IN (SELECT id FROM shop_orders WHERE {status_code_sql('status')} = 'cancelled')
 """
+
+
+# --- generic snapshot edits -------------------------------------------------------
+
+def append_rows(table: DataFrame, rows: DataFrame, required: list[str], defaults: dict | None = None,
+                order: list[str] | None = None, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Append submissions to ``table``: (next snapshot, rejected rows with ``reject_field``).
+
+    A field is missing when NULL or blank; the first missing required field
+    rejects the row.  Defaults fill unset columns.  Accepted rows get ids
+    above the table's largest, numbered in ``order`` (a range-partitioned
+    rank, not a single-task window).
+    """
+    missing = None
+    for f in required:
+        gone = F.col(f).isNull() | (F.trim(F.col(f).cast("string")) == "")
+        missing = F.when(gone, F.lit(f)) if missing is None else missing.when(gone, F.lit(f))
+    checked = rows.withColumn("reject_field", missing) if missing is not None else \
+        rows.withColumn("reject_field", F.lit(None).cast("string"))
+    for col, value in (defaults or {}).items():
+        checked = checked.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+    ok = checked.filter(F.col("reject_field").isNull()).drop("reject_field")
+    top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).select("m").scalar()
+    numbered = global_rank(ok, [F.col(c).asc() for c in (order or ok.columns)], "_n") \
+        .withColumn(id_col, top + F.col("_n")).drop("_n")
+    new = numbered.select(*[F.col(c) if c in numbered.columns else F.lit(None).cast(t).alias(c)
+                            for c, t in table.dtypes])
+    return table.unionByName(new), checked.filter(F.col("reject_field").isNotNull())
+
+
+def expand_children(parents: DataFrame, parent_key: str, list_col: str, child_col: str) -> DataFrame:
+    """Child rows (``parent_key``, ``child_col``) from an array column, blanks dropped."""
+    return (parents.select(parent_key, F.explode(list_col).alias(child_col))
+            .filter(F.col(child_col).isNotNull() & (F.trim(F.col(child_col)) != "")))
+
+
+def upsert_rows(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Insert or replace by ``keys``; a key given twice in ``rows`` keeps one of its rows."""
+    fresh = rows.dropDuplicates(keys)
+    return table.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh.select(*table.columns))
+
+
+def delete_rows(parent: DataFrame, keys: DataFrame, key: str = "id",
+                children: dict[str, tuple[DataFrame, str]] | None = None,
+                blockers: dict[str, tuple[DataFrame, str]] | None = None
+                ) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """Delete parent rows by key with cascades, unless a blocking child row exists.
+
+    ``children`` maps a name to (table, foreign key) whose rows go with their
+    parent; ``blockers`` to (table, foreign key) whose rows forbid deleting
+    their parent (an employee with attendance).  Returns (surviving parents,
+    surviving children by name, refused keys).
+    """
+    wanted = keys.select(F.col(key).alias("_k")).distinct()
+    refused = wanted.filter(F.lit(False))
+    for table, fk in (blockers or {}).values():
+        refused = refused.unionByName(wanted.join(table.select(F.col(fk).alias("_k")), "_k", "left_semi"))
+    refused = refused.distinct()
+    doomed = wanted.join(refused, "_k", "left_anti")
+    kept = parent.join(doomed, parent[key] == doomed["_k"], "left_anti")
+    kids = {name: table.join(doomed, table[fk] == doomed["_k"], "left_anti")
+            for name, (table, fk) in (children or {}).items()}
+    return kept, kids, refused.withColumnRenamed("_k", key)
+
+
+def apply_review_actions(reviews: DataFrame, actions: DataFrame) -> DataFrame:
+    """Apply helpful votes, shop replies and approvals (``review_id, action, value, at``).
+
+    Votes add up, the latest reply wins, an approval marks the review
+    verified.  Actions on reviews that did not exist are ignored.
+    """
+    per = actions.groupBy("review_id").agg(
+        F.count_if(F.col("action") == "helpful").alias("_votes"),
+        F.max_by(F.when(F.col("action") == "reply", F.col("value")),
+                 F.when(F.col("action") == "reply", F.col("at"))).alias("_reply"),
+        F.max((F.col("action") == "approve").cast("int")).alias("_approved"))
+    r = reviews.join(per, reviews["id"] == per["review_id"], "left")
+    return r.select(*[
+        (F.coalesce(F.col("helpful_count"), F.lit(0)) + F.coalesce(F.col("_votes"), F.lit(0))).cast("int")
+        .alias(c) if c == "helpful_count" else
+        F.coalesce(F.col("_reply"), F.col("reply")).alias(c) if c == "reply" else
+        (F.coalesce(F.col("is_verified"), F.lit(False)) | (F.col("_approved") == 1)).alias(c)
+        if c == "is_verified" else F.col(c)
+        for c in reviews.columns])
