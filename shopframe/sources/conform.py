@@ -10,6 +10,8 @@ overwritten, so a rerun replaces them without duplicating rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,21 +60,29 @@ def conform(name: str, raw: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return good, bad
 
 
+def _ingest_one(spark: SparkSession, base: str, out: str, name: str) -> tuple:
+    raw = read_table(spark, base, name)
+    good, bad = conform(name, raw)
+    good.write.mode("overwrite").parquet(f"{out}/conformed/{name}")
+    written = spark.read.parquet(f"{out}/conformed/{name}").count()
+    quarantined = 0
+    if bad is not None:
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+        quarantined = spark.read.parquet(f"{out}/quarantine/{name}").count()
+    read = raw.count()
+    return name, read, written, quarantined, read - written - quarantined
+
+
 def ingest_shop_tables(spark: SparkSession, base: str, out: str,
-                       tables: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
-    """Write conformed and quarantine tables under ``out``; return per-table counts."""
-    rows = []
-    for name in tables:
-        raw = read_table(spark, base, name)
-        good, bad = conform(name, raw)
-        good.write.mode("overwrite").parquet(f"{out}/conformed/{name}")
-        written = spark.read.parquet(f"{out}/conformed/{name}").count()
-        quarantined = 0
-        if bad is not None:
-            bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-            quarantined = spark.read.parquet(f"{out}/quarantine/{name}").count()
-        read = raw.count()
-        rows.append((name, read, written, quarantined, read - written - quarantined))
+                       tables: tuple[str, ...] = SHOP_TABLES, parallel_tables: int = 4) -> DataFrame:
+    """Write conformed and quarantine tables under ``out``; return per-table counts.
+
+    Tables are independent, so up to ``parallel_tables`` of them are loaded
+    as concurrent Spark jobs; small dimension tables then do not leave the
+    cluster idle while they run.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        rows = list(pool.map(lambda name: _ingest_one(spark, base, out, name), tables))
     return spark.createDataFrame(
         rows, "table_name string, rows_read long, rows_written long, rows_quarantined long, "
               "rows_deduplicated long")
