@@ -34,18 +34,24 @@ def product_export_rows(products: DataFrame) -> DataFrame:
 
 
 def write_product_export(rows: DataFrame, folder: str, export_date: dt.date) -> str:
-    """CSV with a header into ``folder/products_<dd-MM-yyyy>``; returns the path."""
+    """CSV with a header into ``folder/products_<dd-MM-yyyy>``; returns the path.
+
+    An existing export folder is never replaced: the write fails instead.
+    """
     path = f"{folder}/products_{export_date.strftime('%d-%m-%Y')}"
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def write_attendance_export(rows: DataFrame, folder: str) -> str:
-    """CSV with a header, partitioned by month, rows sorted by date then user."""
+    """CSV with a header, partitioned by month, rows sorted by date then user.
+
+    An existing export folder is never replaced: the write fails instead.
+    """
     path = f"{folder}/attendance"
     (rows.withColumn("month", F.substring("date", 1, 7))
      .orderBy("date", "user_id")
-     .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("month").csv(path))
+     .write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("month").csv(path))
     return path
 
 
