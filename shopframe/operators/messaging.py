@@ -172,8 +172,10 @@ def prompt_tag(prompt: str) -> str:
 
 def rules_from_text(texts: DataFrame, prompt: str = DEFAULT_PROMPT) -> DataFrame:
     """Split texts (``source_id``, ``text``) into cleaned lines tagged by the prompt's topic."""
+    # Trimming removes any Unicode white space, so Windows line ends leave no '\r'.
     pieces = F.transform(F.split(F.col("text"), "\n"),
-                         lambda x: F.trim(F.regexp_replace(x, r"^[-–•🔹]*\s*", "")))
+                         lambda x: F.regexp_replace(F.regexp_replace(x, r"(?U)^[-–•🔹]*\s*", ""),
+                                                    r"(?U)^\s+|\s+$", ""))
     kept = F.filter(pieces, lambda x: x != "")
     return (texts.select("source_id", F.posexplode(kept).alias("pos", "line"))
             .select("source_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line",

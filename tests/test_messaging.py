@@ -75,3 +75,10 @@ def test_rules_from_text_cleans_bullets_and_tags_by_prompt(spark):
     assert [(r.line_no, r.line, r.tag) for r in rows] == [
         (1, "Phí ship 20k", "giá"), (2, "Miễn phí từ 500k", "giá"), (3, "Giao nhanh", "giá")]
     assert T.prompt_tag("đổi hàng") == "đổi trả" and T.prompt_tag("xin chào") == "chung"
+
+
+def test_rules_from_text_trims_any_white_space(spark):
+    # Bullets are stripped only at the very start of a line, before trimming.
+    texts = spark.createDataFrame([(1, "• Giao nhanh\r\n\t- Đổi trả 7 ngày  \r\n")], "source_id long, text string")
+    rows = T.rules_from_text(texts, "đổi hàng").collect()
+    assert [(r.line_no, r.line, r.tag) for r in rows] == [(1, "Giao nhanh", "đổi trả"), (2, "- Đổi trả 7 ngày", "đổi trả")]
