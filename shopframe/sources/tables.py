@@ -9,6 +9,7 @@ format Spark reads (CSV, JSON, ORC) works through ``fmt``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -92,3 +93,29 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name, self.fmt)
         return self._cache[name]
+
+
+def read_table_jdbc(spark: SparkSession, url: str, name: str, partition_column: str = "id",
+                    lower_bound: int = 0, upper_bound: int = 0, num_partitions: int = 1,
+                    properties: dict | None = None, table: str | None = None) -> DataFrame:
+    """Scan one shop table from the operational database, split into ranges of ``partition_column``.
+
+    Each of ``num_partitions`` tasks reads one key range in its own
+    connection; columns are then cast to the declared schema so the result
+    matches the Parquet readers.  ``table`` is the database's table name when
+    it differs from ``name``.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table or name)
+    if num_partitions > 1:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                  .option("numPartitions", num_partitions))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    present = {c.lower(): c for c in raw.columns}
+    cols = []
+    for field in SCHEMAS[name].fields:
+        src = present.get(field.name.lower())
+        cols.append(raw[src].try_cast(field.dataType) if src else F.lit(None).cast(field.dataType))
+    return raw.select(*[c.alias(f.name) for c, f in zip(cols, SCHEMAS[name].fields)])
