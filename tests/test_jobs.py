@@ -123,3 +123,17 @@ def test_checkout_writes_its_outputs_and_resumes(spark, sf001):
     assert again == first
     closing = spark.read.parquet(f"{out}/closing_stock")
     assert closing.filter("closing_stock < 0").count() == 0
+
+
+def test_closing_payroll_again_replaces_salary_rows(spark, sf001):
+    from shopframe.operators import workforce as H
+    from shopframe.plans.tables import close_payroll
+
+    attendance = H.attendance_from_punches(Tables(spark, sf001).punches)
+    salaries = os.path.join(tempfile.mkdtemp(prefix="shopframe-salaries-"), "salaries")
+    june = spark.createDataFrame([(2025, 6)], "year int, month int")
+    first = close_payroll(spark, attendance, salaries)
+    again = close_payroll(spark, attendance, salaries, june)
+    keys = ["user_id", "year", "month"]
+    assert again.count() == first.count() == first.select(*keys).distinct().count()
+    assert again.exceptAll(first).count() == 0
