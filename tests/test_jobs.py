@@ -137,3 +137,19 @@ def test_closing_payroll_again_replaces_salary_rows(spark, sf001):
     keys = ["user_id", "year", "month"]
     assert again.count() == first.count() == first.select(*keys).distinct().count()
     assert again.exceptAll(first).count() == 0
+
+
+def test_fact_rerun_picks_up_changed_days_only(spark, sf001):
+    from shopframe.sources.tables import read_table
+
+    table = os.path.join(tempfile.mkdtemp(prefix="shopframe-facts-"), "facts")
+    before = {r.day: tuple(r) for r in tables.refresh_daily_sales_facts(spark, sf001, table).collect()}
+    changed = tempfile.mkdtemp(prefix="shopframe-base-")
+    gone = dt.date(2025, 3, 11)
+    orders = read_table(spark, sf001, "shop_orders")
+    orders.filter(F.to_date("created_at") != F.lit(gone)).write.parquet(f"{changed}/shop_orders.parquet")
+    read_table(spark, sf001, "order_lines").write.parquet(f"{changed}/order_lines.parquet")
+    after = {r.day: tuple(r) for r in
+             tables.refresh_daily_sales_facts(spark, changed, table, "2025-03-10", "2025-03-13").collect()}
+    assert gone in before and gone not in after
+    assert {d: v for d, v in before.items() if d != gone} == after
