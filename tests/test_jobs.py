@@ -153,3 +153,15 @@ def test_fact_rerun_picks_up_changed_days_only(spark, sf001):
              tables.refresh_daily_sales_facts(spark, changed, table, "2025-03-10", "2025-03-13").collect()}
     assert gone in before and gone not in after
     assert {d: v for d, v in before.items() if d != gone} == after
+
+
+def test_ingest_rerun_replaces_outputs(spark, sf001):
+    from shopframe.sources import conform
+
+    out = tempfile.mkdtemp(prefix="shopframe-ingest-")
+    first = {r.table_name: tuple(r) for r in conform.ingest_shop_tables(spark, sf001, out, ("punches", "reviews"))
+             .collect()}
+    again = {r.table_name: tuple(r) for r in conform.ingest_shop_tables(spark, sf001, out, ("punches", "reviews"))
+             .collect()}
+    assert first == again
+    assert spark.read.parquet(f"{out}/conformed/punches").count() == first["punches"][2]
