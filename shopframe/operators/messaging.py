@@ -132,10 +132,16 @@ def mentioned_products(messages: DataFrame, products: DataFrame, k: int = GRAM)
 
 
 def auto_reply(messages: DataFrame, rules: DataFrame, products: DataFrame) -> DataFrame:
-    """Bot answer per customer message: keyword rule, else mentioned product, else apology."""
+    """Bot answer per customer message: keyword rule, else mentioned product, else apology.
+
+    The rule winners are joined to the questions once; both the unmatched
+    questions and the final answer derive from that same join, so Spark
+    reuses its shuffle instead of matching the rules twice.
+    """
     q = customer_questions(messages)
     ruled = match_reply_rules(q, rules)
-    unmatched = q.join(ruled.select(F.col("message_id").alias("id")), "id", "left_anti")
+    with_rule = q.select(F.col("id").alias("message_id"), "content").join(ruled, "message_id", "left")
+    unmatched = with_rule.filter(F.col("rule_id").isNull()).select(F.col("message_id").alias("id"), "content")
     prod = mentioned_products(unmatched, products)
     info = products.select(F.col("id").alias("product_id"), "name", "slug", "image")
     prod = prod.join(info, "product_id").select(
@@ -143,8 +149,7 @@ def auto_reply(messages: DataFrame, rules: DataFrame, products: DataFrame) -> Da
         F.concat(F.lit("Bạn có thể tham khảo sản phẩm "), F.col("name"), F.lit(": /products/"),
                  F.coalesce(F.col("slug"), F.lit("")), F.lit(" (ảnh: "),
                  F.coalesce(F.col("image"), F.lit("")), F.lit(")")).alias("p_reply"))
-    base = q.select(F.col("id").alias("message_id"))
-    out = base.join(ruled, "message_id", "left").join(prod, "message_id", "left")
+    out = with_rule.join(prod, "message_id", "left")
     source = (F.when(F.col("rule_id").isNotNull(), "rule")
               .when(F.col("product_id").isNotNull(), "product").otherwise("fallback"))
     return out.select(
