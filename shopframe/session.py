@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,3 +54,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    Later steps then start from the files, whatever executor is lost, and
+    Spark knows the table's true size when it picks a join.
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a narrow, stored ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    Above that Spark joins it by shuffling; the result is the same.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
