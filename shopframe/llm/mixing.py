@@ -99,7 +99,8 @@ def whole_copies(sizes: DataFrame, tilts: DataFrame, passes: int = 6) -> DataFra
     largest documents that fit into the difference, a few times over.
     """
     at = broadcast_if_small(tilts.withColumnRenamed("source", "s"))
-    expected = F.col("n") * F.coalesce(rate(F.col("size"), F.col("mean"), F.col("tilt")), F.lit(float(MAX_COPIES)))
+    expected = F.col("n") * F.when(F.col("tilt").isNull(), float(MAX_COPIES)).otherwise(
+        rate(F.col("size"), F.col("mean"), F.col("tilt")))
     upto = F.sum("expected").over(W.partitionBy("source").orderBy(F.desc("size")))
     rounded = (F.floor(upto + 0.5) - F.floor(upto - F.col("expected") + 0.5))
     copies = sizes.join(at, F.col("source").eqNullSafe(F.col("s"))).drop("s").withColumn("expected", expected).withColumn(

@@ -13,7 +13,7 @@ share their labels.  A template is blocked if its smoothed share reaches ``MIN_B
 
 Defined cases: a null address or one without ``://`` has an empty host and path, which form a
 host of their own; paths deeper than ``DEPTH`` segments are judged by their first ones;
-without any label everything is allowed; repeated rows are judged alike.  Other columns are not read.
+a host without labels is allowed; repeated rows are judged alike.  Other columns are not read.
 """
 
 from __future__ import annotations
@@ -78,7 +78,8 @@ def blocked_shares(templates: DataFrame) -> DataFrame:
     nodes = cut_lineage(templates.select("host", "labelled", "blocked", F.explode(F.transform(
         depths, lambda d: F.slice("template", 1, d))).alias("node")).groupBy("host", "node").agg(
         F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
-    total = templates.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("share"))
+    everywhere = F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))
+    total = templates.agg(F.least(everywhere, F.lit(0.5)).alias("share"))  # never enough to block a host without labels
 
     def smoothed(labelled: Column, blocked: Column) -> Column:
         return (blocked + PRIOR_LABELS * F.col("share")) / (labelled + PRIOR_LABELS)
