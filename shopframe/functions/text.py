@@ -139,7 +139,7 @@ def slugify(c: Column | str) -> Column:
 
 def format_vnd(c: Column | str) -> Column:
     """Money as Vietnamese text: '.' groups thousands, ',' marks decimals."""
-    return F.translate(F.format_number(col_(c), 0), ",.", ".,")
+    return F.regexp_replace(F.translate(F.format_number(col_(c), 2), ",.", ".,"), ",00$", "")
 
 
 def clean_text(c: Column | str) -> Column:

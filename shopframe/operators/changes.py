@@ -392,9 +392,11 @@ def expand_children(parents: DataFrame, parent_key: str, list_col: str, child_co
             .filter(F.col(child_col).isNotNull() & (F.trim(F.col(child_col)) != "")))
 
 
-def upsert_rows(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Insert or replace by ``keys``; a key given twice in ``rows`` keeps one of its rows."""
-    fresh = rows.dropDuplicates(keys)
+def upsert_rows(table: DataFrame, rows: DataFrame, keys: list[str], order: str | None = None) -> DataFrame:
+    """Insert or replace by ``keys``; a key given twice keeps its last row by column ``order``, else by position."""
+    last = Window.partitionBy(*keys).orderBy(F.desc("_at"))
+    fresh = (rows.withColumn("_at", F.col(order) if order else F.monotonically_increasing_id())
+             .withColumn("_n", F.row_number().over(last)).filter("_n = 1"))
     return table.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh.select(*table.columns))
 
 

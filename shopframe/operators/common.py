@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopframe.session import cut_lineage
+
 
 def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based rank.
@@ -19,18 +21,19 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str = "rank") ->
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                partitions: int | None = None, with_total: str | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """1-based rank of every row in ``order`` without a single-task window.
 
     Rows are range-partitioned on the sort key, numbered within their
     partition, and shifted by the row counts of all earlier partitions (a
     table with one row per partition).  ``order`` must be a total order.
-    ``with_total`` names an optional column holding the number of rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_part", F.spark_partition_id()))
+    # Range boundaries come from a sample that each run of the plan draws anew; the rows and
+    # the counts must see the same ones, so the partitioned rows are stored once.
+    ranged = cut_lineage(df.repartitionByRange(n, *order)
+                         .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -38,8 +41,6 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset")]
-    if with_total:
-        offset_cols.append(F.sum("_n").over(Window.partitionBy()).cast("long").alias(with_total))
     # One row per partition: a broadcast whose size is bounded by the partition count.
     offsets = sizes.select(*offset_cols)
     return (local.join(F.broadcast(offsets), "_part")
@@ -71,13 +72,14 @@ def paginate(df: DataFrame, order: list[Column], page: int, size: int,
              rank_col: str = "rank", total_col: str = "total") -> DataFrame:
     """Rows of one page of ``df`` in ``order``, with the match count on every row.
 
-    Ranks come from ``global_rank``; the match count is the sum of the
-    per-partition row counts it already computes, so no extra pass and no
-    single-task window is needed.
+    Only the page's rows meet in one task: each partition hands over the rows
+    it has up to the end of the page.  ``order`` must be a total order.
     """
     lo, hi = page_bounds(page, size)
-    ranked = global_rank(df, order, rank_col, with_total=total_col)
-    return ranked.filter((F.col(rank_col) >= lo) & (F.col(rank_col) <= hi))
+    rows = df.orderBy(*order).offset(lo - 1).limit(hi - lo + 1)
+    rank = F.row_number().over(Window.orderBy(*order)) + (lo - 1)
+    total = df.agg(F.count(F.lit(1)).cast("long").alias(total_col))  # one row
+    return rows.withColumn(rank_col, rank.cast("long")).crossJoin(F.broadcast(total))
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,

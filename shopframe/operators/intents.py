@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopframe.functions.text import fold, format_vnd
 from shopframe.operators import reports as R
-from shopframe.operators.common import top_n
 
 THRESHOLD = 0.5
 NO_INTENT = "None"
@@ -53,7 +52,7 @@ def train(examples: DataFrame, reg: float = 0.01, max_iter: int = 100) -> Pipeli
     data = examples.select(question_text("text").alias("q"), "intent")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="q", outputCol="tokens", pattern=TOKEN_SPLIT, toLowercase=False),
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0),
+        HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=1 << 15),
         StringIndexer(inputCol="intent", outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            elasticNetParam=0.0, maxIter=max_iter, family="multinomial"),
@@ -107,15 +106,13 @@ def held_out_report(examples: DataFrame, model: PipelineModel,
 # Assistant replies.  Report intents are answered from the report jobs; the
 # small-talk ones from the answer stored with the training examples, or a
 # default; anything else gets the help text.
-HELP_TEXT = ("Mình chưa hiểu ý bạn. Bạn có thể thử:\n- \"doanh thu hôm nay\"\n"
-             "- \"đơn hàng trong tuần này\"\n- \"top sản phẩm bán chạy\"\n"
-             "- \"sản phẩm nào sắp hết hàng\"")
+HELP_TEXT = ("Câu này nằm ngoài những gì trợ lý tra cứu được. Trợ lý trả lời về doanh thu và số đơn theo ngày, "
+             "tuần, tháng, mặt hàng được mua nhiều, mặt hàng cần nhập thêm và tài khoản mới mở.")
 SMALLTALK_DEFAULTS = {
-    "smalltalk.greet": "Xin chào! Mình có thể giúp gì cho bạn?",
-    "smalltalk.thanks": "Không có gì, rất vui được giúp bạn!",
-    "smalltalk.bye": "Tạm biệt, hẹn gặp lại!",
+    "smalltalk.greet": "Trợ lý cửa hàng đây, anh chị cần xem số liệu nào?",
+    "smalltalk.thanks": "Cần thêm số liệu, anh chị cứ nhắn tiếp.",
+    "smalltalk.bye": "Chúc anh chị một ngày buôn bán thuận lợi.",
 }
-LIST_SHOWN = 10
 
 
 def intent_answers(examples: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame,
@@ -128,41 +125,40 @@ def intent_answers(examples: DataFrame, orders: DataFrame, lines: DataFrame, pro
 
     metrics = m.select(F.explode(F.array(
         pair("report.revenue.today",
-             F.concat(F.lit("Doanh thu hôm nay: "), format_vnd("revenue_today"), F.lit(" VND"))),
+             F.concat(F.lit("Từ đầu ngày, cửa hàng bán được "), format_vnd("revenue_today"), F.lit(" đồng."))),
         pair("report.revenue.month",
-             F.concat(F.lit("Doanh thu tháng này: "), format_vnd("revenue_month"), F.lit(" VND"))),
+             F.concat(F.lit("Từ đầu tháng, cửa hàng bán được "), format_vnd("revenue_month"), F.lit(" đồng."))),
         pair("report.orders.today",
-             F.concat(F.lit("Số đơn hàng hôm nay: "), F.col("orders_today").cast("string"))),
+             F.concat(F.lit("Đơn nhận từ đầu ngày: "), F.col("orders_today").cast("string"))),
         pair("report.orders.week",
-             F.concat(F.lit("Số đơn hàng tuần này: "), F.col("orders_week").cast("string"))),
+             F.concat(F.lit("Đơn nhận từ thứ Hai: "), F.col("orders_week").cast("string"))),
     )).alias("a")).select("a.*")
     top = R.best_sellers(lines, products, 5).agg(F.array_join(F.array_sort(F.collect_list(F.struct(
-        "rank", F.concat(F.col("rank").cast("string"), F.lit(". "), F.col("name"), F.lit(" - "),
-                         F.col("units").cast("string"), F.lit(" cái")).alias("t"))))
+        "rank", F.concat(F.lit("#"), F.col("rank").cast("string"), F.lit(" "), F.col("name"), F.lit(" (đã bán "),
+                         F.col("units").cast("string"), F.lit(")")).alias("t"))))
         .getField("t"), "\n").alias("t"))
     top = top.select(F.lit("report.topProducts").alias("intent"),
-                     F.when(F.col("t") == "", "Chưa có dữ liệu bán hàng.")
-                     .otherwise(F.concat(F.lit("Top sản phẩm bán chạy:\n"), F.col("t"))).alias("answer"))
+                     F.when(F.col("t") == "", "Chưa ghi nhận đơn nào có hàng.")
+                     .otherwise(F.concat(F.lit("Khách mua nhiều nhất:\n"), F.col("t"))).alias("answer"))
     low = R.low_stock(products, 30)
-    low_text = low.filter(F.col("rank") <= LIST_SHOWN).agg(
+    low_text = low.agg(
         F.array_join(F.array_sort(F.collect_list(F.struct(
-            "rank", F.concat(F.lit("- "), F.col("name"), F.lit(": còn "), F.col("stock").cast("string"))
+            "rank", F.concat(F.col("name"), F.lit(" (tồn "), F.col("stock").cast("string"), F.lit(")"))
             .alias("t")))).getField("t"), "\n").alias("t"))
     low_count = low.agg(F.count(F.lit(1)).alias("n"))
     low = low_text.select(F.lit("report.lowStock").alias("intent"), F.col("t").alias("t"),
                           low_count.select("n").scalar().alias("n"))
-    low = low.select("intent", F.when(F.col("n") == 0, "Không có sản phẩm nào sắp hết hàng.").otherwise(
-        F.concat(F.lit("Sản phẩm sắp hết hàng ("), F.col("n").cast("string"), F.lit("):\n"), F.col("t")))
+    low = low.select("intent", F.when(F.col("n") == 0, "Mọi mặt hàng đều đủ tồn kho.").otherwise(
+        F.concat(F.col("n").cast("string"), F.lit(" mặt hàng cần nhập thêm:\n"), F.col("t")))
         .alias("answer"))
     fresh = R.new_customers(customers, as_of, 7)
-    fresh_ranked = top_n(fresh, LIST_SHOWN, [F.col("created_at").desc(), F.col("id").desc()])
-    fresh_text = fresh_ranked.agg(F.array_join(F.array_sort(F.collect_list(F.struct(
-        "rank", F.concat(F.lit("- "), F.col("full_name"), F.lit(" ("), F.col("email"), F.lit(")"))
-        .alias("t")))).getField("t"), "\n").alias("t"))
+    fresh_text = fresh.agg(F.array_join(F.reverse(F.array_sort(F.collect_list(F.struct(
+        "created_at", "id", F.concat(F.col("full_name"), F.lit(" <"), F.col("email"), F.lit(">"))
+        .alias("t"))))).getField("t"), "\n").alias("t"))
     fresh_n = fresh.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     fresh = fresh_text.select(F.lit("report.newCustomers").alias("intent"), F.when(
-        fresh_n == 0, "Không có khách hàng mới trong tuần này.").otherwise(
-        F.concat(F.lit("Khách hàng mới ("), fresh_n.cast("string"), F.lit("):\n"), F.col("t"))).alias("answer"))
+        fresh_n == 0, "Bảy ngày qua chưa ai mở tài khoản.").otherwise(
+        F.concat(fresh_n.cast("string"), F.lit(" người mở tài khoản trong bảy ngày qua:\n"), F.col("t"))).alias("answer"))
     stored = (examples.filter(F.col("answer").isNotNull() & (F.trim("answer") != ""))
               .groupBy("intent", "answer").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("intent").agg(F.max_by("answer", F.struct("n", F.col("answer"))).alias("answer")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopframe.operators import catalog as C
 from shopframe.operators import orders as O
 from shopframe.operators import reviews as V
+from shopframe.plans.outputs import materialize, run_folder
 from shopframe.sources.tables import Tables
 
 
@@ -81,12 +82,14 @@ def customer_purchases(spark: SparkSession, base: str) -> DataFrame:
     return O.customer_purchases(t.customers, t.shop_orders, t.order_lines, t.products)
 
 
-def campaign_audience(spark: SparkSession, base: str, code: str | None = None) -> DataFrame:
+def campaign_audience(spark: SparkSession, base: str, code: str | None = None,
+                      run_id: str | None = None) -> DataFrame:
     """Outbox for ``code``; by default the first coupon code whose flag reads as 0."""
     t = Tables(spark, base)
     if code is None:
         code = _first_zero_flag_code(t.coupons)
-    return O.campaign_audience(t.customers, t.coupons, code)
+    out = run_folder(spark, "campaign_audience", run_id)
+    return materialize(O.campaign_audience(t.customers, t.coupons, code), f"{out}/outbox")
 
 
 def _first_zero_flag_code(coupons: DataFrame) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.operators import messaging as T
+from shopframe.plans.outputs import materialize, run_folder
 from shopframe.sources.tables import Tables
 
 
@@ -35,6 +36,8 @@ def rules_from_text(spark: SparkSession, base: str, prompt: str = T.DEFAULT_PROM
     return T.rules_from_text(T.admin_texts(Tables(spark, base).chat_messages), prompt)
 
 
-def mark_messages_read(spark: SparkSession, base: str) -> DataFrame:
+def mark_messages_read(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Write the next messages snapshot and return it."""
     m = Tables(spark, base).chat_messages
-    return T.mark_messages_read(m, T.admin_read_actions(m))
+    out = run_folder(spark, "mark_messages_read", run_id)
+    return materialize(T.mark_messages_read(m, T.admin_read_actions(m)), f"{out}/messages")

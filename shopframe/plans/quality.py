@@ -11,10 +11,14 @@ from shopframe.sources.tables import Tables
 
 
 def ingest_shop_tables(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
-    """Conformed and quarantine tables in a run folder; per-table counts."""
+    """Conformed and quarantine tables in a run folder; per-table counts.
+
+    A rerun loads the source anew and replaces the tables and their counts.
+    """
     out = run_folder(spark, "ingest_shop_tables", run_id)
     counts = conform.ingest_shop_tables(spark, base, out)
-    return materialize(counts, f"{out}/counts")
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/counts")
 
 
 def data_quality_report(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopframe.operators import notifications as N
 from shopframe.operators import reports as R
 from shopframe.operators import workforce as H
-from shopframe.plans.outputs import materialize, path_exists, run_folder
+from shopframe.plans.outputs import is_complete, materialize, path_exists, run_folder
 from shopframe.sources import exports as X
 from shopframe.session import cut_lineage
 from shopframe.sources.tables import Tables
@@ -33,17 +33,20 @@ def refresh_daily_sales_facts(spark: SparkSession, base: str, table: str, start=
     fresh = R.daily_sales_facts(t.shop_orders, t.order_lines, start, end_exclusive)
     fresh = fresh.withColumn("month", F.date_format("day", "yyyy-MM"))
     if (start is not None or end_exclusive is not None) and path_exists(spark, table):
-        months = fresh.select("month").distinct()
         rerun = F.lit(True)
         if start is not None:
             rerun = rerun & (F.col("day") >= F.lit(str(start)).cast("date"))
         if end_exclusive is not None:
             rerun = rerun & (F.col("day") < F.lit(str(end_exclusive)).cast("date"))
-        kept = spark.read.parquet(table).join(months, "month", "left_semi").filter(~rerun)
-        fresh = cut_lineage(fresh.unionByName(kept.select(*fresh.columns)))
+        old = spark.read.parquet(table).select(*fresh.columns)
+        months = old.filter(rerun).select("month").union(fresh.select("month")).distinct()
+        kept = old.join(months, "month", "left_semi").filter(~rerun)
+        # A row without a day stands for each touched month, so that one left without orders is overwritten too.
+        empty = months.select(*(F.col(c) if c == "month" else F.lit(None).cast(t).alias(c) for c, t in fresh.dtypes))
+        fresh = cut_lineage(fresh.unionByName(kept).unionByName(empty))
     (fresh.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table))
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
+    return spark.read.parquet(table).filter("day IS NOT NULL").select(*FACT_COLUMNS)
 
 
 def daily_sales_facts(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
@@ -55,15 +58,19 @@ def product_export(spark: SparkSession, base: str, export_date: dt.date | None =
                    run_id: str | None = None) -> DataFrame:
     """Catalog as CSV in a folder stamped with the export date; returns the exported rows."""
     rows = X.product_export_rows(Tables(spark, base).products)
+    date = export_date or dt.date.today()
     folder = run_folder(spark, "product_export", run_id)
-    X.write_product_export(rows, folder, export_date or dt.date.today())
+    if not is_complete(spark, X.product_export_path(folder, date)):
+        X.write_product_export(rows, folder, date)
     return rows
 
 
 def attendance_export(spark: SparkSession, base: str, month: str = "2025-06",
                       run_id: str | None = None) -> DataFrame:
     rows = H.attendance_export_rows(H.attendance_from_punches(Tables(spark, base).punches), month)
-    X.write_attendance_export(rows, run_folder(spark, "attendance_export", run_id))
+    folder = run_folder(spark, "attendance_export", run_id)
+    if not is_complete(spark, f"{folder}/attendance"):
+        X.write_attendance_export(rows, folder)
     return rows
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.operators import workforce as H
+from shopframe.plans.outputs import materialize, run_folder
 from shopframe.sources.tables import Tables
 
 
@@ -12,8 +13,11 @@ def _attendance(spark: SparkSession, base: str) -> DataFrame:
     return H.attendance_from_punches(Tables(spark, base).punches)
 
 
-def attendance_from_punches(spark: SparkSession, base: str) -> DataFrame:
-    return _attendance(spark, base)
+def attendance_from_punches(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Write the attendance table and the rejected check-outs; returns the attendance."""
+    out = run_folder(spark, "attendance_from_punches", run_id)
+    materialize(H.rejected_checkouts(Tables(spark, base).punches), f"{out}/rejected_checkouts")
+    return materialize(_attendance(spark, base), f"{out}/attendance")
 
 
 def attendance_by_day(spark: SparkSession, base: str, day="2025-06-02", user_ids=None,

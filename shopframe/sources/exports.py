@@ -33,12 +33,16 @@ def product_export_rows(products: DataFrame) -> DataFrame:
         day("created_at").alias("created"), day("updated_at").alias("updated"))
 
 
+def product_export_path(folder: str, export_date: dt.date) -> str:
+    return f"{folder}/products_{export_date.strftime('%d-%m-%Y')}"
+
+
 def write_product_export(rows: DataFrame, folder: str, export_date: dt.date) -> str:
     """CSV with a header into ``folder/products_<dd-MM-yyyy>``; returns the path.
 
     An existing export folder is never replaced: the write fails instead.
     """
-    path = f"{folder}/products_{export_date.strftime('%d-%m-%Y')}"
+    path = product_export_path(folder, export_date)
     rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
