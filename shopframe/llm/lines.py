@@ -88,7 +88,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     lines = stored(docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
         split, f"key {kind}, at long, line long, words long"), "lines")
-    first = lines.groupBy("line").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    # Stored, so that the join deals out both sides anew and Spark can split a line that very many documents have.
+    first = stored(lines.groupBy("line").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).filter(
+        "n > 1").select("line", "first"), "lines")
     shared = lines.join(first, "line").filter("key <> first.key")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
