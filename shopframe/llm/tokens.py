@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -35,8 +37,12 @@ from tokenizers import Tokenizer
 from shopframe.session import job_dir
 
 END_ID = 1
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 600_000
 DOCS_AT_ONCE = 250
+LATIN_END = "\u0250"
+#: Byte-level BPE writes printable bytes as themselves and numbers the others from 256 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
@@ -59,16 +65,23 @@ class WordEncoder:
         self.known.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(words, found, strict=True))
 
     def _learn(self, words: set[bytes]) -> None:
-        """Letters A to Z need none of the tokenizer's normalising and splitting; the rest takes the long way."""
-        ends = {w: w.rstrip(b".,") for w in words}
-        plain = [w for w, core in ends.items() if core.isalpha()]
-        marks = {w[len(ends[w]):] for w in plain} - self.known.keys() - {b""}
-        self._encode([*marks, *(w for w, core in ends.items() if not core.isalpha())])
+        """Latin letters need none of the tokenizer's splitting, so the model takes them directly."""
+        plain, other = [], []
+        for w in words:
+            core = w.rstrip(b".,")
+            lower = core.decode().lower()
+            fits = lower.isalpha() and max(lower) < LATIN_END and is_normalized("NFC", core.decode())
+            (plain if fits else other).append((w, w[len(core):], lower))
+        marks = {mark for _, mark, _ in plain} - self.known.keys() - {b""}
+        self._encode([*marks, *(w for w, _, _ in other)])
         self.known[b""] = b""
-        for w in plain:
-            core = ends[w]
-            ids = [t.id for t in self.model.tokenize(core.lower().decode())]
-            self.known[w] = np.array(ids, "<i4").tobytes() + self.known[w[len(core):]]
+        for w, mark, lower in plain:
+            bare = lower.encode()
+            ids = self.known.get(bare)
+            if ids is None:
+                symbols = bare.decode("latin-1").translate(BYTE_SYMBOLS)
+                ids = self.known[bare] = array("i", [t.id for t in self.model.tokenize(symbols)]).tobytes()
+            self.known[w] = ids + self.known[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode().split() for t in texts]
