@@ -52,7 +52,7 @@ def train(examples: DataFrame, reg: float = 0.01, max_iter: int = 100) -> Pipeli
     data = examples.select(question_text("text").alias("q"), "intent")
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="q", outputCol="tokens", pattern=TOKEN_SPLIT, toLowercase=False),
-        HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=1 << 15),
+        HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=1 << 13),
         StringIndexer(inputCol="intent", outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                            elasticNetParam=0.0, maxIter=max_iter, family="multinomial"),
