@@ -22,23 +22,16 @@ Plan:
 4. The prefix sums run per ``(product, day)`` chunk plus a per-product
    offset from a small table of chunk totals, so a best seller's lines are
    spread over many tasks instead of one.
-5. Once the undecided contended lines number at most ``tail_limit`` -- a
-   bound checked with a count -- they are finished exactly by one
-   sequential pass in a single pandas task, seeded with each line's ``lo``.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopframe.functions.text import leading_int
 from shopframe.session import cut_lineage
 
-TAIL_LIMIT = 200_000
 REASONS = ("no_lines", "bad_quantity", "unknown_product", "out_of_stock")
 
 
@@ -84,38 +77,7 @@ def _prefix_sums(lines: DataFrame) -> DataFrame:
             .drop("_qa", "_qu", "_lo", "_hi", "_oa", "_ou"))
 
 
-_TAIL_SCHEMA = T.StructType([T.StructField("order_id", T.LongType()),
-                             T.StructField("accepted", T.BooleanType())])
-
-
-def _finish_sequentially(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay the remaining undecided orders in arrival order (one bounded task).
-
-    Works on plain arrays: rows sorted by arrival, one pass, with the stock
-    taken by orders accepted in this pass added to each line's ``lo``.
-    """
-    order = np.lexsort((pdf["order_id"].to_numpy(), pdf["created_at"].to_numpy()))
-    oid = pdf["order_id"].to_numpy()[order]
-    pid = pdf["product_id"].to_numpy()[order].tolist()
-    need = (pdf["lo"].to_numpy() + pdf["qty"].to_numpy())[order].tolist()
-    stock = pdf["stock"].to_numpy()[order].tolist()
-    qty = pdf["qty"].to_numpy()[order].tolist()
-    starts = np.flatnonzero(np.r_[True, oid[1:] != oid[:-1]]).tolist() + [len(oid)]
-    extra: dict[int, int] = {}
-    ids, verdicts = [], []
-    for a, b in zip(starts[:-1], starts[1:]):
-        fits = all(need[i] + extra.get(pid[i], 0) <= stock[i] for i in range(a, b))
-        if fits:
-            for i in range(a, b):
-                extra[pid[i]] = extra.get(pid[i], 0) + qty[i]
-        ids.append(int(oid[a]))
-        verdicts.append(fits)
-    return pd.DataFrame({"order_id": pd.Series(ids, dtype="int64"),
-                         "accepted": pd.Series(verdicts, dtype="bool")})
-
-
-def allocate(orders: DataFrame, lines: DataFrame, products: DataFrame,
-             tail_limit: int = TAIL_LIMIT) -> DataFrame:
+def allocate(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Decision per order: ``order_id, created_at, accepted, reason``."""
     checks = order_checks(orders, lines, products)
     stock = opening_stock(products)
@@ -127,37 +89,20 @@ def allocate(orders: DataFrame, lines: DataFrame, products: DataFrame,
     totals = demand.groupBy("product_id").agg(F.sum("qty").alias("_total"))
     contended = totals.join(stock, "product_id").filter(F.col("_total") > F.col("stock")) \
         .select("product_id")
-    work = cut_lineage(demand.join(contended, "product_id")
-                       .withColumn("day", F.to_date("created_at"))
-                       .select("order_id", "created_at", "day", "product_id", "qty", "stock"))
-    state = cut_lineage(work.select("order_id").distinct().withColumn("state", F.lit("U")))
-    tail = None
-    while True:
-        live = work.join(state.filter(F.col("state") != "R"), "order_id")
-        sums = _prefix_sums(live).filter(F.col("state") == "U")
-        sums = cut_lineage(sums)
-        left = sums.count()
-        if left == 0:
-            break
-        if left <= tail_limit:
-            tail = (sums.select("order_id", "created_at", "product_id", "qty", "stock", "lo")
-                    .withColumn("_all", F.lit(0))
-                    .groupBy("_all").applyInPandas(
-                        lambda pdf: _finish_sequentially(pdf.drop(columns=["_all"])), _TAIL_SCHEMA))
-            break
-        verdict = sums.groupBy("order_id").agg(
-            F.max((F.col("lo") + F.col("qty") > F.col("stock")).cast("int")).alias("_fail"),
-            F.min((F.col("hi") + F.col("qty") <= F.col("stock")).cast("int")).alias("_sure"))
-        decided = verdict.select(
-            "order_id", F.when(F.col("_fail") == 1, "R").when(F.col("_sure") == 1, "A").alias("_new"))
-        state = cut_lineage(
-            state.join(decided, "order_id", "left")
-            .select("order_id", F.coalesce("_new", "state").alias("state")))
-    result = state.select("order_id", (F.col("state") == "A").alias("_acc"))
-    if tail is not None:
-        tail = cut_lineage(tail)
-        result = (result.join(tail, "order_id", "left")
-                  .select("order_id", F.coalesce("accepted", "_acc").alias("_acc")))
+    contested = cut_lineage(demand.join(contended, "product_id").select(
+        "order_id", "created_at", F.to_date("created_at").alias("day"), "product_id", "qty", "stock",
+        F.lit("U").alias("state")))
+    live = contested
+    whole_order = Window.partitionBy("order_id")
+    while not live.filter("state = 'U'").isEmpty():
+        overflows = F.bool_or(F.col("lo") + F.col("qty") > F.col("stock")).over(whole_order)
+        fits = F.bool_and(F.col("hi") + F.col("qty") <= F.col("stock")).over(whole_order)
+        decided = F.when(F.col("state") == "A", "A").when(overflows, "R").when(fits, "A").otherwise("U")
+        live = cut_lineage(_prefix_sums(live).withColumn("_decided", decided).filter("_decided <> 'R'")
+                           .drop("state", "lo", "hi").withColumnRenamed("_decided", "state"))
+    accepted = live.select("order_id").distinct().withColumn("_in", F.lit(True))
+    result = contested.select("order_id").distinct().join(accepted, "order_id", "left").select(
+        "order_id", F.col("_in").isNotNull().alias("_acc"))
     decided = checks.join(result, "order_id", "left")
     accepted = F.col("reason").isNull() & F.coalesce(F.col("_acc"), F.lit(True))
     return decided.select(

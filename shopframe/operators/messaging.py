@@ -101,8 +101,8 @@ def mentioned_products(messages: DataFrame, products: DataFrame, k: int = GRAM)
     ``k``-gram; shorter names are matched through their full text as the
     gram, exploding messages into grams of those few short lengths.
     """
-    active = products.filter(norm("status") == "active").select(
-        F.col("id").alias("product_id"), fold("name").alias("_name"))
+    active = products.filter(norm("status") == "active").groupBy(fold("name").alias("_name")).agg(
+        F.min("id").alias("product_id"))  # of namesakes only the lowest id can win
     active = active.withColumn("_len", F.length("_name"))
     # Empty names occur in every message; only the lowest id among them can win.
     empty = active.filter(F.col("_len") == 0).agg(F.min("product_id").alias("product_id"))
@@ -116,11 +116,12 @@ def mentioned_products(messages: DataFrame, products: DataFrame, k: int = GRAM)
     lengths = sorted({k} | {int(r[0]) for r in active.filter(F.col("_len").between(1, k - 1))
                             .select("_len").distinct().collect()})
     m = messages.select(F.col("id").alias("message_id"), fold("content").alias("_text"))
-    msg_grams = m.select("message_id", "_text", F.explode(F.array_distinct(F.flatten(F.array(
+    # Only ids travel with the grams; a candidate meets the text again afterwards.
+    msg_grams = m.select("message_id", F.explode(F.array_distinct(F.flatten(F.array(
         *[F.coalesce(_grams(F.col("_text"), n), F.array()) for n in lengths])))).alias("_g"))
     # Exploded rows are not reflected in size estimates; keep the planner from
     # broadcasting the message grams and build the hash table on the catalog side.
-    cands = (msg_grams.join(keyed.hint("shuffle_hash"), "_g")
+    cands = (msg_grams.join(keyed.hint("shuffle_hash"), "_g").join(m, "message_id")
              .filter(contains_literal(F.col("_text"), F.col("_name"))))
     best = cands.groupBy("message_id").agg(F.min("product_id").alias("product_id"))
     if empty is not None:

@@ -18,27 +18,25 @@ from shopframe.plans.outputs import materialize, run_folder
 from shopframe.sources.tables import Tables
 
 
-def _decisions(spark: SparkSession, t: Tables, out: str, tail_limit: int) -> DataFrame:
-    decided = A.allocate(t.shop_orders, t.order_lines, t.products, tail_limit)
+def _decisions(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    decided = A.allocate(t.shop_orders, t.order_lines, t.products)
     return materialize(decided, f"{out}/decisions")
 
 
-def allocate_stock(spark: SparkSession, base: str, run_id: str | None = None,
-                   tail_limit: int = A.TAIL_LIMIT) -> DataFrame:
+def allocate_stock(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Per-order decisions and the closing stock snapshot; returns per-product stock."""
     t = Tables(spark, base)
     out = run_folder(spark, "allocate_stock", run_id)
-    decisions = _decisions(spark, t, out, tail_limit)
+    decisions = _decisions(spark, t, out)
     stock = A.stock_allocation(decisions, t.order_lines, t.products)
     return materialize(stock, f"{out}/closing_stock")
 
 
-def stock_ledger(spark: SparkSession, base: str, run_id: str | None = None,
-                 tail_limit: int = A.TAIL_LIMIT) -> DataFrame:
+def stock_ledger(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Opening, allocated, restocked (cancellations of accepted orders) and closing stock."""
     t = Tables(spark, base)
     out = run_folder(spark, "stock_ledger", run_id)
-    decisions = _decisions(spark, t, out, tail_limit)
+    decisions = _decisions(spark, t, out)
     alloc = A.stock_allocation(decisions, t.order_lines, t.products)
     accepted = decisions.filter("accepted").select(F.col("order_id").alias("id"))
     orders = t.shop_orders.join(accepted, "id", "left_semi")
@@ -52,13 +50,12 @@ def stock_ledger(spark: SparkSession, base: str, run_id: str | None = None,
     return materialize(ledger, f"{out}/stock_snapshot")
 
 
-def checkout_orders(spark: SparkSession, base: str, run_id: str | None = None,
-                    tail_limit: int = A.TAIL_LIMIT) -> DataFrame:
+def checkout_orders(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     """Replay every order as a checkout: buyers upserted, stock allocated, outcomes recorded."""
     t = Tables(spark, base)
     out = run_folder(spark, "checkout_orders", run_id)
     materialize(M.customers_from_orders(t.customers, t.shop_orders), f"{out}/customers")
-    decisions = _decisions(spark, t, out, tail_limit)
+    decisions = _decisions(spark, t, out)
     ok = decisions.filter("accepted").select(F.col("order_id").alias("id"))
     materialize(t.shop_orders.join(ok, "id", "left_semi"), f"{out}/accepted_orders")
     materialize(t.order_lines.join(ok.withColumnRenamed("id", "order_id"), "order_id", "left_semi"),

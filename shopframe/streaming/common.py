@@ -17,7 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shopframe.plans.outputs import path_exists
 from shopframe.sources.tables import SCHEMAS
 
 
@@ -62,72 +64,33 @@ def latest_per_key(log: DataFrame, keys: list[str], order: list[str] | None = No
             .drop("_r", "batch_id"))
 
 
-class KeyedStateLog:
-    """Per-key state kept as a change log of micro-batch folders, for ``foreachBatch`` jobs.
+def earlier_batches(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows with ``schema`` that batches before ``batch_id`` wrote under ``path``.
 
-    Batch ``n`` writes the new state of the keys it touched to
-    ``<path>/log/batch_id=n`` (overwritten on retry).  The state before batch
-    ``n`` is the latest row per key among the newest compacted snapshot and
-    the batches after it, all with ``batch_id < n``, so a replayed batch sees
-    exactly what it saw the first time.  Every ``compact_every`` batches the
-    log up to that point is folded into a snapshot, which bounds how much
-    history a batch has to read.
+    A replayed batch sees exactly what it saw the first time.
     """
+    with_id = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], with_id)
+    return spark.read.schema(with_id).parquet(path).filter(F.col("batch_id") < batch_id)
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 20):
-        self.spark, self.path, self.keys, self.compact_every = spark, path.rstrip("/"), keys, compact_every
-
-    def _fs(self, p: str):
-        jvm = self.spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        return hp, hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, p: str) -> bool:
-        hp, fs = self._fs(p)
-        return fs.exists(hp)
-
-    def _snapshot_before(self, batch_id: int, strict: bool = False) -> int | None:
-        """Newest complete snapshot usable by ``batch_id`` (it covers batches below its bound).
-
-        ``strict`` skips a snapshot whose bound is ``batch_id`` itself, for
-        rebuilding that snapshot when its last batch is replayed.
-        """
-        hp, fs = self._fs(f"{self.path}/snapshot")
-        if not fs.exists(hp):
-            return None
-        bounds = []
-        for status in fs.listStatus(hp):
-            name = status.getPath().getName()
-            if name.startswith("upto="):
-                bound = int(name.split("=", 1)[1])
-                if (bound < batch_id or (bound == batch_id and not strict)) and self._exists(f"{self.path}/snapshot/{name}/_SUCCESS"):
-                    bounds.append(bound)
-        return max(bounds) if bounds else None
-
-    def state_before(self, batch_id: int, strict: bool = False) -> DataFrame | None:
-        """Current state of every key before ``batch_id`` (None when there is none yet)."""
-        snap = self._snapshot_before(batch_id, strict)
-        parts = []
-        if snap is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/snapshot/upto={snap}")
-                         .withColumn("batch_id", F.lit(snap - 1)))
-        if self._exists(f"{self.path}/log"):
-            log = self.spark.read.parquet(f"{self.path}/log").filter(F.col("batch_id") < batch_id)
-            if snap is not None:
-                log = log.filter(F.col("batch_id") >= snap)
-            parts.append(log)
-        if not parts:
-            return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_per_key(rows, self.keys)
-
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.path}/log/batch_id={batch_id}")
-        nxt = batch_id + 1
-        if nxt % self.compact_every == 0:
-            current = self.state_before(nxt, strict=True)
-            if current is not None:
-                current.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={nxt}")
-
-    def current(self) -> DataFrame | None:
-        return self.state_before(1 << 62)
+
+def each_once(spark: SparkSession, path: str, key: str, at: str, handle: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` function passing every event to ``handle`` once, however late it comes.
+
+    The ``key`` and time of handled events are kept under ``path``.  A resent
+    copy carries the time of its original, so a batch is compared only with
+    events from the stretch of time it covers itself; file statistics let
+    Spark skip the others.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        events = batch.dropDuplicates([key]).persist()
+        seen = earlier_batches(spark, path, events.select(key, at).schema, batch_id)
+        first, last = events.agg(F.min(F.unix_micros(at)), F.max(F.unix_micros(at))).first()
+        span = F.col(at).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        fresh = events.join(seen.filter(span | F.col(at).isNull()).select(key), key, "left_anti").persist()
+        fresh.select(key, at).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        handle(fresh, batch_id)
+        fresh.unpersist()
+        events.unpersist()
+    return sink

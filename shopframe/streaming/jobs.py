@@ -9,25 +9,19 @@ result table.  The per-event rules are shared with the batch jobs.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shopframe.functions.text import leading_int_or_null, norm, status_code
 from shopframe.functions.time import shop_clock
 from shopframe.operators import changes as M
 from shopframe.operators import messaging as msg
 from shopframe.operators import notifications as N
-from shopframe.plans.outputs import path_exists
+from shopframe.operators.allocation import opening_stock
+from shopframe.plans.outputs import materialize
 from shopframe.sources.tables import read_table
 from shopframe.streaming.common import (
-    KeyedStateLog, batch_writer, latest_per_key, read_log, run_until_caught_up, stream_table)
-
-# How long resent copies of an event may trail the original (they carry the
-# same arrival time, so any positive delay keeps them within the watermark).
-RESEND_DELAY = "1 hour"
+    batch_writer, each_once, earlier_batches, latest_per_key, read_log, run_until_caught_up, stream_table)
 
 
 # --- hourly sales ---------------------------------------------------------------
@@ -55,27 +49,22 @@ def notification_stream(spark: SparkSession, base: str, out: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Buyer and admin notifications from new orders, reviews and admin status changes.
 
-    Three streams, each joined to the static customer and order tables and
-    appended once per source event; resent updates are dropped within the
-    watermark on arrival time.
+    Three streams append to one table, once per source event; a resent
+    update is dropped however late it comes.
     """
     customers = read_table(spark, base, "customers")
-    orders_static = read_table(spark, base, "shop_orders")
-    orders = stream_table(spark, base, "shop_orders", max_files_per_trigger)
-    reviews = stream_table(spark, base, "reviews", max_files_per_trigger)
-    updates = (stream_table(spark, base, "order_updates", max_files_per_trigger)
-               .withWatermark("received_at", RESEND_DELAY)
-               .dropDuplicatesWithinWatermark(["update_id"]))
-    parts = {
-        "orders": N.order_notifications(orders, customers),
-        "reviews": N.review_notifications(reviews),
-        "updates": N.status_notifications(updates, orders_static, customers),
-    }
-    for name, rows in parts.items():
-        run_until_caught_up(rows, batch_writer(f"{out}/{name}"), f"{out}/checkpoint_{name}")
-    logs = [read_log(spark, f"{out}/{name}") for name in parts]
-    combined = logs[0].unionByName(logs[1]).unionByName(logs[2])
-    return combined.select(*N.COLUMNS)
+    known_orders = read_table(spark, base, "shop_orders")
+    table = f"{out}/notifications"
+    append_status = batch_writer(f"{table}/event=status",
+                                 lambda fresh, _: N.status_notifications(fresh, known_orders, customers))
+    orders = N.order_notifications(stream_table(spark, base, "shop_orders", max_files_per_trigger), customers)
+    reviews = N.review_notifications(stream_table(spark, base, "reviews", max_files_per_trigger))
+    updates = stream_table(spark, base, "order_updates", max_files_per_trigger)
+    run_until_caught_up(orders, batch_writer(f"{table}/event=order"), f"{out}/checkpoint_orders")
+    run_until_caught_up(reviews, batch_writer(f"{table}/event=review"), f"{out}/checkpoint_reviews")
+    run_until_caught_up(updates, each_once(spark, f"{out}/seen_updates", "update_id", "received_at", append_status),
+                        f"{out}/checkpoint_updates")
+    return read_log(spark, table).select(*N.COLUMNS)
 
 
 # --- change feed ----------------------------------------------------------------
@@ -107,89 +96,70 @@ def order_status_events(updates: DataFrame) -> DataFrame:
 
 def change_feed(spark: SparkSession, base: str, out: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """One append-only feed of catalog, review and order status events."""
-    updates = (stream_table(spark, base, "order_updates", max_files_per_trigger)
-               .withWatermark("received_at", RESEND_DELAY)
-               .dropDuplicatesWithinWatermark(["update_id"]))
-    streams = {
-        "products": product_events(stream_table(spark, base, "products", max_files_per_trigger)),
-        "reviews": review_events(stream_table(spark, base, "reviews", max_files_per_trigger)),
-        "updates": order_status_events(updates),
-    }
-    for name, rows in streams.items():
-        run_until_caught_up(rows, batch_writer(f"{out}/{name}"), f"{out}/checkpoint_{name}")
-    logs = [read_log(spark, f"{out}/{n}").drop("batch_id") for n in streams]
-    return logs[0].unionByName(logs[1]).unionByName(logs[2])
+    """One append-only feed table of catalog, review and order status events."""
+    feed = f"{out}/feed"
+    products = product_events(stream_table(spark, base, "products", max_files_per_trigger))
+    reviews = review_events(stream_table(spark, base, "reviews", max_files_per_trigger))
+    updates = stream_table(spark, base, "order_updates", max_files_per_trigger)
+    append_status = batch_writer(f"{feed}/source=updates", lambda fresh, _: order_status_events(fresh))
+    run_until_caught_up(products, batch_writer(f"{feed}/source=products"), f"{out}/checkpoint_products")
+    run_until_caught_up(reviews, batch_writer(f"{feed}/source=reviews"), f"{out}/checkpoint_reviews")
+    run_until_caught_up(updates, each_once(spark, f"{out}/seen_updates", "update_id", "received_at", append_status),
+                        f"{out}/checkpoint_updates")
+    return read_log(spark, feed).drop("source", "batch_id")
 
 
 # --- presence -------------------------------------------------------------------
 
 SESSION_MINUTES = 10
-_PRESENCE_OUT = T.StructType([T.StructField("user", T.StringType()),
-                              T.StructField("online_from", T.TimestampNTZType()),
-                              T.StructField("online_to", T.TimestampNTZType())])
-_PRESENCE_STATE = T.StructType([T.StructField("online_from", T.TimestampNTZType()),
-                                T.StructField("online_to", T.TimestampNTZType())])
 
 
 def connection_events(messages: DataFrame) -> DataFrame:
-    """Stand-in socket events: each message opens socket 'm<id>' for 10 minutes."""
+    """Time online from stand-in sockets: each message opens one of its own for 10 minutes."""
     sender = norm("sender")
     return messages.filter((sender != "bot") & F.col("created_at").isNotNull()).select(
-        sender.alias("user"), F.concat(F.lit("m"), F.col("id").cast("string")).alias("socket_id"),
-        F.col("created_at").alias("opened_at"),
-        (F.col("created_at") + F.expr(f"INTERVAL {SESSION_MINUTES} MINUTES")).alias("closed_at"))
-
-
-def _merge_presence(key, pdfs, state):
-    """Per user: extend the open interval or start a new one; emit touched intervals."""
-    (user,) = key
-    current = state.get if state.exists else None
-    frames = [p for p in pdfs]
-    events = pd.concat(frames).sort_values(["opened_at", "closed_at"]) if frames else None
-    start, end = (current[0], current[1]) if current else (None, None)
-    emitted = []
-    for row in events.itertuples(index=False):
-        if start is not None and row.opened_at <= end:
-            end = max(end, row.closed_at)
-        else:
-            if start is not None:
-                emitted.append((user, start, end))
-            start, end = row.opened_at, row.closed_at
-    if start is not None:
-        emitted.append((user, start, end))
-        state.update((start, end))
-    yield pd.DataFrame(emitted, columns=["user", "online_from", "online_to"])
+        sender.alias("user"), F.col("created_at").alias("online_from"),
+        (F.col("created_at") + F.expr(f"INTERVAL {SESSION_MINUTES} MINUTES")).alias("online_to"))
+
+
+def _joined_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Overlapping or touching spans with equal ``keys`` joined into one."""
+    in_order = Window.partitionBy(*keys).orderBy("online_from", "online_to")
+    earlier_end = F.max("online_to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("online_from") <= earlier_end, 0).otherwise(1)
+    return (spans.withColumn("_starts", starts).withColumn("_span", F.sum("_starts").over(in_order))
+            .groupBy(*keys, "_span")
+            .agg(F.min("online_from").alias("online_from"), F.max("online_to").alias("online_to")))
+
+
+def online_intervals(spans: DataFrame) -> DataFrame:
+    """Maximal online intervals of each user.
+
+    Spans are first joined within each hour, which spreads a busy user over
+    many tasks.  A user has at most a few separate spans an hour, so what is
+    left for the second step grows with the calendar, not with the traffic.
+    """
+    hourly = spans.withColumn("_day", F.to_date("online_from")).withColumn("_hour", F.hour("online_from"))
+    return _joined_spans(_joined_spans(hourly, ["user", "_day", "_hour"]), ["user"]).select(
+        "user", "online_from", "online_to")
 
 
 def presence_tracking(spark: SparkSession, base: str, out: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Maximal online intervals per user; a user is online while any socket is open.
 
-    Keyed state per user holds the current interval.  Each batch emits the
-    intervals it closed or extended; the current table keeps the latest
-    version of each (user, online_from).  Events are expected in time order
-    per user across batches (the chat log is appended in time order).
+    Each batch stores the intervals of its own events.  The current table
+    joins those of all batches, so the order of arrival makes no difference.
     """
-    messages = stream_table(spark, base, "chat_messages", max_files_per_trigger)
-    events = connection_events(messages)
-    intervals = events.groupBy("user").applyInPandasWithState(
-        _merge_presence, _PRESENCE_OUT, _PRESENCE_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(intervals, batch_writer(f"{out}/log"), f"{out}/checkpoint", "update")
-    return latest_per_key(read_log(spark, f"{out}/log"), ["user", "online_from"], ["online_to"])
+    events = connection_events(stream_table(spark, base, "chat_messages", max_files_per_trigger))
+    run_until_caught_up(events, batch_writer(f"{out}/intervals", lambda batch, _: online_intervals(batch)),
+                        f"{out}/checkpoint")
+    return online_intervals(read_log(spark, f"{out}/intervals").drop("batch_id"))
 
 
 def presence_intervals(messages: DataFrame) -> DataFrame:
-    """Batch form: islands of overlapping or touching [open, close] spans per user."""
-    from pyspark.sql import Window
-
-    e = connection_events(messages)
-    w = Window.partitionBy("user").orderBy("opened_at", "closed_at")
-    prior_end = F.max("closed_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    e = e.withColumn("_new", F.when(prior_end.isNull() | (F.col("opened_at") > prior_end), 1).otherwise(0))
-    e = e.withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return e.groupBy("user", "_island").agg(F.min("opened_at").alias("online_from"),
-                                           F.max("closed_at").alias("online_to")).drop("_island")
+    """Batch form of the presence table."""
+    return online_intervals(connection_events(messages))
 
 
 # --- attendance answers ---------------------------------------------------------------
@@ -199,87 +169,12 @@ def punch_keys(punches: DataFrame) -> DataFrame:
                           shop_clock("ts").alias("at")).withColumn("work_date", F.to_date("at"))
 
 
-def answer_punch_batch(batch: DataFrame, prior: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(outcome per punch, new state per employee-day) for one batch of distinct punches.
-
-    ``prior`` holds each employee-day's state before the batch: whether it has
-    checked in and out, and the shop times of those punches.  Punches are
-    answered in arrival order with window functions per employee-day.
-    """
-    from pyspark.sql import Window
-
-    keys = ["user_id", "work_date"]
-    p = punch_keys(batch)
-    if prior is None:
-        p = (p.withColumn("p_in", F.lit(False)).withColumn("p_out", F.lit(False))
-             .withColumn("p_in_at", F.lit(None).cast("timestamp_ntz"))
-             .withColumn("p_out_at", F.lit(None).cast("timestamp_ntz")))
-    else:
-        touched = prior.join(p.select(*keys).distinct(), keys, "left_semi").select(
-            *keys, F.col("checked_in").alias("p_in"), F.col("checked_out").alias("p_out"),
-            F.col("check_in").alias("p_in_at"), F.col("check_out").alias("p_out_at"))
-        p = p.join(touched, keys, "left").fillna(False, ["p_in", "p_out"])
-    day = Window.partitionBy(*keys)
-    pos = F.struct("received_at", "punch_id")
-    first_in = F.min(F.when(F.col("kind") == "in", pos)).over(day)
-    p = p.withColumn("_pos", pos).withColumn("_first_in", first_in)
-    valid_out = (F.col("kind") == "out") & (
-        F.col("p_in") | (F.col("_first_in").isNotNull() & (F.col("_pos") > F.col("_first_in"))))
-    p = p.withColumn("_valid_out", valid_out)
-    p = p.withColumn("_first_out", F.min(F.when(F.col("_valid_out"), F.col("_pos"))).over(day))
-    outcome = (F.when(F.col("kind") == "in",
-                      F.when(~F.col("p_in") & (F.col("_pos") == F.col("_first_in")), "checked_in")
-                      .otherwise("already_checked_in"))
-               .when(~F.col("_valid_out"), "rejected")
-               .when(~F.col("p_out") & (F.col("_pos") == F.col("_first_out")), "checked_out")
-               .otherwise("already_checked_out"))
-    answered = p.withColumn("outcome", outcome)
-    outcomes = answered.select("punch_id", "user_id", "work_date", "outcome")
-    state = answered.groupBy(*keys).agg(
-        F.first("p_in").alias("p_in"), F.first("p_out").alias("p_out"),
-        F.first("p_in_at").alias("p_in_at"), F.first("p_out_at").alias("p_out_at"),
-        F.max_by("at", F.when(F.col("outcome") == "checked_in", F.col("_pos"))).alias("_in_at"),
-        F.max_by("at", F.when(F.col("outcome") == "checked_out", F.col("_pos"))).alias("_out_at"))
-    state = state.select(
-        *keys, (F.col("p_in") | F.col("_in_at").isNotNull()).alias("checked_in"),
-        (F.col("p_out") | F.col("_out_at").isNotNull()).alias("checked_out"),
-        F.coalesce("p_in_at", "_in_at").alias("check_in"), F.coalesce("p_out_at", "_out_at").alias("check_out"))
-    return outcomes, state
-
+def answer_punches(p: DataFrame) -> DataFrame:
+    """``p`` (distinct punches as ``punch_keys`` gives them) with the ``outcome`` of each.
 
-def attendance_stream(spark: SparkSession, base: str, out: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Answer each punch once, in arrival order, from per employee-day state.
-
-    Resent punches carry the same arrival time as the original and are
-    dropped within the watermark; late punches (old ``ts``, new arrival) are
-    never dropped, since the watermark follows arrival time.  Each micro-batch
-    reads the employee-days' state as of the previous batch, answers its
-    punches with window functions, appends the answers (the employees' feed)
-    and writes the new state, which is also the attendance table as the
-    stream sees it (check-in and check-out times per employee-day).
+    Punches are answered in order of arrival, from the first check-in and the
+    first check-out after it of the employee's day.
     """
-    state = KeyedStateLog(spark, f"{out}/attendance", ["user_id", "work_date"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        outcomes, new_state = answer_punch_batch(batch, state.state_before(batch_id))
-        outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch_id={batch_id}")
-        state.write(new_state, batch_id)
-        batch.unpersist()
-
-    punches = (stream_table(spark, base, "punches", max_files_per_trigger)
-               .withWatermark("received_at", RESEND_DELAY)
-               .dropDuplicatesWithinWatermark(["punch_id"]))
-    run_until_caught_up(punches, handle, f"{out}/checkpoint")
-    return read_log(spark, f"{out}/outcomes").drop("batch_id")
-
-
-def punch_outcomes(punches: DataFrame) -> DataFrame:
-    """Batch form of the punch answers, from first check-in and first valid check-out."""
-    from pyspark.sql import Window
-
-    p = punch_keys(punches.dropDuplicates(["punch_id"]))
     day = Window.partitionBy("user_id", "work_date")
     pos = F.struct("received_at", "punch_id")
     p = p.withColumn("_pos", pos)
@@ -291,7 +186,50 @@ def punch_outcomes(punches: DataFrame) -> DataFrame:
                .when(~valid_out, "rejected")
                .when(F.col("_pos") == F.col("_first_out"), "checked_out")
                .otherwise("already_checked_out"))
-    return p.select("punch_id", "user_id", "work_date", outcome.alias("outcome"))
+    return p.withColumn("outcome", outcome).drop("_pos", "_first_in", "_first_out")
+
+
+ANSWER = ["punch_id", "user_id", "work_date", "outcome"]
+
+
+def attendance_stream(spark: SparkSession, base: str, out: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Answer each punch once, from all punches of the employee's day so far.
+
+    Each micro-batch reads the stored punches of the employee-days it
+    touches, answers its own, and appends the answers (the employees' feed).
+    A file that arrives after newer ones may change earlier answers; those
+    are appended again and the latest one counts.  The attendance table gets
+    a new version of each employee-day touched.
+    """
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        p = punch_keys(fresh).persist()
+        first, last = p.agg(F.min("work_date"), F.max("work_date")).first()
+        before = (earlier_batches(spark, f"{out}/punches", p.schema, batch_id).drop("batch_id")
+                  .filter(F.col("work_date").between(F.lit(first), F.lit(last)))
+                  .join(p.select("user_id", "work_date").distinct(), ["user_id", "work_date"], "left_semi")
+                  .select(*p.columns))
+        answers = answer_punches(before.unionByName(p)).persist()
+        p.write.mode("overwrite").parquet(f"{out}/punches/batch_id={batch_id}")
+        (answers.select(*ANSWER).subtract(answer_punches(before).select(*ANSWER))
+         .write.mode("overwrite").parquet(f"{out}/answers/batch_id={batch_id}"))
+        (answers.groupBy("user_id", "work_date")
+         .agg(F.max(F.when(F.col("outcome") == "checked_in", F.col("at"))).alias("check_in"),
+              F.max(F.when(F.col("outcome") == "checked_out", F.col("at"))).alias("check_out"))
+         .filter(F.col("check_in").isNotNull())
+         .write.mode("overwrite").parquet(f"{out}/attendance/batch_id={batch_id}"))
+        answers.unpersist()
+        p.unpersist()
+
+    punches = stream_table(spark, base, "punches", max_files_per_trigger)
+    run_until_caught_up(punches, each_once(spark, f"{out}/seen", "punch_id", "received_at", handle),
+                        f"{out}/checkpoint")
+    return latest_per_key(read_log(spark, f"{out}/answers"), ["punch_id"])
+
+
+def punch_outcomes(punches: DataFrame) -> DataFrame:
+    """Batch form of the punch answers."""
+    return answer_punches(punch_keys(punches.dropDuplicates(["punch_id"]))).select(*ANSWER)
 
 
 # --- message routing --------------------------------------------------------------
@@ -304,32 +242,35 @@ def _slot(ts) -> F.Column:
     return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(_SLOT_SECONDS * 1_000_000)).cast("long")
 
 
-def admin_online_at(questions: DataFrame, admin_times: DataFrame) -> DataFrame:
+def admin_slots(messages: DataFrame) -> DataFrame:
+    """First and last message of admin in each 15-minute slot."""
+    return (messages.filter(norm("sender") == msg.ADMIN).groupBy(_slot(F.col("created_at")).alias("slot"))
+            .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")))
+
+
+def admin_online_at(questions: DataFrame, slots: DataFrame) -> DataFrame:
     """``questions`` (message_id, created_at) with ``admin_online``.
 
-    Admin is online during [t, t + 15 min] after each admin message at t.  A
-    range join made an equi-join: each admin message is filed under the two
-    15-minute slots its window touches and each question probes its own slot.
+    Admin is online during [t, t + 15 min] after each admin message at t.
+    Only two messages can decide a question: the first of its own slot and
+    the last of the slot before.  So each question meets at most two rows,
+    however much admin writes.
     """
-    windows = admin_times.select(
-        F.col("at").alias("_at"),
-        F.explode(F.array(_slot(F.col("at")), _slot(F.col("at")) + 1)).alias("_slot"))
+    deciding = slots.groupBy("slot").agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+    deciding = deciding.select(F.explode(F.array(
+        F.struct(F.col("slot").alias("_slot"), F.col("first_at").alias("_at")),
+        F.struct((F.col("slot") + 1).alias("_slot"), F.col("last_at").alias("_at")))).alias("d")).select("d.*")
     q = questions.withColumn("_slot", _slot(F.col("created_at")))
-    hit = q.join(windows, "_slot").filter(
-        (F.col("_at") <= F.col("created_at"))
-        & (F.col("created_at") <= F.col("_at") + F.expr(f"INTERVAL {ADMIN_ONLINE_MINUTES} MINUTES")))
-    online = hit.select("message_id").distinct().withColumn("admin_online", F.lit(True))
-    return (q.drop("_slot").join(online, "message_id", "left")
-            .withColumn("admin_online", F.coalesce("admin_online", F.lit(False))))
-
-
-def route_batch(batch: DataFrame, earlier_admin: DataFrame, rules: DataFrame,
-                products: DataFrame) -> DataFrame:
-    """Routing decisions for one batch of messages."""
-    admin_times = (batch.filter(norm("sender") == msg.ADMIN).select(F.col("created_at").alias("at"))
-                   .unionByName(earlier_admin))
+    online = (F.col("_at") <= F.col("created_at")) & (
+        F.col("created_at") <= F.col("_at") + F.expr(f"INTERVAL {ADMIN_ONLINE_MINUTES} MINUTES"))
+    return (q.join(deciding, "_slot", "left").groupBy("message_id", "created_at")
+            .agg(F.coalesce(F.bool_or(online), F.lit(False)).alias("admin_online")))
+
+
+def route_batch(batch: DataFrame, slots: DataFrame, rules: DataFrame, products: DataFrame) -> DataFrame:
+    """Routing decisions for one batch of messages, given the slots in which admin wrote."""
     q = msg.customer_questions(batch)
-    flagged = admin_online_at(q.select(F.col("id").alias("message_id"), "created_at"), admin_times)
+    flagged = admin_online_at(q.select(F.col("id").alias("message_id"), "created_at"), slots)
     offline = q.join(flagged.filter(~F.col("admin_online")).select(F.col("message_id").alias("id")), "id",
                      "left_semi")
     replies = msg.auto_reply(offline, rules, products)
@@ -347,22 +288,19 @@ def route_messages(spark: SparkSession, base: str, out: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Store every message; answer questions to an offline admin, alert an online one.
 
-    Admin presence only looks 15 minutes back, so each batch carries forward
-    just the admin message times of its last 15 minutes (a few rows) for the
-    next batch, instead of re-reading the stored message history.
+    The slots in which admin wrote are kept, at most 96 a day, so a question
+    that arrives late is judged by admin's presence at its own time.  A reply
+    already sent stands, even if a message of admin turns up later.
     """
     rules = read_table(spark, base, "reply_rules")
     products = read_table(spark, base, "products")
-    window = F.expr(f"INTERVAL {ADMIN_ONLINE_MINUTES} MINUTES")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        previous = f"{out}/admin_recent/batch_id={batch_id - 1}"
-        earlier = (spark.read.parquet(previous) if batch_id > 0 and path_exists(spark, previous)
-                   else spark.createDataFrame([], "at timestamp_ntz"))
-        mine = batch.filter(norm("sender") == msg.ADMIN).select(F.col("created_at").alias("at"))
-        admin_times = mine.unionByName(earlier)
-        decisions = route_batch(batch, earlier, rules, products).persist()
+        mine = admin_slots(batch)
+        mine.write.mode("overwrite").parquet(f"{out}/admin_slots/batch_id={batch_id}")
+        slots = earlier_batches(spark, f"{out}/admin_slots", mine.schema, batch_id + 1)
+        decisions = route_batch(batch, slots, rules, products).persist()
         bot = decisions.filter(F.col("action") == "bot_reply").join(
             batch.select(F.col("id").alias("message_id"), F.col("sender").alias("_to"), "created_at"),
             "message_id").select(F.lit("bot").alias("sender"), F.col("_to").alias("receiver"),
@@ -371,9 +309,6 @@ def route_messages(spark: SparkSession, base: str, out: str,
         batch.write.mode("overwrite").parquet(f"{out}/messages/batch_id={batch_id}")
         bot.write.mode("overwrite").parquet(f"{out}/bot_replies/batch_id={batch_id}")
         decisions.drop("reply").write.mode("overwrite").parquet(f"{out}/decisions/batch_id={batch_id}")
-        latest = batch.agg(F.max("created_at")).first()[0]
-        recent = admin_times if latest is None else admin_times.filter(F.col("at") >= F.lit(latest) - window)
-        recent.write.mode("overwrite").parquet(f"{out}/admin_recent/batch_id={batch_id}")
         decisions.unpersist()
         batch.unpersist()
 
@@ -384,84 +319,38 @@ def route_messages(spark: SparkSession, base: str, out: str,
 
 # --- order update log -------------------------------------------------------------
 
-def apply_update_batch(updates: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """New state of each order touched by one batch of valid updates.
-
-    ``updates`` has order_id, update_id, received_at, code and ``start`` (the
-    order's own status code); ``prior`` the state before the batch.  The
-    batch is replayed per order with ``lag`` seeded from the prior status.
-    """
-    from pyspark.sql import Window
-
-    if prior is None:
-        seeded = updates.withColumn("p_status", F.lit(None).cast("string")) \
-            .withColumn("p_updates", F.lit(0).cast("long")).withColumn("p_restocks", F.lit(0).cast("long"))
-    else:
-        touched = prior.join(updates.select("order_id").distinct(), "order_id", "left_semi").select(
-            "order_id", F.col("status").alias("p_status"), F.col("updates").alias("p_updates"),
-            F.col("restocks").alias("p_restocks"))
-        seeded = updates.join(touched, "order_id", "left").fillna(0, ["p_updates", "p_restocks"])
-    w = Window.partitionBy("order_id").orderBy("received_at", "update_id")
-    # Before its first update an order has its own status; a status may itself be missing.
-    seed = F.when(F.col("p_updates") > 0, F.col("p_status")).otherwise(F.col("start"))
-    prev = F.when(F.row_number().over(w) == 1, seed).otherwise(F.lag("code").over(w))
-    replay = seeded.withColumn("_restock", M.is_move_into_cancelled(F.col("code"), prev))
-    last = F.struct("received_at", "update_id")
-    return replay.groupBy("order_id").agg(
-        F.max_by("code", last).alias("status"),
-        (F.first("p_updates") + F.count(F.lit(1))).cast("long").alias("updates"),
-        (F.first("p_restocks") + F.count_if("_restock")).cast("long").alias("restocks"),
-        F.max_by("update_id", last).alias("last_update_id"))
-
-
 def order_update_processing(spark: SparkSession, base: str, out: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the update log to the orders: statuses, restock counts, resumable.
 
-    Updates stream in arrival order; resent ones are dropped within the
-    watermark; malformed or unknown references go to a quarantine table.
-    Each micro-batch reads the touched orders' state as of the previous
-    batch, replays its updates per order with window functions and writes
-    the new state; any transition is allowed and only moves *into* cancelled
-    count as restocks.
+    Each micro-batch stores the updates it brings first and puts those with a
+    malformed or unknown order reference into quarantine.  Once the stream has
+    caught up, each order's updates are replayed in order of arrival time, so
+    late files change nothing but the result they belong to.  Writes the next
+    orders snapshot and the stock snapshot with the restocked units, both
+    named by the last batch they cover.
     """
     orders = read_table(spark, base, "shop_orders")
     lines = read_table(spark, base, "order_lines")
-    known = orders.select(F.col("id").alias("order_id"), status_code("status").alias("start"))
-    updates = (stream_table(spark, base, "order_updates", max_files_per_trigger)
-               .withWatermark("received_at", RESEND_DELAY)
-               .dropDuplicatesWithinWatermark(["update_id"]))
-    channel = norm("channel")
-    code = (F.when(channel == "momo", F.when(F.col("result_code") == 0, "processing").otherwise("failed"))
-            .otherwise(status_code("status")))
-    tagged = (updates.withColumn("order_id", leading_int_or_null("order_ref")).withColumn("code", code)
-              .join(known, "order_id", "left"))
-    state = KeyedStateLog(spark, f"{out}/orders", ["order_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        (batch.filter(F.col("start").isNull()).drop("start", "code")
-         .withColumn("reason", F.when(F.col("order_id").isNull(), "malformed_ref").otherwise("unknown_order"))
-         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
-        good = batch.filter(F.col("start").isNotNull()).select(
-            "order_id", "update_id", "received_at", "code", "start")
-        state.write(apply_update_batch(good, state.state_before(batch_id)), batch_id)
-        batch.unpersist()
-
-    run_until_caught_up(tagged, handle, f"{out}/checkpoint")
-    current = state.current()
-    if current is None:
-        current = spark.createDataFrame([], "order_id long, status string, updates long, restocks long, "
-                                            "last_update_id long")
-    units = (lines.filter(F.col("quantity") >= 1).groupBy("order_id")
-             .agg(F.sum("quantity").cast("long").alias("_units")))
-    result = known.join(current, "order_id", "left").join(units, "order_id", "left")
-    restocks = F.coalesce("restocks", F.lit(0)).cast("long")
-    return result.select(
-        "order_id", F.when(F.col("updates") > 0, F.col("status")).otherwise(F.col("start")).alias("status"),
-        F.coalesce("updates", F.lit(0)).cast("long").alias("updates"), restocks.alias("restocks"),
-        (restocks * F.coalesce("_units", F.lit(0))).cast("long").alias("units_restocked"),
-        "last_update_id")
+    updates = stream_table(spark, base, "order_updates", max_files_per_trigger)
+
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        _, bad = M.update_targets(fresh, orders)
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        fresh.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+
+    run_until_caught_up(updates, each_once(spark, f"{out}/seen", "update_id", "received_at", handle),
+                        f"{out}/checkpoint")
+    log = earlier_batches(spark, f"{out}/updates", updates.schema, 1 << 62)
+    version = f"upto_batch={log.agg(F.max('batch_id')).first()[0]}"
+    result = materialize(M.order_update_outcomes(orders, lines, log.drop("batch_id")), f"{out}/outcomes/{version}")
+    materialize(M.orders_with_status(orders, result.filter("updates > 0")), f"{out}/shop_orders/{version}")
+    returned = (M.restock_units(lines).join(result.filter("restocks > 0"), "order_id")
+                .groupBy("product_id").agg(F.sum(F.col("qty") * F.col("restocks")).alias("_back")))
+    stock = opening_stock(read_table(spark, base, "products")).join(returned, "product_id", "left")
+    materialize(stock.select("product_id", (F.col("stock") + F.coalesce("_back", F.lit(0))).alias("stock")),
+                f"{out}/stock/{version}")
+    return result
 
 
 # Reference SQL (DuckDB) for the final results of the streams.

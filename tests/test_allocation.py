@@ -51,11 +51,11 @@ def replay(orders, lines, products):
     return out
 
 
-def run(spark, orders, lines, products, tail_limit):
+def run(spark, orders, lines, products):
     o = spark.createDataFrame(orders, ORDERS)
     ln = spark.createDataFrame(lines, LINES)
     p = spark.createDataFrame(products, PRODUCTS)
-    got = A.allocate(o, ln, p, tail_limit=tail_limit).collect()
+    got = A.allocate(o, ln, p).collect()
     return {r.order_id: (r.accepted, r.reason) for r in got}
 
 
@@ -64,8 +64,7 @@ def test_rejected_order_frees_stock_for_later_ones(spark):
     orders = [(1, T0), (2, T0 + dt.timedelta(minutes=1))]
     lines = [(1, 1, 10, 5), (2, 1, 20, 1), (3, 2, 10, 5)]
     products = [(10, "5"), (20, "0")]
-    for tail in (0, 1000):
-        assert run(spark, orders, lines, products, tail) == {1: (False, "out_of_stock"), 2: (True, None)}
+    assert run(spark, orders, lines, products) == {1: (False, "out_of_stock"), 2: (True, None)}
 
 
 def test_static_rejections_and_text_stock(spark):
@@ -74,7 +73,7 @@ def test_static_rejections_and_text_stock(spark):
     products = [(10, " 3.9 "), (11, "hết hàng")]
     want = {1: (False, "no_lines"), 2: (False, "bad_quantity"), 3: (False, "unknown_product"),
             4: (True, None), 5: (False, "out_of_stock")}
-    assert run(spark, orders, lines, products, 0) == want
+    assert run(spark, orders, lines, products) == want
 
 
 @st.composite
@@ -95,11 +94,10 @@ def shops(draw):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(shops())
-def test_rounds_and_tail_match_sequential_replay(spark, shop):
+def test_rounds_match_sequential_replay(spark, shop):
     orders, lines, products = shop
     want = replay(orders, lines, products)
-    assert run(spark, orders, lines, products, tail_limit=0) == want
-    assert run(spark, orders, lines, products, tail_limit=10_000) == want
+    assert run(spark, orders, lines, products) == want
 
 
 def test_whole_table_matches_replay(spark, sf001):
@@ -114,5 +112,5 @@ def test_whole_table_matches_replay(spark, sf001):
 
     t = Tables(spark, sf001)
     got = {r.order_id: (r.accepted, r.reason)
-           for r in A.allocate(t.shop_orders, t.order_lines, t.products, tail_limit=0).collect()}
+           for r in A.allocate(t.shop_orders, t.order_lines, t.products).collect()}
     assert got == want

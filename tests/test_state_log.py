@@ -1,21 +1,22 @@
-"""The batch-keyed state log: replays see the same state, compaction keeps the latest rows."""
+"""Stored batches of a stream: every event is handled once, and a replayed batch sees the same past."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
-from shopframe.streaming.common import KeyedStateLog
+from shopframe.streaming.common import each_once
 
+T0 = dt.datetime(2025, 3, 1, 8, 0)
 
-def test_state_before_each_batch_survives_compaction(spark):
-    log = KeyedStateLog(spark, tempfile.mkdtemp(prefix="shopframe-state-"), ["k"], compact_every=2)
-    for batch_id in range(5):
-        rows = [(1, batch_id)] + ([(2, batch_id)] if batch_id % 2 == 0 else [])
-        log.write(spark.createDataFrame(rows, "k long, v long"), batch_id)
-    assert log.state_before(0).count() == 0
-    assert sorted(tuple(r) for r in log.state_before(2).collect()) == [(1, 1), (2, 0)]
-    assert sorted(tuple(r) for r in log.state_before(3).collect()) == [(1, 2), (2, 2)]
-    assert sorted(tuple(r) for r in log.current().collect()) == [(1, 4), (2, 4)]
-    # Replaying batch 3 overwrites its own folder and sees the same prior state.
-    log.write(spark.createDataFrame([(1, 30)], "k long, v long"), 3)
-    assert sorted(tuple(r) for r in log.state_before(4).collect()) == [(1, 30), (2, 2)]
+
+def test_events_are_handled_once_in_any_order_of_files(spark):
+    # Ids and times are made up: batch 1 is older than batch 0 and repeats one of its events.
+    batches = [[(3, T0), (4, T0 + dt.timedelta(days=9)), (4, T0 + dt.timedelta(days=9))],
+               [(1, T0 - dt.timedelta(days=90)), (3, T0)], [(4, T0 + dt.timedelta(days=9)), (5, T0)]]
+    handled = {}
+    sink = each_once(spark, tempfile.mkdtemp(prefix="shopframe-seen-"), "id", "at",
+                     lambda fresh, n: handled.update({n: sorted(r.id for r in fresh.collect())}))
+    for n in (0, 1, 2, 1):  # the last one replays batch 1
+        sink(spark.createDataFrame(batches[n], "id long, at timestamp"), n)
+    assert handled == {0: [3, 4], 1: [1], 2: [5]}

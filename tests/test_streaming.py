@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shopframe.operators import allocation as A
 from shopframe.operators import changes as M
 from shopframe.operators import notifications as N
 from shopframe.functions.time import shop_clock
@@ -60,6 +61,47 @@ def split_run(spark, sf001):
     return base, results
 
 
+@pytest.fixture(scope="module")
+def newest_first(spark, sf001):
+    """The same jobs when the newest half of the events arrives before the older half."""
+    base = tempfile.mkdtemp(prefix="shopframe-late-base-")
+    out = tempfile.mkdtemp(prefix="shopframe-late-out-")
+    for name in STATIC:
+        read_table(spark, sf001, name).write.parquet(f"{base}/{name}.parquet")
+    jobs = {"attendance": S.attendance_stream, "orders": S.order_update_processing, "presence": S.presence_tracking}
+    results = {}
+    for start, upto in ((CHUNKS // 2, CHUNKS), (0, CHUNKS // 2)):
+        _split(spark, sf001, base, start, upto)
+        for key, job in jobs.items():
+            results[key] = job(spark, base, f"{out}/{key}")
+    return base, out, results
+
+
+def test_late_events_count_like_others(spark, newest_first):
+    base, _, results = newest_first
+    t = Tables(spark, base)
+    assert _same(results["attendance"], S.punch_outcomes(t.punches))
+    assert _same(results["presence"], S.presence_intervals(t.chat_messages))
+    assert _same(results["orders"], M.order_update_outcomes(t.shop_orders, t.order_lines, t.order_updates))
+
+
+def test_order_updates_write_both_snapshots(spark, newest_first):
+    base, out, results = newest_first
+    t = Tables(spark, base)
+    orders = spark.read.parquet(f"{out}/orders/shop_orders/upto_batch=1")
+    assert orders.count() == t.shop_orders.count()
+    changed = results["orders"].filter("updates > 0").select("order_id", "status")
+    assert changed.count() == changed.join(orders.select(F.col("id").alias("order_id"), "status"),
+                                           ["order_id", "status"]).count()
+    returned = results["orders"].agg(F.sum("units_restocked")).first()[0]
+    known = t.products.select(F.col("id").alias("product_id"))
+    gone = (M.restock_units(t.order_lines).join(results["orders"], "order_id").join(known, "product_id", "left_anti")
+            .agg(F.sum(F.col("qty") * F.col("restocks"))).first()[0]) or 0
+    stock = spark.read.parquet(f"{out}/orders/stock/upto_batch=1")
+    before = A.opening_stock(t.products).agg(F.sum("stock")).first()[0]
+    assert stock.agg(F.sum("stock")).first()[0] == before + returned - gone
+
+
 def _same(left, right):
     cols = left.columns
     a = sorted(map(tuple, left.select(*cols).collect()), key=str)
