@@ -1,8 +1,7 @@
 """Back-office views: settings, access, role permissions, blog posts, reset codes.
 
-The shop tables handed over carry no settings, staff, role, post or reset
-code rows, so these operators take those tables as arguments; their inputs
-are described in the module functions.
+Each operator takes its rows as arguments; ``shopframe.plans.staff`` derives
+them from the staff tables and the request log.
 """
 
 from __future__ import annotations

@@ -65,8 +65,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("example_id", L), ("text", S), ("intent", S), ("answer", S)),
 }
 
+# The tables that ingest loads; the ones below are read as they are.
 SHOP_TABLES = tuple(SCHEMAS)
 
+SCHEMAS |= {
+    "employees": _schema(
+        ("id", L), ("full_name", S), ("email", S), ("phone", S), ("position", S), ("department", S),
+        ("role", S), ("role_id", L), ("status", S), ("created_at", NTZ), ("updated_at", NTZ)),
+    "role_permissions": _schema(
+        ("id", L), ("role_id", L), ("role_name", S), ("permission_id", L), ("permission_name", S)),
+    "shop_requests": _schema(
+        ("id", L), ("kind", S), ("requested_at", NTZ), ("socket_id", S), ("party", S), ("review_id", L),
+        ("content", S), ("email", S), ("code", S), ("edit_id", L), ("role_id", L), ("permission_id", L),
+        ("setting_key", S)),
+    "images": _schema(
+        ("id", L), ("path", S), ("width", I), ("height", I), ("luminance", T.ArrayType(I))),
+}
+
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"

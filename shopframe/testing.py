@@ -16,7 +16,8 @@ import os
 from pyspark.sql import DataFrame
 
 TABLES = ("shop_orders", "order_lines", "products", "categories", "coupons", "customers",
-          "reviews", "chat_messages", "punches", "order_updates", "reply_rules", "intent_examples")
+          "reviews", "chat_messages", "punches", "order_updates", "reply_rules", "intent_examples",
+          "employees", "role_permissions", "shop_requests", "images")
 
 
 def duckdb_frame(sql: str, base: str):
