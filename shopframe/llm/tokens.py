@@ -22,12 +22,12 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
-from unicodedata import is_normalized
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -37,8 +37,8 @@ from tokenizers import Tokenizer
 from shopframe.session import job_dir
 
 END_ID = 1
-WORDS_REMEMBERED = 600_000
-DOCS_AT_ONCE = 250
+WORDS_REMEMBERED = 1_000_000
+DOCS_AT_ONCE = 2000
 LATIN_END = "\u0250"
 #: Byte-level BPE writes printable bytes as themselves and numbers the others from 256 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -53,44 +53,51 @@ ORC_OPTIONS = {
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian 32-bit integers, word by word."""
+    """Token ids of texts, word by word; each batch looks up its distinct words only."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _encode(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+    def _encode(self, words: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<i4").tobytes()) for w, e in zip(words, found, strict=True))
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Latin letters need none of the tokenizer's splitting, so the model takes them directly."""
-        plain, other = [], []
-        for w in words:
-            core = w.rstrip(b".,")
-            lower = core.decode().lower()
-            fits = lower.isalpha() and max(lower) < LATIN_END and is_normalized("NFC", core.decode())
-            (plain if fits else other).append((w, w[len(core):], lower))
-        marks = {mark for _, mark, _ in plain} - self.known.keys() - {b""}
-        self._encode([*marks, *(w for w, _, _ in other)])
-        self.known[b""] = b""
-        for w, mark, lower in plain:
-            bare = lower.encode()
-            ids = self.known.get(bare)
+        known, tokenize, plain, other = self.known, self.model.tokenize, [], []
+        for word in words:
+            bare = word.rstrip(punctuation)
+            lower = bare.lower()
+            if lower.isalpha() and (lower.isascii() or max(lower) < LATIN_END):
+                plain.append((word, lower, word[len(bare):]))
+            else:
+                other.append(word)
+        self._encode([*({mark for _, _, mark in plain} - known.keys()), *other])
+        for word, lower, mark in plain:
+            ids = known.get(lower)
             if ids is None:
-                symbols = bare.decode("latin-1").translate(BYTE_SYMBOLS)
-                ids = self.known[bare] = array("i", [t.id for t in self.model.tokenize(symbols)]).tobytes()
-            self.known[w] = ids + self.known[mark]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]
+                symbols = lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+                ids = known[lower] = array("i", [t.id for t in tokenize(symbols)]).tobytes()
+            if word != lower:
+                known[word] = ids + known[mark]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in a row, and where each text begins in them, with the end of the last."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
-        new = set(chain.from_iterable(split)) - self.known.keys()
+        new = [w for w in distinct if w not in self.known]
         if new:
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = [self.known[w] for w in distinct]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        found = pieces.take(coded.indices)
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[words.offsets.to_numpy()]
 
 
 @lru_cache(maxsize=1)
@@ -109,15 +116,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, before = word_encoder(tokenizer.value), np.array([end_id], "<i4").tobytes(), 0
+        encoder, before = word_encoder(tokenizer.value), 0
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_AT_ONCE):
                 part = batch.slice(at, DOCS_AT_ONCE)
-                ids = [x + end for x in encoder.encode(part["text"].to_pylist())]
-                counts = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
+                ids, bounds = encoder.encode(part["text"])
+                flat = pa.array(np.insert(ids, bounds[1:], end_id))
+                offsets = pa.array(bounds + np.arange(len(bounds), dtype=np.int32))
+                counts = np.diff(offsets).astype(np.int64)
                 ends = np.cumsum(counts)
-                flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.ListArray.from_arrays(offsets, flat), pa.array(counts),
                      pa.array(before + ends - counts)], names=["doc_id", "ids", "n_tokens", "before"])
