@@ -57,6 +57,41 @@ def conversation_threads(messages: DataFrame, user_ids: list[str] | None = None)
                          "receiver", "content", "created_at")
 
 
+def message_delivery(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Whether each message's receiver was online to get it live, and otherwise when they next connected.
+
+    A connection lasts from its registration to the next disconnect of its socket.
+    A receiver is online at a time if any connection opened by then closes later, so
+    the latest closing time so far tells.  Parties are split by hour, each hour
+    carrying over what the others hold, so that a busy party fills many tasks.
+    """
+    log = requests.filter(F.col("kind").isin("register", "disconnect") & F.col("socket_id").isNotNull()
+                          & F.col("requested_at").isNotNull())
+    later = Window.partitionBy("socket_id").orderBy(F.desc("requested_at"), F.desc("id")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    closes = F.min(F.when(F.col("kind") == "disconnect", F.col("requested_at"))).over(later)
+    never = F.lit("9999-12-31").cast("timestamp_ntz")
+    opened = log.withColumn("closes", F.coalesce(closes, never)).filter("kind = 'register'").select(
+        norm("party").alias("party"), F.col("requested_at").alias("at"), F.col("requested_at").alias("opened"), "closes")
+    sent = messages.filter(F.col("created_at").isNotNull() & (norm("receiver") != BOT)).select(
+        norm("receiver").alias("party"), F.col("created_at").alias("at"), F.col("id").alias("message_id"),
+        F.lit(True).alias("is_message"))
+    events = opened.unionByName(sent, allowMissingColumns=True).filter("party <> ''").withColumn(
+        "slot", F.struct(F.to_date("at").alias("day"), F.hour("at").alias("hour")))
+
+    within = Window.partitionBy("party", "slot")
+    events = events.withColumn("last_close", F.max("closes").over(within.orderBy("at"))).withColumn(
+        "next_open", F.min("opened").over(within.orderBy(F.desc("at"))))
+    slots = events.groupBy("party", "slot").agg(F.max("closes").alias("closes"), F.min("opened").alias("opened"))
+    others = Window.partitionBy("party").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select("party", "slot", F.max("closes").over(others.orderBy("slot")).alias("earlier_close"),
+                         F.min("opened").over(others.orderBy(F.desc("slot"))).alias("later_open"))
+    live = F.coalesce(F.greatest("last_close", "earlier_close") > F.col("at"), F.lit(False))
+    return events.filter("is_message").join(slots, ["party", "slot"]).select(
+        "message_id", live.alias("live"),
+        F.when(live, F.col("at")).otherwise(F.coalesce("next_open", "later_open")).alias("delivered_at"))
+
+
 def unread_digest(messages: DataFrame, receiver: str | None = ADMIN) -> DataFrame:
     """Per receiver: unread count and the latest unread sender and text."""
     m = messages.filter(F.col("is_read") == F.lit(False)).withColumn("_to", norm("receiver"))
@@ -303,3 +338,23 @@ FROM (SELECT a.*, EXISTS (SELECT 1 FROM chat_messages m WHERE {norm_sql('m.sende
         AND m.created_at <= a.created_at AND a.created_at <= m.created_at + INTERVAL 15 MINUTE) AS online
       FROM a) a
 """
+
+MESSAGE_DELIVERY_SQL = f"""
+WITH log AS (
+    SELECT *, min(CASE WHEN kind = 'disconnect' THEN requested_at END) OVER (
+        PARTITION BY socket_id ORDER BY requested_at, id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS closes
+    FROM shop_requests
+    WHERE kind IN ('register', 'disconnect') AND socket_id IS NOT NULL AND requested_at IS NOT NULL
+), opened AS (
+    SELECT {norm_sql('party')} AS party, requested_at AS opened, closes FROM log WHERE kind = 'register'
+), sent AS (
+    SELECT id AS message_id, {norm_sql('receiver')} AS party, created_at FROM chat_messages
+    WHERE created_at IS NOT NULL AND {norm_sql('receiver')} NOT IN ('', 'bot')
+), judged AS (
+    SELECT *, EXISTS (SELECT 1 FROM opened o WHERE o.party = s.party AND o.opened <= s.created_at
+                      AND (o.closes IS NULL OR o.closes > s.created_at)) AS live,
+           (SELECT min(o.opened) FROM opened o WHERE o.party = s.party AND o.opened >= s.created_at) AS next_open
+    FROM sent s
+)
+SELECT message_id, live, CASE WHEN live THEN created_at ELSE next_open END AS delivered_at FROM judged
+"""

@@ -22,6 +22,11 @@ def unread_digest(spark: SparkSession, base: str, receiver: str = T.ADMIN) -> Da
     return T.unread_digest(Tables(spark, base).chat_messages, receiver)
 
 
+def message_delivery(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return T.message_delivery(t.chat_messages, t.shop_requests)
+
+
 def match_reply_rules(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return T.match_reply_rules(T.customer_questions(t.chat_messages), t.reply_rules)

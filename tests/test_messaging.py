@@ -82,3 +82,22 @@ def test_rules_from_text_trims_any_white_space(spark):
     texts = spark.createDataFrame([(1, "• Giao nhanh\r\n\t- Đổi trả 7 ngày  \r\n")], "source_id long, text string")
     rows = T.rules_from_text(texts, "đổi hàng").collect()
     assert [(r.line_no, r.line, r.tag) for r in rows] == [(1, "Giao nhanh", "đổi trả"), (2, "- Đổi trả 7 ngày", "đổi trả")]
+
+
+def test_messages_reach_an_online_receiver_at_once_and_others_when_they_connect(spark):
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    # Made-up connections: two sockets of admin that overlap, and one of customer 5 that never closes.
+    log = spark.createDataFrame(
+        [(1, "register", at(0), "a", "Admin "), (2, "register", at(5), "b", "admin"), (3, "disconnect", at(10), "a", None),
+         (4, "disconnect", at(200), "b", None), (5, "disconnect", at(201), "b", None), (6, "register", at(300), "c", "5"),
+         (7, "register", at(400), None, "admin"), (8, "register", at(500), "d", "admin")],
+        "id long, kind string, requested_at timestamp_ntz, socket_id string, party string")
+    sent = _messages(spark, [(1, "5", "admin", "", None, -1), (2, "5", "admin", "", None, 0), (3, "5", "admin", "", None, 150),
+                             (4, "5", "admin", "", None, 200), (5, "admin", "5", "", None, 10), (6, "admin", "5", "", None, 9000),
+                             (7, "5", "admin", "", None, 10), (8, "5", "bot", "", None, 10), (9, "5", None, "", None, 10),
+                             (10, "5", "7", "", None, 10)])
+    got = {r.message_id: (r.live, r.delivered_at) for r in T.message_delivery(sent, log).collect()}
+    assert got == {1: (False, at(0)), 2: (True, at(0)), 3: (True, at(150)), 4: (False, at(500)), 5: (False, at(300)),
+                   6: (True, at(9000)), 7: (True, at(10)), 10: (False, None)}
