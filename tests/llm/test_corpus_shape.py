@@ -33,6 +33,22 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert find_benchmark_items(docs, bench.limit(0)).collect() == []
 
 
+def test_benchmark_items_are_found_with_names_anywhere(spark):
+    """Questions made up for the test: names begin sentences and have one word or two."""
+    tom = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have now?"
+    trip = "A train to New York carries 80 people and 20 of them get off before it arrives."
+    city = "Green Valley has 300 trees. Storms fell 20 of them. How many trees still stand there?"
+    bench = spark.createDataFrame([(1, tom), (2, trip), (3, city)], "item_id int, text string")
+    rows = [(1, tom.replace("Tom", "Anna"), 1, True), (2, "Question: " + tom, 1, False), (3, tom.replace("Tom", "Mary Ann"), 1, True),
+            (4, trip.replace("New York", "Paris").replace("80", "90"), 2, True), (5, city.replace("Green Valley", "Oslo"), 3, True),
+            (6, city.replace("Storms", "storms"), 3, False),
+            (7, "Anna has 5 apples. Lena buys 3 more. How many apples does Eve have now?", None, None),
+            (8, "Some Names " * 20_000 + tom, 1, False)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id int, text string")
+    got = {r.doc_id: (r.item_id, r.reworded) for r in find_benchmark_items(docs, bench).collect()}
+    assert got == {r[0]: r[2:] for r in rows if r[2]}
+
+
 def plain_targets(sizes, weights=(5, 2, 1)):
     """Share all words by weight; hand on what exceeds a source's limit until nothing does."""
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
