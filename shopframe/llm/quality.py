@@ -3,12 +3,13 @@
 Each text gives counts of words, symbols, repeated lines and repeated
 passages.  Fixed limits drop the plainly bad ones.  The others become vectors
 of transformed counts, and each language and source gets a minimum covariance
-determinant estimate: the mean and covariance of those three quarters of its texts that
-lie closest together, so outliers don't hide themselves by widening the spread.
+determinant estimate: the mean and covariance of that half of its texts that
+lie closest together, so outliers don't hide themselves by widening the spread,
+even if a third of the texts are copies of one bad text.
 A text is rejected if its squared Mahalanobis distance exceeds ``CUTOFF``.
 
 The estimate starts from two guesses and repeats one step over all texts: measure
-distances, keep the nearest three quarters, estimate anew.  Sums are grouped, so a
+distances, keep the nearest half, estimate anew.  Sums are grouped, so a
 source may hold any share of the rows.
 
 Defined cases: null and blank texts have zero counts and fail the fixed
@@ -35,7 +36,7 @@ SPACE = b" \t\n\v\f\r"
 PASSAGE = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
-CORE = 0.75
+CORE = 0.51
 MIN_ROWS = 200
 DIMENSIONS = 5
 CHI2_MEDIAN = 4.351  # median of the chi-squared distribution with five degrees of freedom
@@ -120,11 +121,13 @@ ESTIMATE = "of string, start int, centre array<double>, inverse array<double>, l
 
 def robust_estimates(rows: DataFrame, max_steps: int = 12, tolerance: float = 1e-3) -> DataFrame:
     """Minimum covariance determinant estimate per group ``of``, from the columns x0, x1, ..."""
-    middle = rows.groupBy("of").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.75], 1000).alias(f"q{i}") for i in range(DIMENSIONS)))
-    inner = rows.join(broadcast_if_small(middle), "of")
-    for i in range(DIMENSIONS):  # the second guess leaves out texts beyond the middle half's width on either side
-        wide = (F.col(f"q{i}")[1] - F.col(f"q{i}")[0]) + LEAST_SPREAD[i]
-        inner = inner.filter(F.col(f"x{i}").between(F.col(f"q{i}")[0] - wide, F.col(f"q{i}")[1] + wide))
+    middle = rows.groupBy("of").agg(*(F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"q{i}") for i in range(DIMENSIONS)))
+    inner = rows.join(broadcast_if_small(cut_lineage(middle)), "of")
+    off = [F.abs(F.col(f"x{i}") - F.col(f"q{i}")) for i in range(DIMENSIONS)]
+    usual = inner.groupBy("of").agg(*(F.percentile_approx(off[i], 0.5, 1000).alias(f"w{i}") for i in range(DIMENSIONS)))
+    inner = inner.join(broadcast_if_small(cut_lineage(usual)), "of")
+    for i in range(DIMENSIONS):  # the second guess leaves out texts over three times as far from the median as half of them are
+        inner = inner.filter(off[i] <= 3 * F.col(f"w{i}") + LEAST_SPREAD[i])
     guesses = rows.groupBy("of", F.lit(0).alias("start")).agg(*_moments()).union(
         inner.groupBy("of", F.lit(1).alias("start")).agg(*_moments()))
     state = cut_lineage(guesses.mapInPandas(_estimates, ESTIMATE))

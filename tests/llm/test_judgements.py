@@ -61,6 +61,16 @@ def test_outliers_are_rejected_and_the_rest_kept(spark):
     assert judge_quality(docs.limit(0)).collect() == []
 
 
+def test_copies_of_one_bad_text_are_rejected(spark):
+    """A third of the texts are copies of one text full of symbols, made up for the test."""
+    rnd = random.Random(6)
+    bad = " ".join(f"{w} #$%&*|<>" for w in prose(rnd, 60).split())
+    rows = [(i, prose(rnd, rnd.randint(60, 200)), "en", "web") for i in range(600)] + [(1000 + i, bad, "en", "web") for i in range(300)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert sum(r.kept for r in got if r.doc_id < 1000) >= 595 and not any(r.kept for r in got if r.doc_id >= 1000)
+
+
 def test_license_notices(spark):
     rows = [(1, "Text.\nLICENSED under the\nApache License, version 2.0\n\nmore"), (2, "released under the mit license"), (3, None), (4, ""),
             (5, "The license of this word is not under discussion."), (None, "All rights reserved."), (2, "released under the mit license")]
