@@ -6,6 +6,11 @@ number they share over the number both have.  To reach ``min_dice`` the
 passage must have about as many bigrams as the template, so most passages are
 passed over by their length alone.
 
+A notice may also share its line or block with other text, as in source-code comments.
+For licences that no passage states, windows of each template's size slide over
+all words of the text.  A window that reaches ``min_dice`` lacks only a few of the template's
+bigrams, so it has one of any larger choice of them; texts without any of these are passed over.
+
 Defined cases: null and empty texts hold no licence; passages of one word have no
 bigrams; of equally good passages the first counts; of equally good templates each licence is
 reported; repeated rows are reported each.  Only the id and the text are read.
@@ -15,8 +20,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +70,13 @@ class Templates:
         known = sorted(((sum(b.values()), name, b) for name, text in notices if (b := bigrams(text))), key=lambda x: x[:2])
         self.sizes, self.known, self.min_dice = [x[0] for x in known], known, min_dice
         self.ratio = min_dice / (2 - min_dice)  # of the smaller size to the larger, at least
+        self.signs: dict[tuple[str, str], set[int]] = defaultdict(set)
+        for i, (n, _, template) in enumerate(known):
+            left = n - ceil(min_dice * n - 1e-9) + 1  # one more than a window may lack
+            for sign in sorted(template, key=lambda b: (-len(b[0]) - len(b[1]), b)):  # long words are rarer
+                if left > 0:
+                    self.signs[sign].add(i)
+                    left -= template[sign]
 
     def match(self, passage: str) -> Iterator[tuple[str, float]]:
         roughly = passage.count(" ") + 1  # words are separated, so a passage can't have many more than this
@@ -76,6 +90,29 @@ class Templates:
             if dice >= self.min_dice:
                 yield name, dice
 
+    def inside(self, text: str, known: set[str]) -> Iterator[tuple[str, float, int]]:
+        """Licence, coefficient and line of the best window of each template whose licence is not in ``known``."""
+        text = text.lower()
+        words = WORD.findall(text)
+        pairs = list(zip(words, words[1:], strict=False))
+        for i in sorted({i for sign in self.signs.keys() & set(pairs) for i in self.signs[sign]}):
+            n, name, template = self.known[i]
+            if name in known or len(pairs) < n:
+                continue
+            held, shared, best, start = Counter(), 0, 0, 0
+            for at, pair in enumerate(pairs):
+                if pair in template:
+                    held[pair] += 1
+                    shared += held[pair] <= template[pair]
+                if at >= n and (gone := pairs[at - n]) in template:
+                    shared -= held[gone] <= template[gone]
+                    held[gone] -= 1
+                if shared > best:
+                    best, start = shared, max(at - n + 1, 0)
+            if best / n >= self.min_dice:
+                first = next(islice(WORD.finditer(text), start, None)).start()
+                yield name, best / n, text.count("\n", 0, first)
+
     def scan(self, text: str | None) -> dict[str, tuple[float, int]]:
         """Best coefficient and line number for each licence in a text."""
         best: dict[str, tuple[float, int]] = {}
@@ -91,6 +128,9 @@ class Templates:
                 for name, dice in self.match(passage):
                     if dice > best.get(name, (0.0, 0))[0]:
                         best[name] = dice, start
+        for name, dice, start in self.inside(text or "", set(best)):
+            if dice > best.get(name, (0.0, 0))[0]:
+                best[name] = dice, start
         return best
 
 

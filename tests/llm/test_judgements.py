@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from shopframe.llm.language import identify_languages
-from shopframe.llm.licenses import scan_licenses
+from shopframe.llm.licenses import NOTICES, scan_licenses
 from shopframe.llm.quality import judge_quality, text_counts
 from shopframe.llm.toxicity import fit_toxicity, score_toxicity
 from shopframe.llm.urls import judge_urls
@@ -71,6 +71,15 @@ def test_copies_of_one_bad_text_are_rejected(spark):
     assert sum(r.kept for r in got if r.doc_id < 1000) >= 595 and not any(r.kept for r in got if r.doc_id >= 1000)
 
 
+def test_license_notices_amid_other_text(spark):
+    mit = next(text for name, text in NOTICES if name == "MIT" and len(text) > 200).split()
+    comment = "/*\n * Tool for lists\n *\n" + "\n".join(" * " + " ".join(mit[i:i + 9]) for i in range(0, len(mit), 9))
+    rows = [(1, "Opening\n\nCopyright (c) 2024 Example Ltd. All rights reserved."), (2, comment + "\n */\n" + "int x = 1;\n" * 90),
+            (3, "All their rights were reserved for later, and the rights of others too.")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.line) for r in got) == [(1, "proprietary", 2), (2, "MIT", 3)]
+
+
 def test_license_notices(spark):
     rows = [(1, "Text.\nLICENSED under the\nApache License, version 2.0\n\nmore"), (2, "released under the mit license"), (3, None), (4, ""),
             (5, "The license of this word is not under discussion."), (None, "All rights reserved."), (2, "released under the mit license")]
