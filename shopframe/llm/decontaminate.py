@@ -155,7 +155,8 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
                                 spark.read.parquet(f"{base}/benchmark.parquet"))
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item.  Rows without a key cannot be named and stay."""
-    found = stored(find_benchmark_items(docs, benchmark, key).select(key).distinct(), "decontaminate")
-    return docs.join(broadcast_if_small(found), key, "left_anti").select(docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, each judged by itself whatever its id."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "decontaminate")
+    found = stored(find_benchmark_items(rows, benchmark, "_row").select("_row").distinct(), "decontaminate")
+    return rows.join(broadcast_if_small(found), "_row", "left_anti").select(docs.columns)

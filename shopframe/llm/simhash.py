@@ -134,7 +134,9 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key is its group's smallest.  Rows without a key cannot be named and stay."""
-    groups = simhash_groups(docs, key, text)
-    copies = stored(groups.filter(F.col(key) != F.col("component_id")).select(key).distinct(), "simhash")
-    return docs.join(broadcast_if_small(copies), key, "left_anti").select(docs.columns)
+    """One row of each group: that with the smallest key, or any without a key if none has one."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash")
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    groups = simhash_groups(rows.select(order.alias("member"), F.col(text).alias("text")), "member", "text")
+    copies = stored(groups.filter("member.row <> component_id.row").select(F.col("member.row").alias("_row")), "simhash")
+    return rows.join(broadcast_if_small(copies), "_row", "left_anti").select(docs.columns)

@@ -29,7 +29,8 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert got == {1: (10, False), 2: (10, True), None: (10, False)}
     left = without_benchmark(docs, bench)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == {3, 4, 5, 6, 7, 8, None}
+    assert sorted((r.doc_id, r.text == filler) for r in left.collect()) == [
+        (1, True), (3, False), (4, True), (5, False), (6, False), (7, False), (8, False)]
     assert find_benchmark_items(docs, bench.limit(0)).collect() == []
 
 

@@ -69,7 +69,7 @@ def test_groups_with_odd_rows(spark):
     assert got == {(5, 3), (3, 3), (None, 3), (9, 7), (7, 7), (1, 1), (2, 1), (None, None)}
     kept = keep_first_of_groups(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "7", "7", "None", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "7", "None"]
     assert simhash_groups(docs.limit(0)).collect() == []
 
 
