@@ -3,7 +3,8 @@
 Each line that several documents have points to the first of them.  A
 document is aligned with every earlier document its lines point to by
 patience diff: of the lines both have, the longest run in the same order in both
-counts as common.  Consecutive common lines form a block; blocks of at least
+counts as common, and so does a passage of at least ``MIN_BLOCK_WORDS`` words that the
+earlier document has line for line in another place.  Consecutive common lines form a block; blocks of at least
 ``MIN_BLOCK_WORDS`` words are deleted from the later document.  A short line that
 turns up everywhere by chance therefore stays, unless it lies inside a copied block.
 
@@ -50,13 +51,27 @@ def in_order(pairs: list[tuple[int, int]]) -> list[int]:
     return chain[::-1]
 
 
+def moved_lines(pairs: list[tuple[int, int]], words: dict[int, int], min_words: int) -> list[int]:
+    """First members of the runs of ``pairs`` in which both members rise by one, with ``min_words`` or more."""
+    found: list[int] = []
+    run: list[int] = []
+    last = None
+    for at, other_at in sorted(pairs):
+        if last != (at - 1, other_at - 1):
+            found += run if sum(words[i] for i in run) >= min_words else []
+            run = []
+        run.append(at)
+        last = at, other_at
+    return found + (run if sum(words[i] for i in run) >= min_words else [])
+
+
 def copied_lines(lines: list[tuple[int, int, int, int]], min_words: int) -> list[int]:
     """Line numbers to delete, from (line number, words, number of the other document, its line number)."""
     partners, words = defaultdict(list), {}
     for at, n, other, other_at in lines:
         partners[other].append((at, other_at))
         words[at] = n
-    common = sorted({at for pairs in partners.values() for at in in_order(pairs)})
+    common = sorted({at for pairs in partners.values() for at in [*in_order(pairs), *moved_lines(pairs, words, min_words)]})
     gone: list[int] = []
     block: list[int] = []
     for at in [*common, None]:

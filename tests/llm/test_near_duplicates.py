@@ -78,6 +78,13 @@ def test_longest_chain_in_order():
     assert in_order([]) == []
 
 
+def test_passages_in_another_order_leave_the_later_documents(spark):
+    p, q = ("\n".join(f"{name} line {i} of a passage with some words" for i in range(n)) for name, n in (("first", 4), ("second", 5)))
+    docs = spark.createDataFrame([(1, f"{p}\n{q}"), (2, f"two\n{q}\n{p}"), (3, f"three\n{q}\nbetween\n{p}")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: f"{p}\n{q}", 2: "two", 3: "three\nbetween"}
+
+
 def test_shared_blocks_leave_the_later_document(spark):
     block = "\n".join(f"line {i} of a passage with some words" for i in range(4))
     rows = [(1, f"first opening\n{block}\nfirst end", "a"), (2, f"second opening\n\n{block}\nsecond end", "b"),
