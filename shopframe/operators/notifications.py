@@ -44,18 +44,29 @@ def review_notifications(reviews: DataFrame) -> DataFrame:
                                 F.col("created_at")))
 
 
-def status_notifications(updates: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Admin status changes notify the order's buyer when the buyer has an account."""
-    admin = updates.filter(norm("channel") == "admin").select(
+def order_status_changes(updates: DataFrame) -> DataFrame:
+    """Admin status changes with a readable order id: update_id, order_id, code, at."""
+    return updates.filter(norm("channel") == "admin").select(
         "update_id", leading_int_or_null("order_ref").alias("order_id"),
-        status_code("status").alias("code"), shop_clock("received_at").alias("at"))
-    buyers = (orders.select(F.col("id").alias("order_id"), "customer_id")
-              .join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi"))
-    return admin.join(buyers, "order_id").select(*_row(
+        status_code("status").alias("code"), shop_clock("received_at").alias("at")).filter("order_id is not null")
+
+
+def status_change_notifications(changes: DataFrame, buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Status changes notify the order's buyer (``buyers``: order_id, customer_id) if the buyer has an account."""
+    known = buyers.join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    return changes.join(known, "order_id").select(*_row(
         "customer", F.col("customer_id"), "status", F.col("update_id"), F.col("order_id"),
         F.lit(None), F.col("code"), F.col("at")))
 
 
+def order_buyers(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("id").alias("order_id"), "customer_id")
+
+
+def status_notifications(updates: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return status_change_notifications(order_status_changes(updates), order_buyers(orders), customers)
+
+
 def notifications_from_events(orders: DataFrame, reviews: DataFrame, updates: DataFrame,
                               customers: DataFrame) -> DataFrame:
     """All notifications of the three event tables (updates counted once per update_id)."""

@@ -9,7 +9,7 @@ Rules, as the shop applies them:
 
 * the first check-in of the day wins and is late from 08:31:00 (hour and
   minute after 08:30);
-* the first check-out strictly after it wins; later punches are ignored;
+* the first check-out at the same instant or later wins; later punches are ignored;
 * a check-out with no check-in that day makes no attendance row;
 * worked hours lose one hour for any overlap with lunch (12:00-13:00 plus
   the check-in's own seconds), so a short midday shift can be negative, and
@@ -55,7 +55,7 @@ def attendance_from_punches(punches: DataFrame) -> DataFrame:
     days = (p.filter(F.col("_in").isNotNull())
             .groupBy("user_id", "work_date")
             .agg(F.first("_in").alias("_in"),
-                 F.min(F.when((F.col("kind") == "out") & (F.col("at") > F.col("_in.at")),
+                 F.min(F.when((F.col("kind") == "out") & (F.col("at") >= F.col("_in.at")),
                               F.col("at"))).alias("check_out")))
     return days.select(
         "user_id", "work_date", F.col("_in.at").alias("check_in"), "check_out",
@@ -69,7 +69,7 @@ def rejected_checkouts(punches: DataFrame) -> DataFrame:
     first_in = (p.filter(F.col("kind") == "in").groupBy("user_id", "work_date")
                 .agg(F.min("at").alias("_first_in")))
     outs = p.filter(F.col("kind") == "out").join(first_in, ["user_id", "work_date"], "left")
-    return outs.filter(F.col("_first_in").isNull() | (F.col("at") <= F.col("_first_in"))).drop("_first_in")
+    return outs.filter(F.col("_first_in").isNull() | (F.col("at") < F.col("_first_in"))).drop("_first_in")
 
 
 def attendance_by_day(attendance: DataFrame, day=None, user_ids=None, page: int = 1,
@@ -186,7 +186,7 @@ i AS (
 att AS (
   SELECT i.user_id, i.work_date, i.check_in,
          (SELECT min(o.pt) FROM d o WHERE o.kind = 'out' AND o.user_id = i.user_id
-            AND o.work_date = i.work_date AND o.pt > i.check_in) AS check_out,
+            AND o.work_date = i.work_date AND o.pt >= i.check_in) AS check_out,
          CASE WHEN hour(i.check_in) * 60 + minute(i.check_in) > 510 THEN 'late' ELSE 'on-time' END AS status
   FROM i)
 """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.plans.outputs import run_folder
 from shopframe.streaming import jobs as S
+from shopframe.streaming import presence as P
 
 
 def hourly_sales_stream(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
@@ -30,6 +31,10 @@ def presence_tracking(spark: SparkSession, base: str, run_id: str | None = None)
     return S.presence_tracking(spark, base, run_folder(spark, "presence_tracking", run_id))
 
 
+def live_presence(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    return P.live_presence(spark, base, run_folder(spark, "live_presence", run_id))
+
+
 def attendance_stream(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
     return S.attendance_stream(spark, base, run_folder(spark, "attendance_stream", run_id))
 

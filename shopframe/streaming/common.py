@@ -87,7 +87,7 @@ def each_once(spark: SparkSession, path: str, key: str, at: str, handle: Callabl
         events = batch.dropDuplicates([key]).persist()
         seen = earlier_batches(spark, path, events.select(key, at).schema, batch_id)
         first, last = events.agg(F.min(F.unix_micros(at)), F.max(F.unix_micros(at))).first()
-        span = F.col(at).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        span = F.col(at).between(*(F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)))
         fresh = events.join(seen.filter(span | F.col(at).isNull()).select(key), key, "left_anti").persist()
         fresh.select(key, at).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         handle(fresh, batch_id)

@@ -49,21 +49,42 @@ def notification_stream(spark: SparkSession, base: str, out: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Buyer and admin notifications from new orders, reviews and admin status changes.
 
-    Three streams append to one table, once per source event; a resent
-    update is dropped however late it comes.
+    Orders and updates are one stream, so that each batch knows which of both
+    came before.  An update meets the orders that have arrived so far; if its
+    order is not among them it is stored, and meets that order in the batch that
+    brings it.  Either way its notification is written once, and a resent update is dropped
+    however late it comes.
     """
     customers = read_table(spark, base, "customers")
-    known_orders = read_table(spark, base, "shop_orders")
     table = f"{out}/notifications"
-    append_status = batch_writer(f"{table}/event=status",
-                                 lambda fresh, _: N.status_notifications(fresh, known_orders, customers))
-    orders = N.order_notifications(stream_table(spark, base, "shop_orders", max_files_per_trigger), customers)
+    both = (stream_table(spark, base, "shop_orders", max_files_per_trigger)
+            .select(F.struct("id", "customer_id", "payment_method", "created_at").alias("placed"))
+            .unionByName(stream_table(spark, base, "order_updates", max_files_per_trigger)
+                         .select(F.struct("*").alias("updated")), allowMissingColumns=True))
+
+    def notify(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        placed = batch.filter("placed is not null").select("placed.*")
+        new = N.order_buyers(placed)
+        batch_writer(f"{table}/event=order")(N.order_notifications(placed, customers), batch_id)
+        batch_writer(f"{out}/orders")(new, batch_id)
+
+        def notify_status(fresh: DataFrame, batch_id: int) -> None:
+            changes = N.order_status_changes(fresh)
+            known = earlier_batches(spark, f"{out}/orders", new.schema, batch_id + 1).select(*new.columns)
+            early = earlier_batches(spark, f"{out}/waiting", changes.schema, batch_id).select(*changes.columns)
+            notes = N.status_change_notifications(changes, known, customers).unionByName(
+                N.status_change_notifications(early, new, customers))
+            batch_writer(f"{table}/event=status")(notes, batch_id)
+            batch_writer(f"{out}/waiting")(changes.join(known, "order_id", "left_anti").select(*changes.columns), batch_id)
+
+        updated = batch.filter("updated is not null").select("updated.*")
+        each_once(spark, f"{out}/seen_updates", "update_id", "received_at", notify_status)(updated, batch_id)
+        batch.unpersist()
+
     reviews = N.review_notifications(stream_table(spark, base, "reviews", max_files_per_trigger))
-    updates = stream_table(spark, base, "order_updates", max_files_per_trigger)
-    run_until_caught_up(orders, batch_writer(f"{table}/event=order"), f"{out}/checkpoint_orders")
+    run_until_caught_up(both, notify, f"{out}/checkpoint_orders")
     run_until_caught_up(reviews, batch_writer(f"{table}/event=review"), f"{out}/checkpoint_reviews")
-    run_until_caught_up(updates, each_once(spark, f"{out}/seen_updates", "update_id", "received_at", append_status),
-                        f"{out}/checkpoint_updates")
     return read_log(spark, table).select(*N.COLUMNS)
 
 

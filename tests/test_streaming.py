@@ -18,6 +18,7 @@ from shopframe.operators import notifications as N
 from shopframe.functions.time import shop_clock
 from shopframe.sources.tables import Tables, read_table
 from shopframe.streaming import jobs as S
+from shopframe.streaming import presence as P
 from shopframe.testing import compare
 
 EVENT_TIME = {"shop_orders": "created_at", "reviews": "created_at", "order_updates": "received_at",
@@ -77,6 +78,23 @@ def newest_first(spark, sf001):
     return base, out, results
 
 
+@pytest.mark.parametrize("first", ["order_updates", "shop_orders"])
+def test_notices_do_not_depend_on_which_table_arrives_first(spark, sf001, first):
+    base, out = (tempfile.mkdtemp(prefix="shopframe-order-") for _ in range(2))
+    whole = Tables(spark, sf001)
+    even = F.col("id") % 2 == 0
+    arrivals = [("order_updates", whole.order_updates), ("shop_orders", whole.shop_orders)]
+    arrivals = sorted(arrivals, key=lambda a: a[0] != first)
+    for name, df in (("customers", whole.customers), ("reviews", whole.reviews), ("shop_orders", whole.shop_orders.filter(even)),
+                     ("order_updates", whole.order_updates.limit(0))):
+        df.write.parquet(f"{base}/{name}.parquet")
+    S.notification_stream(spark, base, out)
+    for name, df in arrivals:
+        (df.filter(~even) if name == "shop_orders" else df).write.mode("append").parquet(f"{base}/{name}.parquet")
+        notes = S.notification_stream(spark, base, out)
+    assert _same(notes, N.notifications_from_events(whole.shop_orders, whole.reviews, whole.order_updates, whole.customers))
+
+
 def test_late_events_count_like_others(spark, newest_first):
     base, _, results = newest_first
     t = Tables(spark, base)
@@ -133,6 +151,20 @@ def test_presence(split_run):
     assert _same(results["presence"], S.presence_intervals(Tables(spark, base).chat_messages))
 
 
+def test_live_presence_after_a_restart(spark, sf001):
+    base, out = (tempfile.mkdtemp(prefix="shopframe-live-") for _ in range(2))
+    log = read_table(spark, sf001, "shop_requests")
+    for bounds in ((None, "2024-07-01"), ("2024-07-01", "2025-03-01"), ("2025-03-01", None)):
+        part = log
+        if bounds[0]:
+            part = part.filter(F.col("requested_at") >= F.lit(bounds[0]).cast("timestamp_ntz"))
+        if bounds[1]:
+            part = part.filter(F.col("requested_at") < F.lit(bounds[1]).cast("timestamp_ntz"))
+        part.write.mode("append").parquet(f"{base}/shop_requests.parquet")
+        online = P.live_presence(spark, base, out, max_files_per_trigger=1)
+    assert compare(online, P.LIVE_PRESENCE_SQL, sf001) is None
+
+
 def test_notifications(split_run):
     base, results = split_run
     spark = results["notes"].sparkSession

@@ -39,16 +39,25 @@ def test_saved_june_2025_payroll_is_reproduced(spark):
     att = H.attendance_from_punches(_punches(spark, shifts))
     got = {r.user_id: r for r in H.monthly_payroll(att, 2025, 6).collect()}
     one, two = got[1], got[23]
-    # A check-out at the very instant of the check-in is not after it, so employee 1's
-    # 19 June has no check-out and is not a counted day; the saved row (2 days, 1 late,
-    # 1,036,500) counted it as a day of zero hours.  Hours and overtime agree.
     assert (one.days, one.hours, one.late, one.early, one.overtime, one.total_pay) == \
-        (1, Decimal("16.73"), 0, 0, Decimal("8.73"), Decimal("736500.00"))
+        (2, Decimal("16.73"), 1, 0, Decimal("8.73"), Decimal("1036500.00"))
     assert (two.days, two.hours, two.overtime, two.total_pay) == (5, Decimal("0.00"), Decimal("0.00"),
                                                                   Decimal("1500000.00"))
     assert (two.late, two.early) == (5, 2)
 
 
+def test_check_out_at_the_instant_of_the_check_in_counts(spark):
+    at = _d(2025, 6, 19, 23, 55, 38)
+    punches = _punches(spark, [(1, at, at)])
+    att = H.attendance_from_punches(punches)
+    assert [(r.check_in, r.check_out, r.status) for r in att.collect()] == [(at, at, "late")]
+    assert H.rejected_checkouts(punches).count() == 0
+    assert [r.hours for r in H.shift_hours(att).collect()] == [Decimal("0.00")]
+    pay = H.payroll(att).first()
+    assert (pay.days, pay.hours, pay.late, pay.early, pay.total_pay) == (1, Decimal("0.00"), 1, 0, Decimal("300000.00"))
+    assert [(r.check_in, r.check_out) for r in H.attendance_export_rows(att).collect()] == [("23:55:38", "23:55:38")]
+
+
 def test_shift_hours_lunch_rule(spark):
     shifts = [(1, _d(2025, 6, 2, 8, 0), _d(2025, 6, 2, 17, 30)),
               (2, _d(2025, 6, 2, 12, 10), _d(2025, 6, 2, 12, 40)),
