@@ -3,10 +3,8 @@
 Parties are strings -- a customer id as text, ``admin`` (in several
 spellings) or ``bot`` -- and compare after trimming and lower-casing.
 
-Rule matching is a containment join: a rule fires when its folded keyword
-occurs in the folded message.  The rule table is small and fixed, so it is
-broadcast and tested against every message (rows x rules, linear in the
-messages).  Product mentions are different: the catalog grows with the
+A rule fires when its folded keyword occurs in the folded message; one pass over a
+message finds all keywords in it.  Product mentions are different: the catalog grows with the
 data, so the product side is blocked on character n-grams -- each product
 name is indexed under its rarest n-gram, every message is exploded into its
 n-grams, and only the equi-joined candidates are verified with a substring
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.sqltext import fold_sql, norm_sql
 from shopframe.functions.text import contains_literal, fold, norm, party_id
 from shopframe.operators.common import rank_within
+from shopframe.operators.keywords import best_keyword
 
 ADMIN, BOT = "admin", "bot"
 FALLBACK_REPLY = "Xin lỗi, tôi chưa hiểu câu hỏi của bạn!"
@@ -111,15 +110,13 @@ def customer_questions(messages: DataFrame) -> DataFrame:
 
 def match_reply_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Winning rule per message: longest keyword in UTF-8 bytes, then lower id."""
-    m = messages.select(F.col("id").alias("message_id"), fold("content").alias("_text"))
-    # The rule table is small and fixed by the shop: a bounded broadcast.
-    r = F.broadcast(rules.filter(F.col("keyword").isNotNull()).select(
-        F.col("id").alias("rule_id"), "reply", fold("keyword").alias("_kw"),
-        F.octet_length("keyword").alias("_bytes")))
-    hits = m.join(r, contains_literal(F.col("_text"), F.col("_kw")))
-    best = F.min_by(F.struct("rule_id", "reply"), F.struct(-F.col("_bytes"), F.col("rule_id")))
-    return (hits.groupBy("message_id").agg(best.alias("_w"))
-            .select("message_id", F.col("_w.rule_id").alias("rule_id"), F.col("_w.reply").alias("reply")))
+    order = Window.orderBy(F.octet_length("keyword").desc(), "id")
+    # The shop's rules are short and few beside its messages; numbering them takes one task.
+    ranked = rules.filter(F.col("keyword").isNotNull()).select(
+        F.row_number().over(order).cast("long").alias("place"), F.col("id").alias("rule_id"), "reply", fold("keyword").alias("keyword"))
+    texts = messages.select(F.col("id").alias("key"), fold("content").alias("text"))
+    found = best_keyword(texts, ranked).select(F.col("key").alias("message_id"), F.col("found").alias("place"))
+    return found.join(ranked, "place").select("message_id", "rule_id", "reply")
 
 
 def _grams(text, k: int):

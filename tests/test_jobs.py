@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopframe.operators import intents as N
 from shopframe.operators import reports as R
 from shopframe.plans import catalog, intents, quality, reports, tables
+from shopframe.plans.outputs import run_folder
 from shopframe.sources import exports as X
 from shopframe.sources.tables import Tables
 
@@ -80,14 +81,46 @@ def test_exact_token_keys_decide_first(spark):
             (6, "xin chao shop", "smalltalk.greet", None),
             (7, "chào shop", "smalltalk.greet", None)]
     ex = spark.createDataFrame(rows, "example_id long, text string, intent string, answer string")
-    training = ex.filter(N.is_training(F.col("example_id")))
-    model = N.train(training)
-    got = {r.example_id: (r.intent, r.via) for r in N.classify(ex, training, model).collect()}
+    model = N.train(ex.filter(N.is_training(F.col("example_id"))))
+    got = {r.example_id: (r.intent, r.via) for r in N.classify(ex, model).collect()}
     # Three training texts share the key 'doanh hom nay thu'; two say revenue.today.
     assert got[5] == ("report.revenue.today", "exact")
     assert got[6][1] == "exact"
 
 
+def test_intent_model_learns_in_steps(spark, sf01):
+    report = intents.extend_intent_model(spark, sf01).collect()
+    by_step = {s: [r for r in report if r.step == s] for s in (1, 2, 3, 4)}
+    learned = [sum(r.examples for r in by_step[s]) for s in by_step]
+    assert learned == sorted(learned) and learned[0] > 0
+    assert sum(r.correct for r in by_step[4]) >= 0.9 * sum(r.support for r in by_step[4])
+    whole = {r.intent: (r.support, r.correct) for r in intents.train_intents(spark, sf01).collect()}
+    assert {r.intent: (r.support, r.correct) for r in by_step[4]} == whole
+
+
+def test_words_and_intents_of_an_addition_are_known_from_then_on(spark, tmp_path):
+    first = spark.createDataFrame([("doanh thu hôm nay", "revenue"), ("doanh thu tháng", "revenue"), ("Chào shop", "greet")],
+                                  "text string, intent string")
+    path = str(tmp_path / "model")
+    N.save_model(N.train(first), path)
+    asked = spark.createDataFrame([(1, "tạm biệt nhé"), (2, "DOANH THU tuan"), (3, ""), (4, None)], "example_id long, text string")
+    answer = lambda: {r.example_id: r.predicted for r in N.predict(N.load_model(spark, path), asked).collect() if r.example_id < 3}
+    assert answer()[2] == "revenue"
+    N.add_to_model(spark.createDataFrame([("tạm biệt", "bye"), ("tạm biệt shop", "bye")], first.schema), path, 1)
+    assert answer() == {1: "bye", 2: "revenue"}
+    assert N.predict(N.train(first.limit(0)), asked).filter("predicted <> 'None'").count() == 0
+
+
+def test_answers_refer_to_the_lists_of_their_run(spark, sf001):
+    answers = intents.answer_questions(spark, sf001, run_id="with-lists")
+    lists = spark.read.parquet(f"{run_folder(spark, 'intents', 'with-lists')}/lists")
+    sizes = {r.intent: r["count"] for r in lists.groupBy("intent").count().collect()}
+    low = answers.filter("intent = 'report.lowStock'").select("answer").distinct().collect()
+    assert len(low) == 1 and low[0].answer.startswith(f"{sizes['report.lowStock']} ")
+    assert answers.count() == Tables(spark, sf001).intent_examples.count()
+    assert answers.filter("answer is null").count() == 0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import unicodedata
 
+from shopframe.operators import keywords
 from shopframe.operators import messaging as T
 
 T0 = dt.datetime(2025, 3, 1, 10, 0)
@@ -101,3 +103,16 @@ def test_messages_reach_an_online_receiver_at_once_and_others_when_they_connect(
     got = {r.message_id: (r.live, r.delivered_at) for r in T.message_delivery(sent, log).collect()}
     assert got == {1: (False, at(0)), 2: (True, at(0)), 3: (True, at(150)), 4: (False, at(500)), 5: (False, at(300)),
                    6: (True, at(9000)), 7: (True, at(10)), 10: (False, None)}
+
+
+def test_many_keywords_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(keywords, "MAX_KEYWORDS", 30_000)
+    rnd = random.Random(8)
+    word = lambda: "".join(rnd.choice("abcde %_đ") for _ in range(rnd.randrange(3, 9)))
+    rules = [(w, i) for i, w in enumerate(word() for _ in range(100_000))]
+    texts = [(i, "".join(rnd.choice("abcde %_đ") for _ in range(rnd.randrange(60)))) for i in range(40)] + [(99, None), (98, "")]
+    best = keywords.best_keyword(spark.createDataFrame(texts, "key long, text string"),
+                                 spark.createDataFrame([*rules, (None, -1)], "keyword string, place long"))
+    want = {k: min(i for w, i in rules if w in t) for k, t in texts if t and any(w in t for w, _ in rules)}
+    assert {r.key: r.found for r in best.collect()} == want
+    assert "NestedLoop" not in best._jdf.queryExecution().executedPlan().toString()
