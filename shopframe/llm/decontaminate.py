@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shopframe.llm.columns import free_name
 from shopframe.session import broadcast_if_small, stored
 
 WINDOW = 5
@@ -157,6 +158,7 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, each judged by itself whatever its id."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "decontaminate")
-    found = stored(find_benchmark_items(rows, benchmark, "_row").select("_row").distinct(), "decontaminate")
-    return rows.join(broadcast_if_small(found), "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "decontaminate")
+    found = stored(find_benchmark_items(rows, benchmark, row).select(row).distinct(), "decontaminate")
+    return rows.join(broadcast_if_small(found), row, "left_anti").select(docs.columns)

@@ -1,25 +1,23 @@
 """Remove passages that a document shares with an earlier one, line by line.
 
-Each line that several documents have points to the first of them.  A
-document is aligned with every earlier document its lines point to by
-patience diff: of the lines both have, the longest run in the same order in both
-counts as common, and so does a passage of at least ``MIN_BLOCK_WORDS`` words that the
-earlier document has line for line in another place.  Consecutive common lines form a block; blocks of at least
-``MIN_BLOCK_WORDS`` words are deleted from the later document.  A short line that
-turns up everywhere by chance therefore stays, unless it lies inside a copied block.
-
-Pointing to the first document only keeps the work in proportion to the number of lines, also for a
-line that a third of all documents share.
-
-Defined cases: null texts stay null; empty lines match nothing; a line repeated within
-a document matches the same repetition in the other; rows without an id
-stay as they are; rows that share an id count as one document.  Other columns stay.
+A passage is a run of whole lines with at least ``MIN_BLOCK_WORDS`` words.  A later document loses
+the lines of every passage that an earlier one has line for line, wherever it
+stands there.  Lines that both documents have in scattered places stay, and so does a short line that
+turns up everywhere by chance.
+
+Whatever the length of a shared passage, it is covered by its shortest passages:
+those that begin or end at one of its lines and have just enough words.  So each line adds at most two
+digests to compare, also in a passage that a third of all documents share, and no two documents have to be
+compared with each other.
+
+Defined cases: null texts stay null; blank lines belong to no passage and don't interrupt one; white space around a line
+doesn't count; a passage repeated within a document is not removed from it for that; rows without an id
+stay as they are; rows that share an id count as one document.  Other columns stay, except that ``n_lines_dropped`` replaces one of
+the same name.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,59 +26,20 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.llm.columns import free_name
 from shopframe.session import broadcast_if_small, stored
 
 MIN_BLOCK_WORDS = 20
 
 
-def in_order(pairs: list[tuple[int, int]]) -> list[int]:
-    """First members of the longest chain of ``pairs`` that rises in both members (patience sorting)."""
-    tops: list[int] = []
-    at: list[int] = []
-    back: list[int] = []
-    pairs = sorted(pairs, key=lambda p: (p[0], -p[1]))
-    for i, (_, b) in enumerate(pairs):
-        k = bisect_left(tops, b)
-        back.append(at[k - 1] if k else -1)
-        tops[k:k + 1] = [b]
-        at[k:k + 1] = [i]
-    chain, i = [], at[-1] if at else -1
-    while i >= 0:
-        chain.append(pairs[i][0])
-        i = back[i]
-    return chain[::-1]
-
-
-def moved_lines(pairs: list[tuple[int, int]], words: dict[int, int], min_words: int) -> list[int]:
-    """First members of the runs of ``pairs`` in which both members rise by one, with ``min_words`` or more."""
-    found: list[int] = []
-    run: list[int] = []
-    last = None
-    for at, other_at in sorted(pairs):
-        if last != (at - 1, other_at - 1):
-            found += run if sum(words[i] for i in run) >= min_words else []
-            run = []
-        run.append(at)
-        last = at, other_at
-    return found + (run if sum(words[i] for i in run) >= min_words else [])
-
-
-def copied_lines(lines: list[tuple[int, int, int, int]], min_words: int) -> list[int]:
-    """Line numbers to delete, from (line number, words, number of the other document, its line number)."""
-    partners, words = defaultdict(list), {}
-    for at, n, other, other_at in lines:
-        partners[other].append((at, other_at))
-        words[at] = n
-    common = sorted({at for pairs in partners.values() for at in [*in_order(pairs), *moved_lines(pairs, words, min_words)]})
-    gone: list[int] = []
-    block: list[int] = []
-    for at in [*common, None]:
-        if block and (at is None or at != block[-1] + 1):
-            gone += block if sum(words[i] for i in block) >= min_words else []
-            block = []
-        if at is not None:
-            block.append(at)
-    return gone
+def shortest_passages(text: str | None, min_words: int) -> dict[tuple[int, int], bytes]:
+    """Digests of the passages with just enough words, by their first line and the line behind their last."""
+    lines = [x for line in (text or "").encode().split(b"\n") if (x := line.strip())]
+    upto = np.cumsum([0, *(len(x.split()) for x in lines)])
+    ends = np.searchsorted(upto, upto[:-1] + min_words)  # of passages that begin at each line
+    starts = np.searchsorted(upto, upto[1:] - min_words, side="right") - 1  # of those that end at each line
+    spans = {(a, int(b)) for a, b in enumerate(ends) if b <= len(lines)} | {(int(a), b) for b, a in enumerate(starts, 1) if a >= 0}
+    return {(a, b): xxhash.xxh3_128_digest(b"\n".join(lines[a:b])) for a, b in spans}
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -90,39 +49,27 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for i, text in enumerate(batch["text"]):
-                seen: dict[bytes, int] = defaultdict(int)
-                lines = [x for line in (text or "").encode().split(b"\n") if (x := line.strip())]
-                for at, line in enumerate(lines):
-                    out.append((i, at, xxhash.xxh64_intdigest(line, seen[line]), len(line.split())))
-                    seen[line] += 1
-            part = pd.DataFrame(np.array(out, np.uint64).reshape(-1, 4).view(np.int64), columns=["i", "at", "line", "words"])
-            part.insert(0, "key", batch["key"].to_numpy()[part.pop("i")])
+            out = [(i, a, b, digest) for i, text in enumerate(batch["text"])
+                   for (a, b), digest in shortest_passages(text, min_words).items()]
+            part = pd.DataFrame(out, columns=["i", "start", "end", "passage"])
+            part.insert(0, "key", batch["key"].to_numpy()[part.pop("i").to_numpy(np.int64)])
             yield part
 
-    lines = stored(docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
-        split, f"key {kind}, at long, line long, words long"), "lines")
-    # Stored, so that the join deals out both sides anew and Spark can split a line that very many documents have.
-    first = stored(lines.groupBy("line").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n")).filter(
-        "n > 1").select("line", "first"), "lines")
-    shared = lines.join(first, "line").filter("key <> first.key")
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            gone = [copied_lines([(x["at"], x["words"], x["other"], x["other_at"]) for x in rows], min_words)
-                    for rows in batch["lines"]]
-            yield pd.DataFrame({"key": batch["key"], "gone": gone})[[bool(x) for x in gone]]
-
-    own = F.struct("at", "words", F.col("first.key").alias("other"), F.col("first.at").alias("other_at"))
-    return shared.groupBy("key").agg(F.collect_list(own).alias("lines")).mapInPandas(
-        align, f"key {kind}, gone array<long>").withColumnRenamed("key", key)
+    found = stored(docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
+        split, f"key {kind}, start int, end int, passage binary"), "lines")
+    # Stored, so that the join deals out both sides anew and Spark can split a passage that very many documents have.
+    first = stored(found.groupBy("passage").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter(
+        "first < last").select("passage", "first"), "lines")
+    lines = F.sequence("start", F.col("end") - 1)
+    return found.join(first, "passage").filter("key > first").groupBy("key").agg(
+        F.array_distinct(F.flatten(F.collect_set(lines))).alias("gone")).withColumnRenamed("key", key)
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """``docs`` with copied blocks deleted from ``text``, and ``n_lines_dropped``."""
-    gone = stored(repeated_lines(docs, key, text, min_words).select(F.col(key).alias("_key"), F.col("gone").alias("_gone")), "lines")
+    owner, drop = free_name(docs, "owner"), free_name(docs, "gone")
+    gone = stored(repeated_lines(docs, key, text, min_words).select(F.col(key).alias(owner), F.col("gone").alias(drop)), "lines")
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, gone: pd.Series) -> pd.Series:
@@ -138,10 +85,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
         return pd.Series([keep(t, g) for t, g in zip(texts, gone, strict=True)], dtype=object)
 
-    joined = docs.join(broadcast_if_small(gone, 200_000), docs[key] == gone["_key"], "left")
-    dropped = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone"))
-    cleaned = F.when(F.col("_gone").isNull(), docs[text]).otherwise(without(docs[text], F.col("_gone")))
-    return joined.select(*(cleaned.alias(c) if c == text else docs[c] for c in docs.columns), dropped.alias("n_lines_dropped"))
+    joined = docs.join(broadcast_if_small(gone, 200_000), docs[key] == gone[owner], "left")
+    dropped = F.when(F.col(drop).isNull(), 0).otherwise(F.size(drop))
+    cleaned = F.when(F.col(drop).isNull(), docs[text]).otherwise(without(docs[text], F.col(drop)))
+    return joined.select(*(cleaned.alias(c) if c == text else docs[c] for c in docs.columns
+                           if c != "n_lines_dropped"), dropped.alias("n_lines_dropped"))
 
 
 def document_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from shopframe.llm.columns import free_name
 from shopframe.session import broadcast_if_small, cut_lineage, stored
 
 MAX_COPIES = 3
@@ -118,23 +119,25 @@ def whole_copies(sizes: DataFrame, tilts: DataFrame, passes: int = 6) -> DataFra
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
-    """One row per row of ``docs``: ``key``, size, source_size, target, copies and taken, the copies' words."""
-    measured = stored(docs.select(F.col(key).alias("key"), F.col(source).cast("string").alias("source"), F.coalesce(
+                weights: tuple[int, ...] = WEIGHTS, dealt_by: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: ``key``, size, source_size, target, copies and taken, the copies' words.
+
+    Among documents of one source and size, the hash of ``dealt_by`` (by default the key) decides which get more copies.
+    """
+    measured = stored(docs.select(F.col(key).alias("key"), F.xxhash64(F.col(dealt_by or key).cast("string")).alias("order"), F.col(source).cast("string").alias("source"), F.coalesce(
         F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mixing")
     sizes = stored(measured.groupBy("source", "size").agg(F.count("*").alias("n")), "mixing")
     tilts = solve_tilts(sizes, source_targets(sizes, weights))
     plan = broadcast_if_small(stored(whole_copies(sizes, tilts), "mixing").select(
         F.col("source").alias("s"), F.col("size").alias("z"), "n", "source_size", "target", F.col("copies").alias("dealt")))
     # Documents of one source and size: so many get a copy more than the others, chosen by hash within small groups.
-    order = F.xxhash64(F.col("key").cast("string"))
     rows = measured.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))).withColumn(
-        "part", F.pmod(order, F.ceil(F.col("n") / ROWS_RANKED_TOGETHER)))
+        "part", F.pmod("order", F.ceil(F.col("n") / ROWS_RANKED_TOGETHER)))
     group = W.partitionBy("source", "size", "part")
     more = F.count("*").over(group) * (F.col("dealt") % F.col("n")) / F.col("n")
     # A group's share of the extra copies is rounded up or down by its own hash; a lone group's share is whole.
     chance = F.pmod(F.xxhash64("source", "size", "part"), F.lit(1 << 20)) / float(1 << 20)
-    extra = F.row_number().over(group.orderBy(order, "key")) <= F.floor(F.round(more, 6) + chance)
+    extra = F.row_number().over(group.orderBy("order", "key")) <= F.floor(F.round(more, 6) + chance)
     copies = F.floor(F.col("dealt") / F.col("n")) + extra.cast("long")
     return rows.withColumn("copies", copies).select(
         F.col("key").alias(key), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
@@ -145,12 +148,17 @@ def document_mix(spark: SparkSession, base: str) -> DataFrame:
     return mix_sources(spark.read.parquet(f"{base}/documents.parquet"))
 
 
-def mixed_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: each as often as it has copies.
+def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` as the mix takes them, each as often as it has copies.
 
-    Rows that share a key take the key's largest number of copies each.
+    Rows that share a key, or have none, are documents of their own.
     """
-    copies = stored(mix_sources(docs, key).groupBy(F.col(key).alias("mixed_key")).agg(F.max("copies").alias("mixed_copies"))
-                    .filter("mixed_copies > 0"), "mixing")
-    return docs.join(broadcast_if_small(copies), docs[key].eqNullSafe(copies["mixed_key"])).withColumn(
-        "mixed_copies", F.explode(F.sequence(F.lit(1), F.col("mixed_copies").cast("int")))).select(docs.columns)
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
+    shared = stored(rows.groupBy(F.col(key).alias("shared")).agg(F.count("*").alias("rows")).filter("rows > 1"), "mixing")
+    dealt_by = F.when(F.col("rows").isNull(), F.col(key).cast("string")).otherwise(F.concat(F.lit("row "), row))
+    named = rows.join(broadcast_if_small(shared), F.col(key).eqNullSafe(F.col("shared")), "left").select(
+        F.col(row).alias("row"), F.col(text).alias("text"), F.col(source).alias("source"), dealt_by.alias("dealt_by"))
+    taken = mix_sources(named, "row", dealt_by="dealt_by").filter("copies > 0")
+    taken = stored(taken.select(F.col("row").alias(row), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(row), "mixing")
+    return rows.join(broadcast_if_small(taken), row).select(docs.columns)

@@ -28,11 +28,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from shopframe.llm.columns import free_name
 from shopframe.operators.graph import connected_components
 from shopframe.session import broadcast_if_small, stored
 
@@ -61,11 +63,11 @@ def simhash(text: str | None, width: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-@F.pandas_udf(LongType())
-def fingerprint(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(LongType())
+def fingerprint(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Column form of :func:`simhash`, as a signed long."""
-    for batch in texts:
-        yield pd.Series(np.array([simhash(t) for t in batch], np.uint64).view(np.int64))
+    for batch in texts:  # text by text, so that only one is held as a Python string
+        yield pa.array(np.array([simhash(t.as_py()) for t in batch], np.uint64).view(np.int64))
 
 
 def chain_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -135,8 +137,9 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group: that with the smallest key, or any without a key if none has one."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash")
-    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "simhash")
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(row).alias("row"))
     groups = simhash_groups(rows.select(order.alias("member"), F.col(text).alias("text")), "member", "text")
-    copies = stored(groups.filter("member.row <> component_id.row").select(F.col("member.row").alias("_row")), "simhash")
-    return rows.join(broadcast_if_small(copies), "_row", "left_anti").select(docs.columns)
+    copies = stored(groups.filter("member.row <> component_id.row").select(F.col("member.row").alias(row)), "simhash")
+    return rows.join(broadcast_if_small(copies), row, "left_anti").select(docs.columns)

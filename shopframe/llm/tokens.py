@@ -25,7 +25,6 @@ from functools import lru_cache
 from string import punctuation
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -154,11 +153,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(LongType())
+def ids_crc32(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers."""
     for batch in ids:
-        yield batch.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes())).astype("int64")
+        flat, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+        yield pa.array([zlib.crc32(flat[a:b].astype("<i4", copy=False)) for a, b in zip(ends, ends[1:], strict=False)], pa.int64())
 
 
 def token_table(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

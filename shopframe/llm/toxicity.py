@@ -21,33 +21,45 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 N_BUCKETS = 1 << 20
 STEM_LENGTHS = (3, 4, 5)
+WORDS_REMEMBERED = 50_000
 WORD = re.compile(r"\w+")
 
 
-@lru_cache(maxsize=200_000)
 def word_buckets(word: str) -> tuple[int, ...]:
     """Hash buckets of a word and of its stems."""
     terms = [word, *(f"{word[:n]}*" for n in STEM_LENGTHS if len(word) > n)]
     return tuple(zlib.crc32(t.encode()) % N_BUCKETS for t in terms)
 
 
-def text_buckets(text: str | None) -> set[int]:
-    """Buckets of all terms in a whole text."""
-    return {b for word in set(WORD.findall((text or "").lower())) for b in word_buckets(word)}
+class KnownWords(dict):
+    """What ``look_up`` finds for a word, remembered for the task at hand."""
+
+    def __init__(self, look_up: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.look_up = look_up
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= WORDS_REMEMBERED:
+            self.clear()
+        self[word] = found = self.look_up(word)
+        return found
+
+    def of(self, text: str | None) -> set[int]:
+        """What is found for all words of a whole text."""
+        return {x for word in set(WORD.findall((text or "").lower())) for x in self[word]}
 
 
 @dataclass(frozen=True)
@@ -59,20 +71,24 @@ class ToxicityModel:
     linear: np.ndarray
     factors: np.ndarray
 
-    def score(self, text: str | None) -> float:
-        rows = [self.slots[b] for b in text_buckets(text) if b in self.slots]
+    def word_rows(self, word: str) -> tuple[int, ...]:
+        return tuple(self.slots[b] for b in word_buckets(word) if b in self.slots)
+
+    def score(self, text: str | None, known: KnownWords | None = None) -> float:
+        found = (KnownWords(self.word_rows) if known is None else known).of(text)
         z = self.intercept
-        if rows:
-            rows.sort()  # the same terms add up in the same order everywhere
+        if found:
+            rows = sorted(found)  # the same terms add up in the same order everywhere
             v = self.factors[rows]
             z += self.linear[rows].sum() + 0.5 * (v.sum(0) ** 2 - (v**2).sum(0)).sum()
         return float(1 / (1 + np.exp(-np.clip(z, -50, 50))))
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _buckets(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield batch.map(lambda t: sorted(text_buckets(t)))
+@F.arrow_udf(ArrayType(IntegerType()))
+def _buckets(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    known = KnownWords(word_buckets)
+    for batch in texts:  # text by text, so that only one is held as a Python string
+        yield pa.array([np.array(sorted(known.of(t.as_py())), np.int32) for t in batch], pa.list_(pa.int32()))
 
 
 def informative_buckets(rows: DataFrame, n_positive: int, n_rows: int, keep: int) -> list[int]:
@@ -122,10 +138,11 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", to:
     """Add column ``to``: the probability that a text is toxic."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(DoubleType())
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = KnownWords(shared.value.word_rows)
         for batch in texts:
-            yield batch.map(shared.value.score).astype("float64")
+            yield pa.array([shared.value.score(t.as_py(), known) for t in batch], pa.float64())
 
     return df.withColumn(to, score(F.col(text)))
 

@@ -5,15 +5,14 @@ and the longest fitting rule decides.  Addresses that rules decide are also the
 from which the rest are judged.
 
 Per host, paths form a tree of segments.  A segment that varies (it has a digit,
-or is one of many rare ones in its place) becomes a wildcard, so that
+or is one of many rare ones in its place whose labels agree with the others') becomes a wildcard, so that
 ``/en/7817`` and ``/en/9034`` share the template ``/en/*``.  The tree is read from the
 host downwards: each branch has a share of blocked labels, smoothed towards its
 parent's.  Sister branches whose shares don't differ more than chance allows are merged and
 share their labels.  A template is blocked if its smoothed share reaches ``MIN_BLOCKED``.
 
 Defined cases: a null address or one without ``://`` has an empty host and path, which form a
-host of their own; paths deeper than ``DEPTH`` segments are judged by their first ones;
-a host without labels is allowed; repeated rows are judged alike.  Other columns are not read.
+host of their own; a host without labels is allowed; repeated rows are judged alike.  Other columns are not read.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-DEPTH = 3
 WILDCARD = "*"
 MIN_SEGMENT_SHARE = 0.02
 PRIOR_LABELS = 10.0
@@ -56,51 +54,56 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
     return found
 
 
-def _tree(paths: DataFrame) -> DataFrame:
-    """Add ``template``, the path's generalised segments, to rows of (host, segments, n, labelled, blocked)."""
-    rows = paths.withColumn("template", F.array().cast("array<string>"))
-    for level in range(DEPTH):
+def _smoothed(labelled: Column, blocked: Column, towards: Column) -> Column:
+    return (blocked + PRIOR_LABELS * towards) / (labelled + PRIOR_LABELS)
+
+
+def _differs(labelled: Column, blocked: Column, all_labelled: Column, all_blocked: Column) -> Column:
+    """Whether a branch's share of blocked labels differs from that of its sisters by more than chance allows."""
+    one, rest = F.lit(1), all_labelled - labelled
+    pooled = (all_blocked + 0.5) / (all_labelled + 1)
+    gap = F.abs(blocked / F.greatest(labelled, one) - (all_blocked - blocked) / F.greatest(rest, one))
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(labelled, one) + 1 / F.greatest(rest, one)))
+    return (labelled > 0) & (rest > 0) & (gap > 2 * error)
+
+
+def path_tree(paths: DataFrame) -> DataFrame:
+    """``template`` and ``share`` for each (host, segments), from rows that also have n, labelled and blocked counts.
+
+    A branch is followed only while it holds labels of both kinds: below one whose labels agree
+    there is nothing left to tell apart.  So the tree is as deep as the labels ask for.
+    """
+    counts = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
+    everywhere = paths.agg(F.least(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0)), F.lit(0.5)).alias("everywhere"))
+    hosts = paths.groupBy("host").agg(*counts).join(F.broadcast(everywhere)).select(  # never enough to block a host without labels
+        "host", _smoothed(F.col("labelled"), F.col("blocked"), F.col("everywhere")).alias("share"),
+        F.col("blocked").between(F.lit(1), F.col("labelled") - 1).alias("mixed"))
+    rows = cut_lineage(paths.join(hosts, "host").withColumn("template", F.array().cast("array<string>")))
+    level, node = 0, ["host", "template"]
+    while True:
         segment = F.get("segments", F.lit(level))
-        named = rows.groupBy("host", "template", segment.alias("segment")).agg(F.sum("n").alias("n")).filter("segment IS NOT NULL")
-        whole = named.groupBy("host", "template").agg(F.sum("n").alias("of"))
-        common = named.join(whole, ["host", "template"]).filter(F.col("n") >= MIN_SEGMENT_SHARE * F.col("of")).filter(
-            F.col("n") > 1).select("host", "template", "segment", F.lit(True).alias("common"))
-        next_one = F.when(F.col("segment").isNotNull(), F.array(F.when(F.col("common"), F.col("segment")).otherwise(WILDCARD)))
-        rows = rows.withColumn("segment", segment).join(broadcast_if_small(cut_lineage(common)), ["host", "template", "segment"], "left")
-        rows = rows.withColumn("template", F.concat("template", F.coalesce(next_one, F.array().cast("array<string>")))).drop(
-            "segment", "common")
-    return rows
-
-
-def blocked_shares(templates: DataFrame) -> DataFrame:
-    """Smoothed share of blocked labels for each (host, template), from rows with ``labelled`` and ``blocked`` counts."""
-    depths = F.sequence(F.lit(0), F.size("template"))
-    nodes = cut_lineage(templates.select("host", "labelled", "blocked", F.explode(F.transform(
-        depths, lambda d: F.slice("template", 1, d))).alias("node")).groupBy("host", "node").agg(
-        F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
-    everywhere = F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))
-    total = templates.agg(F.least(everywhere, F.lit(0.5)).alias("share"))  # never enough to block a host without labels
-
-    def smoothed(labelled: Column, blocked: Column) -> Column:
-        return (blocked + PRIOR_LABELS * F.col("share")) / (labelled + PRIOR_LABELS)
-
-    shares = nodes.filter(F.size("node") == 0).crossJoin(F.broadcast(total)).select(
-        "host", "node", smoothed(F.col("labelled"), F.col("blocked")).alias("share"))
-    level, found = shares, shares
-    for depth in range(1, DEPTH + 1):
-        own = nodes.filter(F.size("node") == depth).withColumn("parent", F.slice("node", 1, depth - 1))
-        sisters = own.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-        both = own.join(sisters, ["host", "parent"]).join(level.withColumnRenamed("node", "parent"), ["host", "parent"])
-        rest = F.col("all_labelled") - F.col("labelled")
-        pooled = (F.col("all_blocked") + 0.5) / (F.col("all_labelled") + 1)
-        gap = F.abs(F.col("blocked") / F.greatest(F.col("labelled"), F.lit(1))
-                    - (F.col("all_blocked") - F.col("blocked")) / F.greatest(rest, F.lit(1)))
-        error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest(F.col("labelled"), F.lit(1)) + 1 / F.greatest(rest, F.lit(1))))
-        alike = (F.col("labelled") == 0) | (rest == 0) | (gap <= 2 * error)
-        level = cut_lineage(both.select("host", "node", F.when(alike, smoothed(F.col("all_labelled"), F.col("all_blocked"))).otherwise(
-            smoothed(F.col("labelled"), F.col("blocked"))).alias("share")))
-        found = found.union(level)
-    return found.select("host", F.col("node").alias("template"), "share")
+        split = rows.filter("mixed").withColumn("segment", segment).filter("segment IS NOT NULL")
+        if split.isEmpty():
+            return rows.select("host", "segments", "template", "share")
+        parents = split.groupBy(*node).agg(F.sum("n").alias("of"), F.sum("labelled").alias("all_labelled"),
+                                           F.sum("blocked").alias("all_blocked"), F.first("share").alias("above"))
+        differs = _differs(*(F.col(c) for c in ("labelled", "blocked", "all_labelled", "all_blocked")))
+        named = (F.col("n") > 1) & (F.col("n") >= MIN_SEGMENT_SHARE * F.col("of")) | differs
+        branches = split.groupBy(*node, "segment").agg(*counts).join(parents, node).withColumn(
+            "name", F.when(named, F.col("segment")).otherwise(WILDCARD))
+        merged = branches.groupBy(*node, "name").agg(*counts, *(F.first(c).alias(c) for c in ("all_labelled", "all_blocked", "above")))
+        own, sisters = (_smoothed(F.col(a), F.col(b), F.col("above")) for a, b in (("labelled", "blocked"), ("all_labelled", "all_blocked")))
+        judged = merged.select(*node, "name", F.when(differs, own).otherwise(sisters).alias("below"),
+                               F.col("blocked").between(F.lit(1), F.col("labelled") - 1).alias("still_mixed"))
+        found = cut_lineage(branches.select(*node, "segment", "name").join(judged, [*node, "name"]))
+        went = F.col("name").isNotNull()
+        rows = cut_lineage(rows.withColumn("segment", F.when(F.col("mixed"), segment)).join(
+            broadcast_if_small(found), [*node, "segment"], "left").select(
+            "host", "segments", "n", "labelled", "blocked",
+            F.when(went, F.concat("template", F.array("name"))).otherwise(F.col("template")).alias("template"),
+            F.when(went, F.col("below")).otherwise(F.col("share")).alias("share"),
+            (went & F.coalesce("still_mixed", F.lit(False))).alias("mixed")))
+        level += 1
 
 
 def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url",
@@ -110,15 +113,12 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url",
     # Segments with a digit vary from page to page; making them wildcards first leaves few distinct paths.
     segments = F.transform(F.filter(F.split("path", "/"), lambda s: s != ""),
                            lambda s: F.when(s.rlike(r"\d"), WILDCARD).otherwise(s))
-    ruled = stored(parts.withColumn("by", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "segments", F.slice(segments, 1, DEPTH)), "urls")
+    ruled = stored(parts.withColumn("by", fitting_rule(F.col("host"), F.col("path"), rules)).withColumn("segments", segments), "urls")
     blocked = F.coalesce((F.col("by.verdict") == "block").cast("long"), F.lit(0))
     paths = cut_lineage(ruled.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count("by").alias("labelled"), F.sum(blocked).alias("blocked")))
-    tree = cut_lineage(_tree(paths))
-    judged = tree.join(blocked_shares(tree), ["host", "template"]).select("host", "segments", "template", "share")
     by_tree = F.when(F.col("share") >= MIN_BLOCKED, "block").otherwise("allow")
-    return ruled.join(broadcast_if_small(stored(judged, "urls")), ["host", "segments"]).select(
+    return ruled.join(broadcast_if_small(stored(path_tree(paths), "urls")), ["host", "segments"]).select(
         F.col("key").alias(key), "host", "path", F.col("by.rule").alias("rule"), F.coalesce("by.verdict", by_tree).alias("verdict"),
         F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), F.col("share").alias("blocked_share"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -91,6 +92,16 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_mix_counts_rows_with_repeated_or_missing_ids(spark):
+    rows = [(None if i % 2 else i % 50, "w " * (5 + i % 40), "ab"[i % 5 > 2], i) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int")
+    sizes = {s: sum(len(t.split()) for _, t, source, _ in rows if source == s) for s in "ab"}
+    mixed = [tuple(r) for r in mixed_documents(docs).collect()]
+    assert set(mixed) <= set(rows) and max(Counter(mixed).values()) <= MAX_COPIES
+    for name, want in plain_targets(sizes).items():
+        assert sum(len(t.split()) for _, t, source, _ in mixed if source == name) == pytest.approx(want, rel=0.01)
+
+
 def test_token_files_give_back_every_text(spark, tmp_path):
     texts = ["Plain words, repeated words.", None, "", "don't l'été 12 | <|endoftext|> x y é", "word " * 30_000, "Plain words, repeated words."]
     docs = spark.createDataFrame([(i * 3 % 7, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")

@@ -7,10 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from shopframe.llm.language import identify_languages
-from shopframe.llm.licenses import NOTICES, scan_licenses
+from shopframe.llm.licenses import NOTICES, Templates, scan_licenses
 from shopframe.llm.quality import judge_quality, text_counts
 from shopframe.llm.toxicity import fit_toxicity, score_toxicity
-from shopframe.llm.urls import judge_urls
+from shopframe.llm.urls import judge_urls, path_tree
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
 
@@ -80,6 +80,24 @@ def test_license_notices_amid_other_text(spark):
     assert sorted((r.doc_id, r.license, r.line) for r in got) == [(1, "proprietary", 2), (2, "MIT", 3)]
 
 
+def test_related_licenses_are_told_apart():
+    templates = Templates(NOTICES, 0.8)
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU{} General Public License" \
+          " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the" \
+              " following conditions are met:"
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote" \
+            " products derived from this software without specific prior written permission."
+    want = {cc.format(""): {"CC-BY-4.0"}, cc.format("-NonCommercial"): {"CC-BY-NC-4.0"}, cc.format("-ShareAlike"): {"CC-BY-SA-4.0"},
+            cc.format("-NoDerivatives"): {"CC-BY-ND-4.0"}, cc.format("").replace("4.0", "3.0"): set(),
+            gnu.format("", 2): {"GPL-2.0"}, gnu.format("", 3): {"GPL-3.0"}, gnu.format(" Lesser", 3): {"LGPL-3.0"},
+            gnu.format(" Affero", 3): {"AGPL-3.0"}, opening: {"BSD-2-Clause"}, f"{opening}\n{third}": {"BSD-3-Clause"}}
+    for notice, names in want.items():
+        for text in (notice, f"Some words before.\n\n{notice}\n\nmore", f"// Tool for lists of words, written by many. {notice} Then it goes on."):
+            assert set(templates.scan(text)) == names, text
+
+
 def test_license_notices(spark):
     rows = [(1, "Text.\nLICENSED under the\nApache License, version 2.0\n\nmore"), (2, "released under the mit license"), (3, None), (4, ""),
             (5, "The license of this word is not under discussion."), (None, "All rights reserved."), (2, "released under the mit license")]
@@ -104,6 +122,20 @@ def test_addresses_follow_rules_then_the_tree(spark):
     assert judge_urls(pages.limit(0)).collect() == []
 
 
+def test_deep_and_rare_branches_are_found(spark):
+    rules = (("com", "/", "allow"), ("com", "/a/b/c/d/bad/", "block"), ("com", "/rare/", "block"))
+    good = [f"http://x.com/a/b/c/d/{w}/{i}" for w in ("good", "fine") for i in range(900)]
+    bad = [f"http://x.com/a/b/c/d/bad/{i}" for i in range(60)] + [f"http://x.com/rare/{i}" for i in range(25)]
+    labels = spark.createDataFrame([(u,) for u in good + bad], "url string")
+    parts = labels.select(F.lit("x.com").alias("host"), F.split(F.regexp_extract("url", "x.com/(.*)/", 1), "/").alias("segments"),
+                          (F.col("url").contains("/bad/") | F.col("url").contains("/rare/")).cast("long").alias("blocked"))
+    paths = parts.groupBy("host", "segments").agg(F.count("*").alias("n"), F.count("*").alias("labelled"), F.sum("blocked").alias("blocked"))
+    shares = {"/".join(r.segments): r.share for r in path_tree(paths).collect()}
+    assert shares["a/b/c/d/bad"] > 0.8 and shares["rare"] > 0.7 and max(shares["a/b/c/d/good"], shares["a/b/c/d/fine"]) < 0.1
+    long = spark.createDataFrame([(1, "http://x.com/" + "a/" * 3000), (2, "http://x.com/a/b/c/d/bad/1")], "page_id int, url string")
+    assert {r.page_id: r.verdict for r in judge_urls(long, rules=rules).collect()} == {1: "allow", 2: "block"}
+
+
 def test_languages_use_text_markup_and_host(spark):
     rnd = random.Random(8)
     north, south = [w + "ck" for w in WORDS], [w + "io" for w in WORDS]

@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from shopframe.llm.lines import drop_repeated_lines, in_order
+from shopframe.llm.lines import drop_repeated_lines
 from shopframe.llm.simhash import chain_links, keep_first_of_groups, linked_fingerprints, simhash, simhash_groups
 
 DOCS = "doc_id long, text string, component_id string"
@@ -73,9 +73,31 @@ def test_groups_with_odd_rows(spark):
     assert simhash_groups(docs.limit(0)).collect() == []
 
 
-def test_longest_chain_in_order():
-    assert in_order([(0, 5), (1, 1), (2, 2), (3, 0), (4, 3)]) == [1, 2, 4]
-    assert in_order([]) == []
+def shared_lines(earlier: list[str], later: list[str], min_words: int) -> set[int]:
+    """Lines of ``later`` in a run that ``earlier`` has line for line, by trying all runs."""
+    return {i for a in range(len(later)) for b in range(a + 1, len(later) + 1)
+            if sum(len(x.split()) for x in later[a:b]) >= min_words
+            and any(earlier[k:k + b - a] == later[a:b] for k in range(len(earlier))) for i in range(a, b)}
+
+
+def test_removed_lines_equal_brute_force(spark):
+    rnd = random.Random(9)
+    pool = [" ".join(f"{chr(97 + i)}{k}" for k in range(rnd.randrange(1, 8))) for i in range(9)]
+    made = [[rnd.choice(pool) for _ in range(rnd.randrange(14))] for _ in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(made)], "doc_id long, text string")
+    want = {}
+    for i, lines in enumerate(made):
+        gone = set().union(*(shared_lines(e, lines, 8) for e in made[:i]), set())
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    assert {r.doc_id: (r.text, r.n_lines_dropped) for r in drop_repeated_lines(docs, min_words=8).collect()} == want
+    assert sum(n for _, n in want.values()) > 50
+
+
+def test_headings_in_a_row_stay(spark):
+    heads = [f"Heading {i} of a chapter with nine words in it" for i in range(3)]
+    texts = ["\n".join(f"{h}\nIts own text {h}" for h in heads), "\n".join(heads)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == dict(enumerate(texts))
 
 
 def test_passages_in_another_order_leave_the_later_documents(spark):
