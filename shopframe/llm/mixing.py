@@ -153,12 +153,16 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
 
     Rows that share a key, or have none, are documents of their own.
     """
-    row = free_name(docs, "row")
-    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
-    shared = stored(rows.groupBy(F.col(key).alias("shared")).agg(F.count("*").alias("rows")).filter("rows > 1"), "mixing")
-    dealt_by = F.when(F.col("rows").isNull(), F.col(key).cast("string")).otherwise(F.concat(F.lit("row "), row))
-    named = rows.join(broadcast_if_small(shared), F.col(key).eqNullSafe(F.col("shared")), "left").select(
-        F.col(row).alias("row"), F.col(text).alias("text"), F.col(source).alias("source"), dealt_by.alias("dealt_by"))
-    taken = mix_sources(named, "row", dealt_by="dealt_by").filter("copies > 0")
-    taken = stored(taken.select(F.col("row").alias(row), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(row), "mixing")
+    key_name = F.col(key).alias("shared")
+    shared = stored(docs.groupBy(key_name).agg(F.count("*").alias("rows")).filter("rows > 1 OR shared IS NULL"), "mixing")
+    if shared.isEmpty():
+        rows, row, named = docs, key, docs
+    else:
+        row = free_name(docs, "row")
+        rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
+        dealt_by = F.when(F.col("rows").isNull(), F.col(key).cast("string")).otherwise(F.concat(F.lit("row "), row))
+        named = rows.join(broadcast_if_small(shared), F.col(key).eqNullSafe(F.col("shared")), "left").select(
+            row, text, source, dealt_by.alias(free_name(docs, "dealt_by")))
+    taken = mix_sources(named, row, text, source, dealt_by=None if named is docs else named.columns[-1]).filter("copies > 0")
+    taken = stored(taken.select(row, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(row), "mixing")
     return rows.join(broadcast_if_small(taken), row).select(docs.columns)
