@@ -34,14 +34,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's shared folder, or ``fallback`` when none is configured."""
-    sc = spark.sparkContext
-    if not sc._jsc.sc().getCheckpointDir().isDefined() and not sc.getConf().get(CHECKPOINT_CONF, None):
-        sc.setCheckpointDir(fallback)
-    return shared_dir(spark)
-
-
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{shared_dir(spark)}/{job}/{run_id or uuid.uuid4().hex}"
