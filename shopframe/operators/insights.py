@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shopframe.functions.sqltext import status_code_sql
 from shopframe.functions.text import leading_int_or_null, norm, status_code
 from shopframe.operators.changes import CANCELLED, distinct_updates
+from shopframe.operators.common import global_rank
 from shopframe.operators.graph import connected_components
 
 PARTNERS = 20
+RECOMMENDED = 10
 
 
 def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame, n: int = PARTNERS) -> DataFrame:
@@ -33,6 +35,35 @@ def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame, n:
         (F.col("orders_together") / F.col("_orders")).alias("share"))
 
 
+def customer_recommendations(orders: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame,
+                             n: int = RECOMMENDED) -> DataFrame:
+    """For each customer, ``n`` active products to buy next: customer_id, rank, product_id, score.
+
+    A product's score is the sum, over what the customer has bought, of how often the two are bought in the same order,
+    in proportion to the orders that hold the customer's product.  Best sellers the customer hasn't bought fill up what is missing, with score 0.
+    """
+    active = products.filter(norm("status") == "active").select(F.col("id").alias("product_id"))
+    placed = orders.filter(~status_code("status").eqNullSafe(F.lit(CANCELLED))).select(F.col("id").alias("order_id"), "customer_id")
+    sold = lines.select("order_id", "product_id").join(placed, "order_id")
+    popular = sold.join(active, "product_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("sold"))
+    known = customers.select(F.col("id").alias("customer_id")).distinct()
+    owned = sold.select("customer_id", "product_id").distinct().join(known, "customer_id", "left_semi")
+    partners = bought_together(orders, lines, products).select("product_id", "partner_id", "share")
+    likely = (owned.join(partners, "product_id").groupBy("customer_id", F.col("partner_id").alias("product_id"))
+              .agg(F.sum("share").alias("score")).join(active, "product_id", "left_semi"))
+    # Among so many best sellers more than the customer owns, at least n are new to the customer.
+    most = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_owned"))
+    best = global_rank(popular, [F.col("sold").desc(), F.col("product_id").asc()]).withColumnRenamed("rank", "place")
+    wanted = known.join(most, "customer_id", "left").select("customer_id", F.explode(F.sequence(
+        F.lit(1), (F.coalesce("n_owned", F.lit(0)) + n).cast("int"))).alias("place"))
+    filler = wanted.join(best, "place").select("customer_id", "product_id", F.lit(0.0).alias("score"))
+    choice = likely.select("customer_id", "product_id", "score").unionByName(filler).join(
+        owned, ["customer_id", "product_id"], "left_anti").groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("customer_id").orderBy(F.round("score", 9).desc(), F.desc("sold"), "product_id")
+    ranked = choice.join(popular, "product_id", "left").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    return ranked.select("customer_id", "rank", "product_id", "score")
+
+
 def customer_identities(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The person behind each order: orders linked by account, email or phone, however long the chain.
 

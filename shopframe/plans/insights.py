@@ -16,6 +16,11 @@ def bought_together(spark: SparkSession, base: str, n: int = I.PARTNERS) -> Data
     return I.bought_together(t.shop_orders, t.order_lines, t.products, n)
 
 
+def customer_recommendations(spark: SparkSession, base: str, n: int = I.RECOMMENDED) -> DataFrame:
+    t = Tables(spark, base)
+    return I.customer_recommendations(t.shop_orders, t.order_lines, t.products, t.customers, n)
+
+
 def customer_identities(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return I.customer_identities(t.shop_orders, t.customers)

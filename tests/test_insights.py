@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from shopframe.operators.insights import customer_recommendations
 from shopframe.plans import images, insights, staff
 from shopframe.sources.tables import Tables
 
@@ -74,3 +75,18 @@ def test_nearest_image_equals_comparing_all(spark, sf001):
             want[r.id] = near if near[0] <= 15 else (None, None)
     got = {r.message_id: (r.distance, r.product_id) for r in images.nearest_product_image(spark, sf001).collect()}
     assert got == want and any(d is not None for d, _ in got.values())
+
+
+def test_recommendations_follow_what_others_bought(spark):
+    bought = {1: [1, 2], 2: [1, 2], 3: [1], 4: [3], 5: [3, 4], 6: [5], 7: [5], 8: [5]}  # products by customer, one order each
+    orders = spark.createDataFrame([(c, c, "completed") for c in bought], "id long, customer_id long, status string")
+    lines = spark.createDataFrame([(c, p) for c, ps in bought.items() for p in ps], "order_id long, product_id long")
+    products = spark.createDataFrame([(p, "inactive" if p == 4 else "active") for p in range(1, 7)], "id long, status string")
+    customers = spark.createDataFrame([(c,) for c in [*bought, 99]], "id long")
+    got = {}
+    for r in customer_recommendations(orders, lines, products, customers, n=2).orderBy("customer_id", "rank").collect():
+        got.setdefault(r.customer_id, []).append(r.product_id)
+    assert got[3] == [2, 5]  # bought with the customer's product, then the best seller
+    assert got[4] == [1, 5] or got[4] == [5, 1]  # the partner is no longer for sale
+    assert set(got[99]) == {1, 5} and got[6] == [1, 2]
+    assert all(not set(ps) & set(bought.get(c, [])) and len(ps) == 2 for c, ps in got.items())
