@@ -13,25 +13,31 @@ Plan:
 2. A product whose total candidate demand fits its stock never refuses
    anyone; only lines on *contended* products take part in what follows.
    Orders with no contended line are accepted at once.
-3. Certification rounds.  For each undecided line, ``lo`` is the demand of
-   earlier accepted orders on its product and ``hi`` that of earlier
-   accepted or undecided ones.  An order is accepted when ``hi + qty`` fits
-   on all its lines and rejected when ``lo + qty`` overflows on any line.
-   The earliest undecided order always resolves, so rounds terminate; each
-   round's state is checkpointed to cut lineage.
-4. The prefix sums run per ``(product, day)`` chunk plus a per-product
-   offset from a small table of chunk totals, so a best seller's lines are
-   spread over many tasks instead of one.
+3. The contested lines are cut by arrival time into slices of about
+   ``SLICE_LINES`` lines, and each slice is replayed order by order in a task
+   of its own, from the stock that the slices before it left in the last
+   pass.  Passes repeat, for slices whose opening stock changed only, until
+   none does.  The first slice is right after one pass and each pass settles
+   at least the next one, so this ends, and at that point every slice started
+   from the true stock.
+4. What passes between slices is one row per slice and product, summed
+   before it is shuffled; each pass stores it in the shared folder.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions.text import leading_int
 from shopframe.session import cut_lineage
 
+SLICE_LINES = 200_000  # contested lines that one task replays
+
 REASONS = ("no_lines", "bad_quantity", "unknown_product", "out_of_stock")
 
 
@@ -53,31 +59,58 @@ def order_checks(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Da
     return o.join(stats, "order_id", "left").select("order_id", "created_at", reason.alias("reason"))
 
 
-def _prefix_sums(lines: DataFrame) -> DataFrame:
-    """Add ``lo``/``hi``: demand of earlier accepted / accepted-or-undecided orders per product.
-
-    ``lines`` has order_id, product_id, created_at, day, qty, stock, state.
-    """
-    acc = F.when(F.col("state") == "A", F.col("qty")).otherwise(F.lit(0))
-    live = F.col("qty")
-    lines = lines.withColumn("_qa", acc).withColumn("_qu", live)
-    order = [F.col("created_at").asc(), F.col("order_id").asc()]
-    within = (Window.partitionBy("product_id", "day").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    local = (lines.withColumn("_lo", F.coalesce(F.sum("_qa").over(within), F.lit(0)))
-             .withColumn("_hi", F.coalesce(F.sum("_qu").over(within), F.lit(0))))
-    chunks = lines.groupBy("product_id", "day").agg(F.sum("_qa").alias("_ca"), F.sum("_qu").alias("_cu"))
-    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select("product_id", "day",
-                            F.coalesce(F.sum("_ca").over(earlier), F.lit(0)).alias("_oa"),
-                            F.coalesce(F.sum("_cu").over(earlier), F.lit(0)).alias("_ou"))
-    return (local.join(offsets, ["product_id", "day"])
-            .withColumn("lo", F.col("_lo") + F.col("_oa"))
-            .withColumn("hi", F.col("_hi") + F.col("_ou"))
-            .drop("_qa", "_qu", "_lo", "_hi", "_oa", "_ou"))
-
-
-def allocate(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def _replay(lines: pd.DataFrame, opening: pd.DataFrame):
+    """Each order of one slice with its lines and whether the stock, ``opening`` at first, covers all of them."""
+    left = dict(zip(opening["product_id"], opening["opening"]))
+    by_arrival = lines.sort_values(["created_at", "order_id"])
+    columns = (by_arrival[name].tolist() for name in ("order_id", "product_id", "qty"))
+    for order_id, asked in groupby(zip(*columns), key=itemgetter(0)):
+        wanted = [(product, qty) for _, product, qty in asked]
+        accepted = all(left[product] >= qty for product, qty in wanted)
+        if accepted:
+            for product, qty in wanted:
+                left[product] -= qty
+        yield order_id, wanted, accepted
+
+
+def _units_taken(lines: pd.DataFrame, opening: pd.DataFrame) -> pd.DataFrame:
+    taken = dict.fromkeys(opening["product_id"], 0)
+    for _, wanted, accepted in _replay(lines, opening):
+        for product, qty in wanted if accepted else ():
+            taken[product] += qty
+    return opening.assign(units=opening["product_id"].map(taken))[["slice", "product_id", "stock", "opening", "units"]]
+
+
+def _accepted_orders(lines: pd.DataFrame, opening: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"order_id": [order for order, _, accepted in _replay(lines, opening) if accepted]}, dtype="int64")
+
+
+def _replay_slices(lines: DataFrame, opening: DataFrame, replay, schema: str) -> DataFrame:
+    return lines.groupBy("slice").cogroup(opening.groupBy("slice")).applyInPandas(replay, schema)
+
+
+def _accepted_contested(contested: DataFrame, slice_lines: int) -> DataFrame:
+    """The orders among ``contested`` (order_id, created_at, product_id, qty, stock) that get their stock."""
+    slices = contested.count() // slice_lines + 1
+    # The bounds of a range partitioning come from a sample, so its result is stored before it is used twice.
+    lines = cut_lineage(contested.repartitionByRange(slices, "created_at", "order_id")
+                        .withColumn("slice", F.spark_partition_id()))
+    earlier = Window.partitionBy("product_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    # New column identities keep the two sides of the replay apart.
+    state = lines.groupBy(F.col("slice").alias("slice"), F.col("product_id").alias("product_id")).agg(
+        F.first("stock").alias("stock"), F.lit(None).cast("long").alias("opening"), F.lit(0).cast("long").alias("units"))
+    while True:
+        state = cut_lineage(state.withColumn("_next", F.col("stock") - F.coalesce(F.sum("units").over(earlier), F.lit(0))))
+        changed = state.filter(~F.col("_next").eqNullSafe(F.col("opening"))).select("slice").distinct()
+        opening = state.withColumn("opening", F.col("_next")).drop("_next")
+        if changed.isEmpty():
+            return _replay_slices(lines, opening, _accepted_orders, "order_id long")
+        again = _replay_slices(lines.join(changed, "slice", "left_semi"), opening.join(changed, "slice", "left_semi"),
+                               _units_taken, "slice int, product_id long, stock long, opening long, units long")
+        state = opening.join(changed, "slice", "left_anti").unionByName(again)
+
+
+def allocate(orders: DataFrame, lines: DataFrame, products: DataFrame, slice_lines: int = SLICE_LINES) -> DataFrame:
     """Decision per order: ``order_id, created_at, accepted, reason``."""
     checks = order_checks(orders, lines, products)
     stock = opening_stock(products)
@@ -90,17 +123,8 @@ def allocate(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFr
     contended = totals.join(stock, "product_id").filter(F.col("_total") > F.col("stock")) \
         .select("product_id")
     contested = cut_lineage(demand.join(contended, "product_id").select(
-        "order_id", "created_at", F.to_date("created_at").alias("day"), "product_id", "qty", "stock",
-        F.lit("U").alias("state")))
-    live = contested
-    whole_order = Window.partitionBy("order_id")
-    while not live.filter("state = 'U'").isEmpty():
-        overflows = F.bool_or(F.col("lo") + F.col("qty") > F.col("stock")).over(whole_order)
-        fits = F.bool_and(F.col("hi") + F.col("qty") <= F.col("stock")).over(whole_order)
-        decided = F.when(F.col("state") == "A", "A").when(overflows, "R").when(fits, "A").otherwise("U")
-        live = cut_lineage(_prefix_sums(live).withColumn("_decided", decided).filter("_decided <> 'R'")
-                           .drop("state", "lo", "hi").withColumnRenamed("_decided", "state"))
-    accepted = live.select("order_id").distinct().withColumn("_in", F.lit(True))
+        "order_id", "created_at", "product_id", "qty", "stock"))
+    accepted = _accepted_contested(contested, slice_lines).withColumn("_in", F.lit(True))
     result = contested.select("order_id").distinct().join(accepted, "order_id", "left").select(
         "order_id", F.col("_in").isNotNull().alias("_acc"))
     decided = checks.join(result, "order_id", "left")

@@ -108,3 +108,14 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], bucket: Col
         *[local[c] for c in local.columns], offsets["_offset"])
     return (joined.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def rank_within_ranges(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based rank of rows within each key, with a hot key split by its number of rows.
+
+    Unlike ``rank_within`` this needs no column to split by: the rows are range-partitioned by key and
+    ``order``, so one day that holds most of a key's rows is split as well.  ``order`` must be a total order.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, *keys, *order).withColumn("_range", F.spark_partition_id()))
+    return rank_within(ranged, keys, order, F.col("_range"), bucket_desc=False, rank_col=rank_col).drop("_range")

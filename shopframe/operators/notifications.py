@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.sqltext import status_code_sql
 from shopframe.functions.text import leading_int_or_null, norm, status_code
 from shopframe.functions.time import shop_clock
-from shopframe.operators.common import rank_within
+from shopframe.operators.common import rank_within_ranges
 
 COLUMNS = ["recipient_type", "user_id", "type", "source_id", "order_id", "review_id", "status",
            "created_at"]
@@ -89,9 +89,8 @@ def notification_feed(notifications: DataFrame, orders: DataFrame, lines: DataFr
     o = orders.select(F.col("id").alias("order_id"), status_code("status").alias("order_status"),
                       "final_total")
     feed = notifications.join(o, "order_id", "left").join(names, "order_id", "left")
-    ranked = rank_within(feed, ["recipient_type", "user_id"],
-                         [F.col("created_at").desc(), F.col("type").asc(), F.col("source_id").desc()],
-                         F.to_date("created_at"), bucket_desc=True)
+    ranked = rank_within_ranges(feed, ["recipient_type", "user_id"],
+                                [F.col("created_at").desc(), F.col("type").asc(), F.col("source_id").desc()])
     return ranked.select("recipient_type", "user_id", "rank", "type", "source_id", "order_id",
                          "review_id", "status", "created_at", "order_status", "final_total",
                          F.coalesce("products", F.array().cast(

@@ -10,14 +10,17 @@ Matching: the product whose fingerprint is nearest by Hamming distance, if
 within ``max_distance`` bits (15), ties to the lower product id.  Comparing
 every upload with every product is quadratic, so candidates come from band
 pigeonholing: the 64 bits are cut into 4 bands of 16; if two fingerprints
-differ in at most 15 bits, some band differs in at most 3.  Each query band
-is expanded to every value within 3 bits of it (697 probes) and equi-joined
-to the products' band values; exact distances are then computed on the
-candidates only.  The result is exact, not approximate.
+differ in at most ``4 * r + 3`` bits, some band differs in at most ``r``.  The
+search goes outwards: at first only equal bands are joined, which finds
+every product within 3 bits, and only uploads without one go on to bands
+that differ in 1, 2 and 3 bits (17, 137 and 697 values a band).  Exact
+distances are computed on the candidates.  The result is exact, not
+approximate.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from shopframe.functions.text import leading_int, variant_list
+from shopframe.session import cut_lineage
 
 GRID = 8
 BANDS = 4
@@ -75,6 +79,28 @@ def probe_masks(radius: int) -> list[int]:
     return masks
 
 
+def _by_band(prints: DataFrame) -> DataFrame:
+    """``prints`` once per band, with the band's number and value."""
+    bands = F.array(*[F.struct(F.lit(b).alias("band"), _band(F.col("fingerprint"), b).alias("value"))
+                      for b in range(BANDS)])
+    return prints.select("*", F.inline(bands))
+
+
+def _nearest_within(prints: DataFrame, catalog: DataFrame, radius: int, max_distance: int) -> DataFrame:
+    """The nearest product of each print that has one within ``max_distance`` and a band within ``radius``."""
+    masks = F.lit(probe_masks(radius)).cast("array<bigint>")
+    probes = (_by_band(prints).withColumn("_mask", F.explode(masks))
+              .select("fingerprint", "band", F.col("value").bitwiseXOR(F.col("_mask")).alias("value")))
+    products = _by_band(catalog.select("product_id", "fingerprint")).withColumnRenamed("fingerprint", "_product_print")
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_product_print"))).cast("int")
+    # Row estimates do not grow through explode, so the planner would broadcast the probe side.
+    # Both sides grow with the data: shuffle both and build the hash table on the product bands.
+    return (probes.join(products.hint("shuffle_hash"), ["band", "value"])
+            .select("fingerprint", distance.alias("distance"), "product_id")
+            .filter(F.col("distance") <= max_distance)
+            .groupBy("fingerprint").agg(F.min(F.struct("distance", "product_id")).alias("_best")))
+
+
 def nearest_product_image(queries: DataFrame, catalog: DataFrame,
                           max_distance: int = MAX_DISTANCE) -> DataFrame:
     """For each query (``query_id, fingerprint``) the nearest product within ``max_distance``.
@@ -83,32 +109,16 @@ def nearest_product_image(queries: DataFrame, catalog: DataFrame,
     left out).  Returns ``query_id, product_id, distance``; both NULL when no
     product is close enough.
     """
-    radius = max_distance // BANDS
-    masks = F.lit(probe_masks(radius)).cast("array<bigint>")
-    q_bands = queries.select("query_id", F.col("fingerprint").alias("q_fp"),
-                             F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
-                                                          _band(F.col("fingerprint"), b).alias("value"))
-                                                 for b in range(BANDS)])).alias("qb"))
-    probes = (q_bands.select("query_id", "q_fp", F.col("qb.band").alias("band"),
-                             F.col("qb.value").alias("_v"), F.explode(masks).alias("_mask"))
-              .select("query_id", "q_fp", "band", F.col("_v").bitwiseXOR(F.col("_mask")).alias("value")))
-    p_bands = catalog.select("product_id", F.col("fingerprint").alias("p_fp"),
-                             F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
-                                                          _band(F.col("fingerprint"), b).alias("value"))
-                                                 for b in range(BANDS)])).alias("pb")) \
-        .select("product_id", "p_fp", F.col("pb.band").alias("band"), F.col("pb.value").alias("value"))
-    # Row estimates do not grow through explode, so the planner would broadcast the
-    # probe side (about 2,800 rows per query).  Both sides grow with the data:
-    # shuffle both and build the hash table on the product bands.
-    pairs = (probes.join(p_bands.hint("shuffle_hash"), ["band", "value"])
-             .select("query_id", "q_fp", "product_id", "p_fp")
-             .dropDuplicates(["query_id", "product_id"]))
-    scored = pairs.withColumn("distance", F.bit_count(F.col("q_fp").bitwiseXOR(F.col("p_fp"))).cast("int"))
-    best = (scored.filter(F.col("distance") <= max_distance).groupBy("query_id")
-            .agg(F.min(F.struct("distance", "product_id")).alias("_b")))
-    return (queries.select("query_id").join(best, "query_id", "left")
-            .select("query_id", F.col("_b.product_id").alias("product_id"),
-                    F.col("_b.distance").alias("distance")))
+    searched = cut_lineage(queries.select("fingerprint").filter("fingerprint is not null").distinct())
+    catalog = cut_lineage(catalog.select("product_id", "fingerprint"))
+    found = []
+    for radius in range(max_distance // BANDS + 1):
+        reach = min(BANDS * radius + BANDS - 1, max_distance)
+        found.append(cut_lineage(_nearest_within(searched, catalog, radius, reach)))
+        searched = searched.join(found[-1], "fingerprint", "left_anti")
+    nearest = reduce(DataFrame.unionByName, found)
+    return (queries.select("query_id", "fingerprint").join(nearest, "fingerprint", "left")
+            .select("query_id", "_best.product_id", "_best.distance"))
 
 
 def suggest_products(uploads: DataFrame, catalog: DataFrame, products: DataFrame,

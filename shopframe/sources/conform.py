@@ -6,10 +6,14 @@ numbers typed as text become numbers, variant lists become arrays and
 resent events are kept once.  Rows that cannot be conformed go to a
 quarantine table with a reason instead of failing the load.  Outputs are
 overwritten, so a rerun replaces them without duplicating rows.
+
+Orders and their lines are bucketed by order id: read through
+``conformed_table``, they are joined without a shuffle.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +23,7 @@ from shopframe.functions.text import leading_int, leading_int_or_null, status_co
 from shopframe.sources.tables import SHOP_TABLES, read_table
 
 ZERO_IS_NULL = ("customer_id", "coupon_id", "category_id", "parent_id")
+BUCKET_KEYS = {"shop_orders": "id", "order_lines": "order_id"}
 DEDUP_KEYS = {"punches": "punch_id", "order_updates": "update_id"}
 
 
@@ -60,17 +65,62 @@ def conform(name: str, raw: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return good, bad
 
 
+def _bucketed_name(path: str, name: str) -> str:
+    return f"{name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
+def write_conformed(rows: DataFrame, out: str, name: str) -> None:
+    """Write one conformed table under ``out``, bucketed by order id if it has one.
+
+    There are as many buckets as ``spark.sql.shuffle.partitions`` says.  The order id's column carries their
+    number, so that readers with other settings find it.
+    """
+    path = f"{out}/conformed/{name}"
+    if name not in BUCKET_KEYS:
+        rows.write.mode("overwrite").parquet(path)
+        return
+    key, buckets = BUCKET_KEYS[name], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One task per bucket: otherwise each task would write a file for every bucket.
+    (rows.withMetadata(key, {"buckets": buckets}).repartition(buckets, key)
+     .write.mode("overwrite").format("parquet").option("path", path)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(_bucketed_name(path, name)))
+
+
+def conformed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A table that ``write_conformed`` wrote, in this session or an earlier one, with its buckets known to Spark."""
+    path = f"{out}/conformed/{name}"
+    written = spark.read.parquet(path)
+    if name not in BUCKET_KEYS:
+        return written
+    table, key = _bucketed_name(path, name), BUCKET_KEYS[name]
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                  f"INTO {written.schema[key].metadata['buckets']} BUCKETS LOCATION '{path}'")
+    return spark.table(table)
+
+
+def _resent_rows(raw: DataFrame, name: str) -> int:
+    """Rows beyond the first of each key, counted in the source itself."""
+    if name not in DEDUP_KEYS:
+        return 0
+    copies = raw.groupBy(DEDUP_KEYS[name]).count().agg(F.sum(F.col("count") - 1)).first()[0]
+    return copies or 0
+
+
 def _ingest_one(spark: SparkSession, base: str, out: str, name: str) -> tuple:
     raw = read_table(spark, base, name)
     good, bad = conform(name, raw)
-    good.write.mode("overwrite").parquet(f"{out}/conformed/{name}")
+    write_conformed(good, out, name)
     written = spark.read.parquet(f"{out}/conformed/{name}").count()
     quarantined = 0
     if bad is not None:
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
         quarantined = spark.read.parquet(f"{out}/quarantine/{name}").count()
-    read = raw.count()
-    return name, read, written, quarantined, read - written - quarantined
+    read, resent = raw.count(), _resent_rows(raw, name)
+    if read != written + quarantined + resent:
+        raise RuntimeError(f"{name}: {read} rows read, but {written} written, {quarantined} quarantined and {resent} resent")
+    return name, read, written, quarantined, resent
 
 
 def ingest_shop_tables(spark: SparkSession, base: str, out: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -51,11 +52,11 @@ def replay(orders, lines, products):
     return out
 
 
-def run(spark, orders, lines, products):
+def run(spark, orders, lines, products, slice_lines=4):
     o = spark.createDataFrame(orders, ORDERS)
     ln = spark.createDataFrame(lines, LINES)
     p = spark.createDataFrame(products, PRODUCTS)
-    got = A.allocate(o, ln, p).collect()
+    got = A.allocate(o, ln, p, slice_lines).collect()
     return {r.order_id: (r.accepted, r.reason) for r in got}
 
 
@@ -94,13 +95,14 @@ def shops(draw):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(shops())
-def test_rounds_match_sequential_replay(spark, shop):
+def test_slices_match_sequential_replay(spark, shop):
     orders, lines, products = shop
     want = replay(orders, lines, products)
     assert run(spark, orders, lines, products) == want
 
 
-def test_whole_table_matches_replay(spark, sf001):
+@pytest.mark.parametrize("slice_lines", [A.SLICE_LINES, 400])
+def test_whole_table_matches_replay(spark, sf001, slice_lines):
     import duckdb
 
     con = duckdb.connect()
@@ -112,5 +114,5 @@ def test_whole_table_matches_replay(spark, sf001):
 
     t = Tables(spark, sf001)
     got = {r.order_id: (r.accepted, r.reason)
-           for r in A.allocate(t.shop_orders, t.order_lines, t.products).collect()}
+           for r in A.allocate(t.shop_orders, t.order_lines, t.products, slice_lines).collect()}
     assert got == want

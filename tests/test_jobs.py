@@ -13,8 +13,9 @@ from shopframe.operators import intents as N
 from shopframe.operators import reports as R
 from shopframe.plans import catalog, intents, quality, reports, tables
 from shopframe.plans.outputs import run_folder
+from shopframe.sources import conform
 from shopframe.sources import exports as X
-from shopframe.sources.tables import Tables
+from shopframe.sources.tables import Tables, read_table
 
 
 def test_ingest_counts_add_up(spark, sf001):
@@ -173,8 +174,6 @@ def test_closing_payroll_again_replaces_salary_rows(spark, sf001):
 
 
 def test_fact_rerun_picks_up_changed_days_only(spark, sf001):
-    from shopframe.sources.tables import read_table
-
     table = os.path.join(tempfile.mkdtemp(prefix="shopframe-facts-"), "facts")
     before = {r.day: tuple(r) for r in tables.refresh_daily_sales_facts(spark, sf001, table).collect()}
     changed = tempfile.mkdtemp(prefix="shopframe-base-")
@@ -189,8 +188,6 @@ def test_fact_rerun_picks_up_changed_days_only(spark, sf001):
 
 
 def test_ingest_rerun_replaces_outputs(spark, sf001):
-    from shopframe.sources import conform
-
     out = tempfile.mkdtemp(prefix="shopframe-ingest-")
     first = {r.table_name: tuple(r) for r in conform.ingest_shop_tables(spark, sf001, out, ("punches", "reviews"))
              .collect()}
@@ -198,3 +195,20 @@ def test_ingest_rerun_replaces_outputs(spark, sf001):
              .collect()}
     assert first == again
     assert spark.read.parquet(f"{out}/conformed/punches").count() == first["punches"][2]
+
+
+def test_conformed_orders_meet_their_lines_without_a_shuffle(spark, sf001):
+    out = tempfile.mkdtemp(prefix="shopframe-ingest-")
+    conform.ingest_shop_tables(spark, sf001, out, ("shop_orders", "order_lines"))
+    spark.sql(f"DROP TABLE {conform._bucketed_name(f'{out}/conformed/order_lines', 'order_lines')}")  # as in a new session
+    orders, lines = (conform.conformed_table(spark, out, name) for name in ("shop_orders", "order_lines"))
+    joined = orders.hint("merge").join(lines, orders["id"] == lines["order_id"])
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    plain = spark.read.parquet(f"{out}/conformed/shop_orders").select("id").join(
+        spark.read.parquet(f"{out}/conformed/order_lines").select(F.col("order_id").alias("id")), "id")
+    assert joined.count() == plain.count() > 0
+
+
+def test_copies_are_counted_in_the_source(spark, sf001):
+    punches = read_table(spark, sf001, "punches")
+    assert conform._resent_rows(punches, "punches") == punches.count() - punches.select("punch_id").distinct().count() > 0
