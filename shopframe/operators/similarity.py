@@ -7,21 +7,22 @@ means.  Images are fingerprinted once, as a table, in a vectorised pandas
 UDF (numpy on Arrow batches).
 
 Matching: the product whose fingerprint is nearest by Hamming distance, if
-within ``max_distance`` bits (15), ties to the lower product id.  Comparing
-every upload with every product is quadratic, so candidates come from band
-pigeonholing: the 64 bits are cut into 4 bands of 16; if two fingerprints
-differ in at most 15 bits, some band differs in at most 3.  Each query band
-is expanded to every value within 3 bits of it (697 probes) and equi-joined
-to the products' band values; exact distances are then computed on the
-candidates only.  The result is exact, not approximate.
+within ``max_distance`` bits (15), ties to the lower product id.  Fingerprints
+are spread almost evenly over all 64 bits, so an index on part of them still
+leaves each upload a share of the catalog to look at, and those pairs would
+be far more rows than the tables have.  So every distinct upload is compared
+with every distinct product without making a row per pair: both are cut into
+16 slices, each pair of slices is one cell, and a cell compares its
+fingerprints as numpy arrays and returns the best product per upload.  What
+is shuffled is 16 times the fingerprints, however many pairs there are.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,8 +31,7 @@ from pyspark.sql.functions import pandas_udf
 from shopframe.functions.text import leading_int, variant_list
 
 GRID = 8
-BANDS = 4
-BAND_BITS = 64 // BANDS
+SLICES = 16
 MAX_DISTANCE = 15
 
 
@@ -62,17 +62,25 @@ def image_fingerprints(images: DataFrame) -> DataFrame:
     return images.select("image", average_hash("luminance", "width", "height").alias("fingerprint"))
 
 
-def _band(fp, b: int):
-    return F.shiftright(fp, b * BAND_BITS).bitwiseAND(F.lit((1 << BAND_BITS) - 1))
+def nearest_in_cell(uploads: pa.Table, products: pa.Table) -> pa.Table:
+    """The nearest of ``products`` for each fingerprint of ``uploads``, the lowest id of equally near ones."""
+    if not uploads.num_rows or not products.num_rows:
+        uploads, products = uploads.slice(0, 0), products.slice(0, 0)
+    products = products.take(pc.sort_indices(products, sort_keys=[("product_id", "ascending")], null_placement="at_start"))
+    catalog = products["fingerprint"].to_numpy().view(np.uint64)
+    at, distance = np.zeros(uploads.num_rows, np.int64), np.zeros(uploads.num_rows, np.int32)
+    for i, fingerprint in enumerate(uploads["fingerprint"].to_numpy().view(np.uint64)):
+        distances = np.bitwise_count(catalog ^ fingerprint)
+        at[i] = distances.argmin()  # the first of equals
+        distance[i] = distances[at[i]]
+    return pa.table({"fingerprint": uploads["fingerprint"], "distance": distance, "product_id": products["product_id"].take(pa.array(at))})
 
 
-def probe_masks(radius: int) -> list[int]:
-    """All band values with at most ``radius`` bits set."""
-    masks = [0]
-    for k in range(1, radius + 1):
-        for bits in combinations(range(BAND_BITS), k):
-            masks.append(sum(1 << b for b in bits))
-    return masks
+def _in_cells(prints: DataFrame, own: str, other: str):
+    """``prints`` grouped by cell: each is in one slice of its own side and meets all slices of the other."""
+    return prints.select(
+        "*", F.pmod(F.xxhash64("fingerprint"), F.lit(SLICES)).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias(other)).groupBy("upload_slice", "product_slice")
 
 
 def nearest_product_image(queries: DataFrame, catalog: DataFrame,
@@ -83,30 +91,18 @@ def nearest_product_image(queries: DataFrame, catalog: DataFrame,
     left out).  Returns ``query_id, product_id, distance``; both NULL when no
     product is close enough.
     """
-    radius = max_distance // BANDS
-    masks = F.lit(probe_masks(radius)).cast("array<bigint>")
-    q_bands = queries.select("query_id", F.col("fingerprint").alias("q_fp"),
-                             F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
-                                                          _band(F.col("fingerprint"), b).alias("value"))
-                                                 for b in range(BANDS)])).alias("qb"))
-    probes = (q_bands.select("query_id", "q_fp", F.col("qb.band").alias("band"),
-                             F.col("qb.value").alias("_v"), F.explode(masks).alias("_mask"))
-              .select("query_id", "q_fp", "band", F.col("_v").bitwiseXOR(F.col("_mask")).alias("value")))
-    p_bands = catalog.select("product_id", F.col("fingerprint").alias("p_fp"),
-                             F.explode(F.array(*[F.struct(F.lit(b).alias("band"),
-                                                          _band(F.col("fingerprint"), b).alias("value"))
-                                                 for b in range(BANDS)])).alias("pb")) \
-        .select("product_id", "p_fp", F.col("pb.band").alias("band"), F.col("pb.value").alias("value"))
-    # Row estimates do not grow through explode, so the planner would broadcast the
-    # probe side (about 2,800 rows per query).  Both sides grow with the data:
-    # shuffle both and build the hash table on the product bands.
-    pairs = (probes.join(p_bands.hint("shuffle_hash"), ["band", "value"])
-             .select("query_id", "q_fp", "product_id", "p_fp")
-             .dropDuplicates(["query_id", "product_id"]))
-    scored = pairs.withColumn("distance", F.bit_count(F.col("q_fp").bitwiseXOR(F.col("p_fp"))).cast("int"))
-    best = (scored.filter(F.col("distance") <= max_distance).groupBy("query_id")
-            .agg(F.min(F.struct("distance", "product_id")).alias("_b")))
-    return (queries.select("query_id").join(best, "query_id", "left")
+    known = F.col("fingerprint").isNotNull()
+    # Renamed, as both sides may come from one table of fingerprints.
+    uploads = queries.filter(known).select(F.col("fingerprint").alias("fingerprint")).distinct()
+    products = catalog.filter(known).select(F.col("fingerprint").alias("fingerprint"), "product_id")
+    result = T.StructType([T.StructField("fingerprint", T.LongType()), T.StructField("distance", T.IntegerType()),
+                           T.StructField("product_id", catalog.schema["product_id"].dataType)])
+    best = (_in_cells(uploads, "upload_slice", "product_slice")
+            .cogroup(_in_cells(products, "product_slice", "upload_slice"))
+            .applyInArrow(nearest_in_cell, result)
+            .filter(F.col("distance") <= max_distance)
+            .groupBy("fingerprint").agg(F.min(F.struct("distance", "product_id")).alias("_b")))
+    return (queries.select("query_id", "fingerprint").join(best, "fingerprint", "left")
             .select("query_id", F.col("_b.product_id").alias("product_id"),
                     F.col("_b.distance").alias("distance")))
 

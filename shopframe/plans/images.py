@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators import similarity as SIM
+from shopframe.session import stored
 from shopframe.sources.tables import Tables
 
 
@@ -16,16 +17,16 @@ def image_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """
     readable = Tables(spark, base).images.filter(
         (F.col("width") > 0) & (F.col("height") > 0) & (F.size("luminance") >= F.col("width") * F.col("height")))
-    first = readable.groupBy(F.col("path").alias("image")).agg(
-        F.min_by(F.struct("width", "height", F.slice("luminance", 1, F.col("width") * F.col("height"))
-                          .alias("luminance")), "id").alias("i"))
-    return SIM.image_fingerprints(first.select("image", "i.*"))
+    # Fingerprints are taken before paths are grouped, so that no pixels are moved.
+    prints = SIM.image_fingerprints(readable.select(F.struct("path", "id").alias("image"), "width", "height", F.slice(
+        "luminance", 1, F.col("width") * F.col("height")).alias("luminance")))
+    return prints.groupBy(F.col("image.path").alias("image")).agg(F.min_by("fingerprint", "image.id").alias("fingerprint"))
 
 
 def nearest_product_image(spark: SparkSession, base: str) -> DataFrame:
     """For each picture sent in chat, the product whose image is closest, if within 15 bits."""
     t = Tables(spark, base)
-    prints = image_fingerprints(spark, base)
+    prints = stored(image_fingerprints(spark, base), "nearest_product_image")
     # Products may share a photo: the lowest id stands for all with the same fingerprint.
     catalog = (t.products.select(F.col("id").alias("product_id"), "image").join(prints, "image")
                .groupBy("fingerprint").agg(F.min("product_id").alias("product_id")))

@@ -57,3 +57,24 @@ def test_distance_fifteen_matches_sixteen_does_not_and_ties_go_low(spark):
     q = spark.createDataFrame([(1, fifteen), (2, _signed(sixteen << 20))], "query_id long, fingerprint long")
     got = {r.query_id: (r.product_id, r.distance) for r in SIM.nearest_product_image(q, c).collect()}
     assert got == {1: (3, 15), 2: (None, None)}
+
+
+def _rows_shuffled(plan) -> int:
+    """Rows written by all shuffles of an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_shuffled(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_rows_shuffled(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_search_moves_few_rows_per_picture(spark):
+    rng = random.Random(11)
+    queries, catalog = ([(i, _signed(rng.getrandbits(64))) for i in range(n)] for n in (300, 2000))
+    found = SIM.nearest_product_image(spark.createDataFrame(queries, "query_id long, fingerprint long"),
+                                      spark.createDataFrame(catalog, "product_id long, fingerprint long"), max_distance=20)
+    assert {r.query_id: (r.product_id, r.distance) for r in found.collect()} == _brute(queries, catalog, 20)
+    moved = _rows_shuffled(found._jdf.queryExecution().executedPlan())
+    assert 0 < moved <= 20 * (len(queries) + len(catalog))
