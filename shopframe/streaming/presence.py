@@ -1,7 +1,9 @@
 """Who is online in the shop's chat, from the log of its connections.
 
-The state is kept per socket: which parties have registered it and since when.  The shop's own party
-has many sockets, so its events are dealt over all tasks like those of the customers.
+The state is kept by socket: which parties have registered it and since when.  The shop's own party
+has many sockets, so its events are dealt over all tasks like those of the customers.  Most sockets see only
+two or three events, so they are handled by the bucket: a call from Spark to Python for each would take far
+longer than the work in it.
 Each batch writes the spans it opened or closed; the current table joins the
 spans of all sockets of a party.  The log is expected in the order in which the server wrote it, from one
 batch to the next; within a batch any order will do.
@@ -9,6 +11,7 @@ batch to the next; within a batch any order will do.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,26 +24,29 @@ from shopframe.streaming.common import batch_writer, read_log, run_until_caught_
 from shopframe.streaming.jobs import online_intervals
 
 SPAN = "party string, opened_by long, from_us long, to_us long"
-OPEN = "parties array<string>, since array<long>, opened_by array<long>"
+OPEN = "sockets array<string>, parties array<string>, since array<long>, opened_by array<long>"
+BUCKETS = 1024  # part of every checkpoint: a stream started with another number can't go on
 EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 STILL_ONLINE = "TIMESTAMP_NTZ '9999-12-31'"
 STILL_OPEN = -(1 << 62)
 
 
 def socket_spans(key, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Turn the events of one socket into spans; a span without an end is one that has just opened."""
-    held = {party: (since, by) for party, since, by in zip(*state.get, strict=True)} if state.exists else {}
-    before, spans = dict(held), []
-    for at, event, registers, party in sorted(
-            row for part in parts for row in zip(*(part[c].tolist() for c in ("at", "id", "registers", "party")), strict=True)):
+    """Turn the events of a bucket of sockets into spans; a span without an end is one that has just opened."""
+    before = {(socket, party): (since, by) for socket, party, since, by in zip(*state.get, strict=True)} if state.exists else {}
+    held, spans = defaultdict(dict), []
+    for (socket, party), opened in before.items():
+        held[socket][party] = opened
+    for socket, at, event, registers, party in sorted(
+            row for part in parts for row in zip(*(part[c].tolist() for c in ("socket_id", "at", "id", "registers", "party")), strict=True)):
         if registers:
-            held.setdefault(party, (at, event))
+            held[socket].setdefault(party, (at, event))
         else:
-            spans += [(p, by, since, at) for p, (since, by) in held.items()]
-            held = {}
-    spans += [(p, by, since, STILL_OPEN) for p, (since, by) in held.items() if before.get(p) != (since, by)]
-    if held:
-        state.update((list(held), [since for since, _ in held.values()], [by for _, by in held.values()]))
+            spans += [(p, by, since, at) for p, (since, by) in held.pop(socket, {}).items()]
+    still = [(socket, party, *opened) for socket, parties in held.items() for party, opened in parties.items()]
+    spans += [(party, by, since, STILL_OPEN) for socket, party, since, by in still if before.get((socket, party)) != (since, by)]
+    if still:
+        state.update(tuple(map(list, zip(*still, strict=True))))
     elif state.exists:
         state.remove()
     if spans:
@@ -58,7 +64,8 @@ def connection_log(requests: DataFrame) -> DataFrame:
 def live_presence(spark: SparkSession, base: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbroken online times per party; ``online_to`` is null while a socket is still open."""
     events = connection_log(stream_table(spark, base, "shop_requests", max_files_per_trigger))
-    spans = events.groupBy("socket_id").applyInPandasWithState(
+    in_buckets = events.withColumn("bucket", F.pmod(F.xxhash64("socket_id"), F.lit(BUCKETS)))
+    spans = in_buckets.groupBy("bucket").applyInPandasWithState(
         socket_spans, SPAN, OPEN, "append", GroupStateTimeout.NoTimeout)
     run_until_caught_up(spans, batch_writer(f"{out}/spans"), f"{out}/checkpoint")
     at = lambda c: F.timestamp_add("MICROSECOND", F.col(c), F.expr(EPOCH))

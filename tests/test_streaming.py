@@ -165,6 +165,21 @@ def test_live_presence_after_a_restart(spark, sf001):
     assert compare(online, P.LIVE_PRESENCE_SQL, sf001) is None
 
 
+def test_live_presence_keeps_many_sockets_in_few_states(spark):
+    base, out = (tempfile.mkdtemp(prefix="shopframe-live-") for _ in range(2))
+    at = lambda minute: F.lit(f"2025-01-01 10:{minute}:00").cast("timestamp_ntz").alias("requested_at")
+    opened = spark.range(3000).select("id", F.lit("register").alias("kind"), at("00"), F.concat(F.lit("s"), "id").alias("socket_id"),
+                                      F.col("id").cast("string").alias("party"))
+    closed = spark.range(0, 3000, 3).select((F.col("id") + 3000).alias("id"), F.lit("disconnect").alias("kind"), at("30"),
+                                            F.concat(F.lit("s"), "id").alias("socket_id"), F.lit(None).cast("string").alias("party"))
+    for part in (opened, closed):
+        part.write.mode("append").parquet(f"{base}/shop_requests.parquet")
+        online = P.live_presence(spark, base, out)
+    minutes = {int(r.party): r.online_to and r.online_to.minute for r in online.collect()}
+    assert minutes == {i: None if i % 3 else 30 for i in range(3000)}
+    assert 0 < spark.read.format("statestore").load(f"{out}/checkpoint").count() <= 1024
+
+
 def test_notifications(split_run):
     base, results = split_run
     spark = results["notes"].sparkSession
